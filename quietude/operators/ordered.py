@@ -140,6 +140,9 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[tuple[str, bo
     checkpoint_dir(spark)
     ship_package(spark)
     by, order, sums, lags = list(by), list(order), list(sums), list(lags)
+    taken = {"pos", *[f"cum_{c}" for c in sums], *[f"prev_{c}" for c in lags]} & set(df.columns)
+    if taken:
+        raise ValueError(f"input already has output column(s) {sorted(taken)}")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = _sort_columns(by, order)
     pid_col = "_pid"
