@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
+from quietude.functions.frames import small_frame
 
 ERROR, WARNING = "error", "warning"
 TOLERANCE = 0.001  # share of a table's rows above which a value finding is an error
@@ -95,12 +96,12 @@ ISSUE_SCHEMA = T.StructType([
 
 
 def _issues(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, ISSUE_SCHEMA)
+    return small_frame(spark, rows, ISSUE_SCHEMA)
 
 
 def _union(spark: SparkSession, frames: list[DataFrame], schema: T.StructType = ISSUE_SCHEMA) -> DataFrame:
     if not frames:
-        return spark.createDataFrame([], schema)
+        return small_frame(spark, [], schema)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -111,6 +112,37 @@ def _tables_in_scope(tables: dict, only=None):
     return [t for t in CONTRACT if only is None or t.name in only]
 
 
+def _outside(c: Column):
+    cond = F.lit(False)
+    if c.lo is not None:
+        cond = cond | (F.col(c.name) < F.lit(c.lo))
+    if c.hi is not None:
+        cond = cond | (F.col(c.name) > F.lit(c.hi))
+    return F.coalesce(cond, F.lit(False))
+
+
+def _unknown(c: Column):
+    return F.col(c.name).isNotNull() & ~F.col(c.name).isin(list(c.allowed))
+
+
+def profile(df: DataFrame, spec: Table) -> DataFrame:
+    """One aggregate pass per table: rows, nulls in non-nullable columns, values out of range and
+    values outside the allowed sets. Every value check of the table derives from this one row, so
+    the scan is shared (identical plans reuse the same exchange)."""
+    present = set(df.columns)
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in spec.columns:
+        if c.name not in present:
+            continue
+        if not c.nullable:
+            aggs.append(F.count_if(F.col(c.name).isNull()).alias(f"null__{c.name}"))
+        if c.lo is not None or c.hi is not None:
+            aggs.append(F.count_if(_outside(c)).alias(f"range__{c.name}"))
+        if c.allowed is not None:
+            aggs.append(F.count_if(_unknown(c)).alias(f"domain__{c.name}"))
+    return df.agg(*aggs)
+
+
 def presence_and_nulls(spark: SparkSession, tables: dict[str, DataFrame], only=None) -> DataFrame:
     """Missing tables, missing columns, empty tables and nulls in non-nullable columns."""
     static, frames = [], []
@@ -124,14 +156,13 @@ def presence_and_nulls(spark: SparkSession, tables: dict[str, DataFrame], only=N
             if c.name not in present:
                 static.append((spec.name, c.name, "missing_column", ERROR if c.required else WARNING, None))
         checked = [c.name for c in spec.columns if c.name in present and not c.nullable]
-        agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                     *[F.count_if(F.col(c).isNull()).alias(c) for c in checked])
+        agg = profile(df, spec)
         findings = F.array(
             F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("empty").alias("check"),
                      F.lit(ERROR if spec.required else WARNING).alias("severity"),
                      F.when(F.col("_rows") == 0, F.lit(0)).cast("long").alias("count")),
             *[F.struct(F.lit(c).alias("column_name"), F.lit("null").alias("check"), F.lit(ERROR).alias("severity"),
-                       F.when(F.col("_rows") > 0, F.col(c)).cast("long").alias("count")) for c in checked])
+                       F.when(F.col("_rows") > 0, F.col(f"null__{c}")).cast("long").alias("count")) for c in checked])
         rows = (agg.select(F.explode(findings).alias("f")).select("f.*")
                 .filter((F.col("check") == "empty") & F.col("count").isNotNull()
                         | (F.col("check") == "null") & (F.col("count") > 0)))
@@ -149,17 +180,8 @@ def range_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None, t
         cols = [c for c in spec.columns if (c.lo is not None or c.hi is not None) and c.name in df.columns]
         if not cols:
             continue
-
-        def outside(c: Column):
-            cond = F.lit(False)
-            if c.lo is not None:
-                cond = cond | (F.col(c.name) < F.lit(c.lo))
-            if c.hi is not None:
-                cond = cond | (F.col(c.name) > F.lit(c.hi))
-            return F.count_if(F.coalesce(cond, F.lit(False))).alias(c.name)
-
-        agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[outside(c) for c in cols])
-        arr = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(c.name).cast("long").alias("count"))
+        agg = profile(df, spec)
+        arr = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(f"range__{c.name}").cast("long").alias("count"))
                         for c in cols])
         rows = agg.select("_rows", F.explode(arr).alias("f")).select("_rows", "f.*").filter(F.col("count") > 0)
         frames.append(rows.select(
@@ -183,9 +205,9 @@ def domain_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None,
         cols = [c for c in spec.columns if c.allowed is not None and c.name in df.columns]
         if not cols:
             continue
-        bad = {c.name: F.col(c.name).isNotNull() & ~F.col(c.name).isin(list(c.allowed)) for c in cols}
-        agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(bad[c.name]).alias(c.name) for c in cols])
-        arr = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(c.name).cast("long").alias("count"))
+        bad = {c.name: _unknown(c) for c in cols}
+        agg = profile(df, spec)
+        arr = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(f"domain__{c.name}").cast("long").alias("count"))
                         for c in cols])
         counts = agg.select("_rows", F.explode(arr).alias("f")).select("_rows", "f.*").filter(F.col("count") > 0)
         # a distributed top-k per column (partial top-k per partition, merged), never a full collect
@@ -254,7 +276,7 @@ def orphan_ids(spark: SparkSession, tables: dict[str, DataFrame], tol: float = T
     """Distinct ids without a subscriber row (a null id counts as one orphan value)."""
     subs = tables.get("subscribers")
     if subs is None:
-        return spark.createDataFrame([], ORPHAN_SCHEMA)
+        return small_frame(spark, [], ORPHAN_SCHEMA)
     parents = subs.select(F.col("sub_id").alias("_id")).distinct()
     frames = []
     for name, col in ORPHAN_PAIRS:

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from quietude.functions.frames import small_frame
 
 CHAMPION, CHALLENGER, RETIRED, REJECTED = "champion", "challenger", "retired", "rejected"
 TOLERANCE = 0.005
@@ -89,7 +90,7 @@ def decision_events(spark: SparkSession, events: DataFrame, decision: dict, at:
             rows.append((decision["champion"], at, RETIRED, opr, ocap))
     else:
         rows.append((decision["challenger"], at, REJECTED, pr, cap))
-    return spark.createDataFrame(rows, EVENT_SCHEMA)
+    return small_frame(spark, rows, EVENT_SCHEMA)
 
 
 def removable(events: DataFrame, keep: int) -> DataFrame:

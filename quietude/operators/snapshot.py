@@ -86,9 +86,31 @@ def truncate_after(tables: dict[str, DataFrame], cutoff) -> dict[str, DataFrame]
     return out
 
 
-def leakage_audit(tables: dict[str, DataFrame], cutoff, lookback: int = 3) -> DataFrame:
-    """Rows that differ between the snapshot on full and on truncated data, with multiplicity."""
+def _differs(a, b, dtype: str, tol: float):
+    if dtype in ("double", "float"):
+        close = F.abs(a - b) <= F.lit(tol) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        return ~(a.eqNullSafe(b) | close)
+    return ~a.eqNullSafe(b)
+
+
+def leakage_audit(tables: dict[str, DataFrame], cutoff, lookback: int = 3, tol: float = 1e-9) -> DataFrame:
+    """Rows that differ between the unlabelled snapshot on full and on truncated data.
+
+    Rows are matched on sub_id (the snapshot key); floating-point values equal up to a relative
+    1e-9 (summation order) count as equal. A differing subscriber yields one row per side.
+    """
     full = build_snapshots(tables, [cutoff], lookback, with_label=False).drop("churn")
     cut = build_snapshots(truncate_after(tables, cutoff), [cutoff], lookback, with_label=False).drop("churn")
-    return (full.exceptAll(cut).select(F.lit("full_only").alias("side"), "sub_id")
-            .unionByName(cut.exceptAll(full).select(F.lit("truncated_only").alias("side"), "sub_id")))
+    cols = [c for c in full.columns if c != "sub_id"]
+    types = dict(full.dtypes)
+    a = full.select("sub_id", *[F.col(c).alias(f"a__{c}") for c in cols], F.lit(True).alias("_a"))
+    b = cut.select("sub_id", *[F.col(c).alias(f"b__{c}") for c in cols if c in cut.columns], F.lit(True).alias("_b"))
+    both = a.join(b, "sub_id", "full_outer")
+    diff = F.lit(False)
+    for c in cols:
+        other = F.col(f"b__{c}") if c in cut.columns else F.lit(None)
+        diff = diff | _differs(F.col(f"a__{c}"), other, types[c], tol)
+    both = both.withColumn("_diff", F.col("_a").isNull() | F.col("_b").isNull() | diff)
+    bad = both.filter("_diff")
+    return (bad.filter(F.col("_a")).select(F.lit("full_only").alias("side"), "sub_id")
+            .unionByName(bad.filter(F.col("_b")).select(F.lit("truncated_only").alias("side"), "sub_id")))

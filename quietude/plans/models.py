@@ -27,6 +27,7 @@ from quietude.operators.uplift import qini_coefficient, qini_curve, with_ranking
 from quietude.plans.uplift import campaign_frame_from, choose_campaigns
 from quietude.session import work_dir
 from quietude.sources.tables import CANONICAL_TABLES, load_tables
+from quietude.functions.frames import small_frame
 
 N_TRAIN, HORIZON = 5, 2
 HOLDOUT_SHARE = 0.1
@@ -162,7 +163,7 @@ def usable_feature_columns(spark: SparkSession, source_dir: str, exclude: tuple
     folder = work_dir(spark, "usable")
     _, snaps = training_snapshots(spark, source_dir, folder)
     usable = ML.usable_features(snaps.filter(F.col("split") == "train"), exclude)
-    return spark.createDataFrame(usable, "feature string, kind string")
+    return small_frame(spark, usable, "feature string, kind string")
 
 
 # ----------------------------------------------------------------------------- models
@@ -189,7 +190,7 @@ def feature_importance_top(spark: SparkSession, source_dir: str, k: int = TOP_FE
     ctx = context(spark, source_dir)
     imp = ctx.gbt.featureImportances.toArray()
     ranked = sorted(zip(ctx.spec.names, imp.tolist()), key=lambda t: (-t[1], t[0]))[:k]
-    return spark.createDataFrame([(i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)],
+    return small_frame(spark, [(i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)],
                                  "rank int, feature string, importance double")
 
 
@@ -240,7 +241,7 @@ def model_version_record(spark: SparkSession, source_dir: str) -> DataFrame:
            w["valid"], w["test"], int(counts.get("train", 0)), int(counts.get("valid", 0)), int(counts.get("test", 0)),
            m["roc_auc"], m["pr_auc"], m["capture_top10"], int(ctx.gbt.getNumTrees), "passed" if errors == 0 else "failed",
            int(errors))
-    return spark.createDataFrame([row], "version_id string, trained_at timestamp_ntz, as_of date, train_from date, "
+    return small_frame(spark, [row], "version_id string, trained_at timestamp_ntz, as_of date, train_from date, "
                                         "train_to date, valid_month date, test_month date, train_rows bigint, "
                                         "valid_rows bigint, test_rows bigint, roc_auc double, pr_auc double, "
                                         "capture_top10 double, trees int, data_quality string, dq_errors int")
@@ -255,7 +256,7 @@ def train_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
     comparison = scorer_comparison(ctx)
     comparison.write.mode("overwrite").parquet(f"{ctx.folder}/metrics")
     thresholds = validation_thresholds(ctx)
-    spark.createDataFrame(list(thresholds.items()), "band string, threshold double").write.mode(
+    small_frame(spark, list(thresholds.items()), "band string, threshold double").write.mode(
         "overwrite").parquet(f"{ctx.folder}/thresholds")
     test = ML.predict(ctx.gbt, _test_rows(ctx), ctx.spec).select(
         "sub_id", "snapshot_month", F.lit(version_id(ctx)).alias("model_version"), "p",
@@ -304,7 +305,7 @@ def feature_attributions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _family_map(spark: SparkSession, names) -> DataFrame:
-    return spark.createDataFrame([(n, family_of(n)) for n in names], "feature string, family string")
+    return small_frame(spark, [(n, family_of(n)) for n in names], "feature string, family string")
 
 
 def family_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,7 +343,7 @@ def primary_driver_actions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max_by(F.when(~F.col("family").isin(list(SYMPTOM_FAMILIES)) & cause, F.col("family")),
                  F.when(~F.col("family").isin(list(SYMPTOM_FAMILIES)) & cause, F.col("score"))).alias("_cause"),
         F.max_by("family", "score").alias("_top"))
-    actions = spark.createDataFrame(list(ACTIONS.items()), "primary_driver string, action string")
+    actions = small_frame(spark, list(ACTIONS.items()), "primary_driver string, action string")
     return (agg.select("sub_id", "snapshot_month", F.coalesce("_cause", "_top").alias("primary_driver"))
             .join(F.broadcast(actions), "primary_driver", "left")
             .select("sub_id", "snapshot_month", "primary_driver", "action"))

@@ -12,6 +12,7 @@ from quietude.operators.economics import REFERENCE
 from quietude.operators.labels import latest_month, silence_labels
 from quietude.plans.evaluation import labelled_from
 from quietude.sources.tables import read_table
+from quietude.functions.frames import small_frame
 
 HORIZON = 2
 
@@ -51,7 +52,7 @@ def choose_campaigns(campaigns: DataFrame, usage: DataFrame, horizon: int = HORI
 def campaign_choice(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which labellable campaigns train the uplift model ('train') and which one tests it ('test')."""
     rows = choose_campaigns(read_table(spark, source_dir, "campaigns"), read_table(spark, source_dir, "usage_monthly"))
-    return spark.createDataFrame(rows, "campaign_month date, role string")
+    return small_frame(spark, rows, "campaign_month date, role string")
 
 
 def uplift_frame_from(frame: DataFrame, archive: DataFrame) -> DataFrame:

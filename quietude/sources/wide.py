@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietude.functions.calendar import add_months, as_month
+from quietude.functions.frames import small_frame
 
 FIRST_MONTH = dt.date(2024, 3, 1)
 PERIODS = 4
@@ -82,7 +83,7 @@ def recharge_events(wide: DataFrame, first_month=FIRST_MONTH, periods: int = PER
 def silence_share(usage: DataFrame, first_month=FIRST_MONTH, periods: int = PERIODS) -> DataFrame:
     """For each period with a following period: active numbers and those with no usage the next month."""
     first = as_month(first_month)
-    calendar = usage.sparkSession.createDataFrame([(add_months(first, k),) for k in range(periods - 1)], "month date")
+    calendar = small_frame(usage.sparkSession, [(add_months(first, k),) for k in range(periods - 1)], "month date")
     active = usage.select("sub_id", "month").distinct()
     nxt = active.select("sub_id", F.add_months("month", -1).alias("month"), F.lit(True).alias("_next"))
     per = (active.join(nxt, ["sub_id", "month"], "left")
