@@ -225,18 +225,26 @@ def domain_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None,
 
 
 def duplicate_keys(spark: SparkSession, tables: dict[str, DataFrame], only=None) -> DataFrame:
-    """Rows minus distinct key values per keyed table (nulls in keys equal each other)."""
-    frames = []
+    """Rows minus distinct key values per keyed table (nulls in keys equal each other).
+
+    All keyed tables go through one aggregation: each row contributes (table, exact key text)."""
+    parts = []
     for spec in _tables_in_scope(tables, only):
         df = tables.get(spec.name)
         if df is None or not spec.key or not set(spec.key) <= set(df.columns):
             continue
-        surplus = (df.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_c"))
-                   .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("long").alias("count")))
-        frames.append(surplus.filter(F.col("count") > 0).select(
-            F.lit(spec.name).alias("table_name"), F.lit(",".join(spec.key)).alias("column_name"),
-            F.lit("duplicate_key").alias("check"), F.lit(ERROR).alias("severity"), "count"))
-    return _union(spark, frames)
+        parts.append(df.select(F.lit(spec.name).alias("table_name"),
+                               F.lit(",".join(spec.key)).alias("column_name"),
+                               F.to_json(F.struct(*spec.key)).alias("_key")))
+    if not parts:
+        return small_frame(spark, [], ISSUE_SCHEMA)
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    surplus = (keys.groupBy("table_name", "column_name", "_key").agg(F.count(F.lit(1)).alias("_c"))
+               .groupBy("table_name", "column_name").agg(F.sum(F.col("_c") - 1).cast("long").alias("count")))
+    return surplus.filter(F.col("count") > 0).select(
+        "table_name", "column_name", F.lit("duplicate_key").alias("check"), F.lit(ERROR).alias("severity"), "count")
 
 
 MONTH_SCHEMA = T.StructType(list(ISSUE_SCHEMA.fields) + [T.StructField("month", T.DateType())])
@@ -273,24 +281,32 @@ ORPHAN_SCHEMA = T.StructType(list(ISSUE_SCHEMA.fields) + [T.StructField("share",
 
 
 def orphan_ids(spark: SparkSession, tables: dict[str, DataFrame], tol: float = TOLERANCE) -> DataFrame:
-    """Distinct ids without a subscriber row (a null id counts as one orphan value)."""
+    """Distinct ids without a subscriber row (a null id counts as one orphan value).
+
+    The id columns of all pairs are checked in one pass: one distinct, one join, one aggregate."""
     subs = tables.get("subscribers")
     if subs is None:
         return small_frame(spark, [], ORPHAN_SCHEMA)
-    parents = subs.select(F.col("sub_id").alias("_id")).distinct()
-    frames = []
+    parts = []
     for name, col in ORPHAN_PAIRS:
         df = tables.get(name)
         if df is None or col not in df.columns:
             continue
-        values = df.select(F.col(col).alias("_id")).distinct()
-        stats = (values.join(parents.withColumn("_known", F.lit(True)), "_id", "left")
-                 .agg(F.count(F.lit(1)).alias("_distinct"), F.count_if(F.col("_known").isNull()).alias("count")))
-        frames.append(stats.filter(F.col("count") > 0).select(
-            F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), F.lit("orphan_ids").alias("check"),
-            F.when(F.col("count") / F.col("_distinct") > tol, F.lit(ERROR)).otherwise(F.lit(WARNING)).alias("severity"),
-            F.col("count").cast("long").alias("count"), (F.col("count") / F.col("_distinct")).alias("share")))
-    return _union(spark, frames, ORPHAN_SCHEMA)
+        parts.append(df.select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
+                               F.col(col).cast("long").alias("_id")))
+    if not parts:
+        return small_frame(spark, [], ORPHAN_SCHEMA)
+    ids = parts[0]
+    for p in parts[1:]:
+        ids = ids.unionByName(p)
+    parents = subs.select(F.col("sub_id").cast("long").alias("_id")).distinct().withColumn("_known", F.lit(True))
+    stats = (ids.distinct().join(parents, "_id", "left")
+             .groupBy("table_name", "column_name")
+             .agg(F.count(F.lit(1)).alias("_distinct"), F.count_if(F.col("_known").isNull()).alias("count")))
+    return stats.filter(F.col("count") > 0).select(
+        "table_name", "column_name", F.lit("orphan_ids").alias("check"),
+        F.when(F.col("count") / F.col("_distinct") > tol, F.lit(ERROR)).otherwise(F.lit(WARNING)).alias("severity"),
+        F.col("count").cast("long").alias("count"), (F.col("count") / F.col("_distinct")).alias("share"))
 
 
 STATS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType()),
