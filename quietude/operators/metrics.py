@@ -27,27 +27,42 @@ def score_counts(df: DataFrame, by: Sequence[str], score: str = "p", label: str
             .agg(F.sum(F.col(label)).cast("long").alias("hit"),
                  F.sum(1 - F.col(label)).cast("long").alias("miss")))
     scanned = ordered_scan(dist, by, [("score", False)], sums=["hit", "miss"])
-    totals = dist.groupBy(*by).agg(F.sum("hit").alias("_npos"), F.sum("miss").alias("_nneg"))
+    # running totals only grow, so their maxima are the group totals (no second pass over the input)
+    totals = scanned.groupBy(*by).agg(F.max("cum_hit").alias("_npos"), F.max("cum_miss").alias("_nneg"))
     return scanned.join(totals, by, "inner")
 
 
-def threshold_metrics(df: DataFrame, by: Sequence[str], score: str = "p", label: str = "y") -> DataFrame:
-    """ROC-AUC (ties count one half), average precision and KS per group; null without both classes."""
-    by = list(by)
-    sc = score_counts(df, by, score, label)
-    both = (F.col("_npos") > 0) & (F.col("_nneg") > 0)
+def _threshold_terms(sc: DataFrame, by: list[str]) -> DataFrame:
     hit, miss, cum_hit, cum_miss = F.col("hit"), F.col("miss"), F.col("cum_hit"), F.col("cum_miss")
-    terms = sc.select(
+    p = F.col("score").cast("double")
+    q = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+    return sc.select(
         *by, "_npos", "_nneg",
         (hit * (F.col("_nneg") - cum_miss + miss / 2.0)).alias("_auc"),
         F.try_divide(hit * cum_hit, F.col("_npos") * (cum_hit + cum_miss)).alias("_ap"),
-        (F.try_divide(cum_hit, F.col("_npos")) - F.try_divide(cum_miss, F.col("_nneg"))).alias("_ks"))
+        (F.try_divide(cum_hit, F.col("_npos")) - F.try_divide(cum_miss, F.col("_nneg"))).alias("_ks"),
+        (hit * (p - 1) * (p - 1) + miss * p * p).alias("_sq"),
+        (-(hit * F.log(q) + miss * F.log(1 - q))).alias("_ll"))
+
+
+def _threshold_agg(terms: DataFrame, by: list[str]) -> DataFrame:
+    both = (F.col("_npos") > 0) & (F.col("_nneg") > 0)
     agg = terms.groupBy(*by).agg(F.first("_npos").alias("_npos"), F.first("_nneg").alias("_nneg"),
-                                 F.sum("_auc").alias("_auc"), F.sum("_ap").alias("_ap"), F.max("_ks").alias("_ks"))
-    return agg.select(*by,
+                                 F.sum("_auc").alias("_auc"), F.sum("_ap").alias("_ap"), F.max("_ks").alias("_ks"),
+                                 F.sum("_sq").alias("_sq"), F.sum("_ll").alias("_ll"))
+    n = F.col("_npos") + F.col("_nneg")
+    return agg.select(*by, n.alias("n"), (F.col("_npos") / n).alias("churn_rate"),
                       F.when(both, F.col("_auc") / (F.col("_npos") * F.col("_nneg"))).alias("roc_auc"),
                       F.when(both, F.col("_ap")).alias("pr_auc"),
-                      F.when(both, F.col("_ks")).alias("ks"))
+                      F.when(both, F.col("_ks")).alias("ks"),
+                      (F.col("_sq") / n).alias("brier"), (F.col("_ll") / n).alias("log_loss"))
+
+
+def threshold_metrics(df: DataFrame, by: Sequence[str], score: str = "p", label: str = "y") -> DataFrame:
+    """ROC-AUC (ties count one half), average precision and KS per group; null without both classes."""
+    by = list(by)
+    return _threshold_agg(_threshold_terms(score_counts(df, by, score, label), by), by).select(
+        *by, "roc_auc", "pr_auc", "ks")
 
 
 def probability_metrics(df: DataFrame, by: Sequence[str], score: str = "p", label: str = "y") -> DataFrame:
@@ -63,10 +78,11 @@ def probability_metrics(df: DataFrame, by: Sequence[str], score: str = "p", labe
 
 
 def classification_metrics(df: DataFrame, by: Sequence[str], score: str = "p", label: str = "y") -> DataFrame:
+    """All threshold and probability metrics from one pass: rows collapse to distinct scores first,
+    and Brier and log-loss are sums over those (positives and negatives at each score)."""
     by = list(by)
-    return (probability_metrics(df, by, score, label)
-            .join(threshold_metrics(df, by, score, label), by, "inner")
-            .select(*by, "n", "churn_rate", "roc_auc", "pr_auc", "ks", "brier", "log_loss"))
+    out = _threshold_agg(_threshold_terms(score_counts(df, by, score, label), by), by)
+    return out.select(*by, "n", "churn_rate", "roc_auc", "pr_auc", "ks", "brier", "log_loss")
 
 
 def ranked(df: DataFrame, by: Sequence[str], score: str = "p", label: str = "y",
@@ -79,14 +95,20 @@ def group_sizes(df: DataFrame, by: Sequence[str], label: str = "y") -> DataFrame
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum(label).cast("long").alias("_npos"))
 
 
+def scanned_sizes(scanned: DataFrame, by: Sequence[str], label: str = "y") -> DataFrame:
+    """Group sizes and positives read off a ranked scan (its last position and running total)."""
+    return scanned.groupBy(*by).agg(F.max("pos").alias("n"), F.max(f"cum_{label}").cast("long").alias("_npos"))
+
+
 def top_share_metrics(df: DataFrame, by: Sequence[str], shares: Sequence[int] = TOP_SHARES,
                       score: str = "p", label: str = "y", tie: str = "sub_id") -> DataFrame:
     """Precision, capture and lift in the top s % (k = max(1, half-even round of s * n))."""
     by = list(by)
-    sizes = group_sizes(df, by, label)
+    scanned = ranked(df, by, score, label, tie)
+    sizes = scanned_sizes(scanned, by, label)
     ks = (sizes.withColumn("share_pct", F.explode(F.array(*[F.lit(int(s)) for s in shares])))
           .withColumn("k", F.greatest(F.lit(1), F.bround(F.col("n") * F.col("share_pct") / 100.0, 0).cast("long"))))
-    rows = ranked(df, by, score, label, tie).select(*by, F.col("pos").alias("k"), F.col(f"cum_{label}").alias("hits"))
+    rows = scanned.select(*by, F.col("pos").alias("k"), F.col(f"cum_{label}").alias("hits"))
     out = ks.join(rows, [*by, "k"], "left")
     precision = F.col("hits") / F.col("k")
     return out.select(*by, F.col("share_pct").cast("int"), "k",
@@ -99,8 +121,8 @@ def gains_table(df: DataFrame, by: Sequence[str], bins: int = 10, score: str = "
                 tie: str = "sub_id") -> DataFrame:
     """Decile = floor(i * bins / n) + 1 on the 0-based position i; per decile size, churners, lift, capture."""
     by = list(by)
-    sizes = group_sizes(df, by, label)
-    rows = ranked(df, by, score, label, tie).join(sizes, by, "inner")
+    scanned = ranked(df, by, score, label, tie)
+    rows = scanned.join(scanned_sizes(scanned, by, label), by, "inner")
     rows = rows.withColumn("decile", (F.floor((F.col("pos") - 1) * bins / F.col("n")) + 1).cast("int"))
     agg = rows.groupBy(*by, "decile").agg(
         F.count(F.lit(1)).alias("subscribers"), F.sum(label).cast("long").alias("churners"),
@@ -132,11 +154,12 @@ def cumulative_gains(df: DataFrame, by: Sequence[str], points: int = 1000, score
                      tie: str = "sub_id") -> DataFrame:
     """Share of positives reached after contacting m_j = floor(j * n / (points - 1)) rows, j = 0..points-1."""
     by = list(by)
-    sizes = group_sizes(df, by, label).filter(F.col("_npos") > 0)
+    scanned = ranked(df, by, score, label, tie)
+    sizes = scanned_sizes(scanned, by, label).filter(F.col("_npos") > 0)
     last = points - 1
     grid = (sizes.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(last))))
             .withColumn("m", F.floor(F.col("point") * F.col("n") / F.lit(last)).cast("long")))
-    rows = ranked(df, by, score, label, tie).select(*by, F.col("pos").alias("m"), F.col(f"cum_{label}").alias("c"))
+    rows = scanned.select(*by, F.col("pos").alias("m"), F.col(f"cum_{label}").alias("c"))
     out = grid.join(rows, [*by, "m"], "left")
     return out.select(*by, F.col("point").cast("int"),
                       (F.col("m") / F.col("n")).alias("contacted_share"),
