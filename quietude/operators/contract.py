@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
+
 from quietude.functions.frames import small_frame
 
 ERROR, WARNING = "error", "warning"
