@@ -166,26 +166,38 @@ def cumulative_gains(df: DataFrame, by: Sequence[str], points: int = 1000, score
                       (F.coalesce(F.col("c"), F.lit(0)) / F.col("_npos")).alias("captured_share"))
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float], tie: str) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float],
+                    tie: str | None = None) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (numpy's default), per group.
 
-    Returns (group..., q_index, quantile). Uses positions from an ordered scan, so no group
-    is collected into one task and no value map is built.
+    Returns (group..., q_index, quantile). Rows first collapse to (group, distinct value, count)
+    with map-side combining, so ties and heavy values cost nothing; an ordered scan over the
+    distinct values gives each one its rank interval, and the few needed ranks are matched to
+    those intervals. No group is collected into one task and no value map is built. `tie` is
+    accepted for compatibility and not needed: equal values are interchangeable.
     """
     by = list(by)
-    base = df.filter(F.col(value).isNotNull())
-    sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (df.filter(F.col(value).isNotNull())
+              .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    scanned = ordered_scan(counts, by, [("_v", True)], sums=["_c"])
+    ranges = scanned.select(*by, "_v", (F.col("cum__c") - F.col("_c") + 1).alias("_from"), F.col("cum__c").alias("_to"))
+    sizes = scanned.groupBy(*by).agg(F.max("cum__c").alias("_n"))
     grid = (sizes.withColumn("_qi", F.explode(F.sequence(F.lit(0), F.lit(len(qs) - 1))))
             .withColumn("_q", F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_qi") + 1))
             .withColumn("_h", (F.col("_n") - 1) * F.col("_q"))
             .withColumn("_lo", F.floor("_h").cast("long") + 1)
             .withColumn("_hi", F.least(F.ceil("_h").cast("long") + 1, F.col("_n")))
             .withColumn("_frac", F.col("_h") - F.floor("_h")))
-    pos = ordered_scan(base.select(*by, value, tie), by, [(value, True), (tie, True)])
-    vals = pos.select(*by, F.col("pos"), F.col(value).cast("double").alias("_v"))
-    lo = vals.withColumnRenamed("pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = vals.withColumnRenamed("pos", "_hi").withColumnRenamed("_v", "_vhi")
-    out = grid.join(lo, [*by, "_lo"], "left").join(hi, [*by, "_hi"], "left")
+    needed = (grid.select(*by, "_qi", F.col("_lo").alias("_rank")).unionByName(
+        grid.select(*by, "_qi", F.col("_hi").alias("_rank"))).distinct())
+    n, r = needed.alias("n"), ranges.alias("r")
+    cond = [F.col(f"n.{b}").eqNullSafe(F.col(f"r.{b}")) for b in by] + [
+        F.col("n._rank") >= F.col("r._from"), F.col("n._rank") <= F.col("r._to")]
+    located = n.join(r, cond, "inner").select(*[F.col(f"n.{b}").alias(b) for b in by], F.col("n._qi").alias("_qi"),
+                                              F.col("n._rank").alias("_rank"), F.col("r._v").alias("_v"))
+    lo = located.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo")
+    hi = located.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_vhi")
+    out = grid.join(lo, [*by, "_qi", "_lo"], "left").join(hi, [*by, "_qi", "_hi"], "left")
     return out.select(*by, F.col("_qi").alias("q_index"),
                       (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("quantile"))
 

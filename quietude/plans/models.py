@@ -405,16 +405,28 @@ def t_learner_uplift(spark: SparkSession, source_dir: str, seed: int = 11) -> Da
     return p0.join(p1, ["campaign_month", "sub_id"]).withColumn("uplift", F.col("p_control") - F.col("p_treated"))
 
 
-def _x_learner(train: DataFrame, test: DataFrame, spec: ML.FeatureSpec, seed: int) -> DataFrame:
+def fit_x_learner(train: DataFrame, spec: ML.FeatureSpec, seed: int):
+    """Stage-one arm classifiers, imputed individual effects, and one effect regressor per arm."""
     m0, m1, treated, control = _arm_models(train, spec, seed)
     d1 = ML.predict(m0, treated, spec, "_mu0").withColumn("_d", F.col("_mu0") - F.col("y")).persist()
     d0 = ML.predict(m1, control, spec, "_mu1").withColumn("_d", F.col("y") - F.col("_mu1")).persist()
     r1 = ML.fit_boosted(d1, None, spec, label="_d", params=_uplift_params(d1.count(), seed), regression=True)
     r0 = ML.fit_boosted(d0, None, spec, label="_d", params=_uplift_params(d0.count(), seed), regression=True)
-    t1 = ML.predict(r1, test, spec, "_tau1").select("campaign_month", "sub_id", "_tau1")
-    t0 = ML.predict(r0, test, spec, "_tau0").select("campaign_month", "sub_id", "_tau0")
+    return r1, r0
+
+
+def predict_x_learner(models, rows: DataFrame, spec: ML.FeatureSpec, keys=("campaign_month", "sub_id")) -> DataFrame:
+    """uplift = half of each arm's effect regressor, clipped to [-1, 1]."""
+    r1, r0 = models
+    keys = list(keys)
+    t1 = ML.predict(r1, rows, spec, "_tau1").select(*keys, "_tau1")
+    t0 = ML.predict(r0, rows, spec, "_tau0").select(*keys, "_tau0")
     uplift = F.least(F.greatest(0.5 * F.col("_tau1") + 0.5 * F.col("_tau0"), F.lit(-1.0)), F.lit(1.0))
-    return t1.join(t0, ["campaign_month", "sub_id"]).select("campaign_month", "sub_id", uplift.alias("uplift"))
+    return t1.join(t0, keys).select(*keys, uplift.alias("uplift"))
+
+
+def _x_learner(train: DataFrame, test: DataFrame, spec: ML.FeatureSpec, seed: int) -> DataFrame:
+    return predict_x_learner(fit_x_learner(train, spec, seed), test, spec)
 
 
 def x_learner_uplift(spark: SparkSession, source_dir: str, seed: int = 11) -> DataFrame:
@@ -456,7 +468,20 @@ def uplift_qini_check(frame_with_uplift: DataFrame) -> dict:
 # ----------------------------------------------------------------------------- scoring
 
 
-def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def _base_uplift(spark: SparkSession, source_dir: str, base: DataFrame, seed: int) -> DataFrame | None:
+    """X-learner uplift for the live base, fitted on every labellable campaign; None without two."""
+    try:
+        train, test = uplift_training(spark, source_dir)
+    except ValueError:
+        return None
+    rows = train.unionByName(test)
+    spec = _uplift_spec(spark, source_dir, rows)
+    out = predict_x_learner(fit_x_learner(rows, spec, seed), base, spec, keys=("sub_id", "snapshot_month"))
+    return out.select("sub_id", "snapshot_month", F.col("uplift").cast("float").alias("uplift"))
+
+
+def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                       with_uplift: bool = True, seed: int = 11) -> DataFrame:
     """The scoring job: probabilities, bands, top reasons, uplift guard and arms for the live base;
     writes the scores, the campaign file and the feature drift report; returns the scores."""
     from quietude.operators.drift import drift_report
@@ -474,8 +499,13 @@ def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | N
         F.max(F.when(F.col("reason_rank") == 2, F.col("family"))).alias("reason_2"))
     rows = (scored.join(reasons, ["sub_id", "snapshot_month"], "left")
             .withColumn("model_version", F.lit(version_id(ctx)))
-            .withColumn("uplift", F.lit(None).cast("float"))
             .withColumn("risk_band", risk_band(F.col("churn_probability"), thresholds)))
+    uplift = _base_uplift(spark, source_dir, base, seed) if with_uplift else None
+    if uplift is not None:
+        rows = rows.join(uplift, ["sub_id", "snapshot_month"], "left")
+    else:
+        # without an uplift model nobody is a sleeping dog
+        rows = rows.withColumn("uplift", F.lit(None).cast("float"))
     decided = campaign_targets(rows)
     decided.write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{out}/scores")
     result = spark.read.parquet(f"{out}/scores")
