@@ -351,3 +351,58 @@ def all_issues(spark: SparkSession, tables: dict[str, DataFrame], only=None) ->
     for p in parts[1:]:
         out = out.unionByName(norm(p))
     return out
+
+
+# Canonical Spark types of the contract columns (as delivered in the Parquet tables).
+CANONICAL_TYPES = {
+    "subscribers": {"sub_id": "bigint", "activation_month": "date", "division": "string", "urban": "boolean",
+                    "gender": "string", "age": "int", "plan_type": "string", "handset": "string",
+                    "dual_sim": "boolean", "app_user": "boolean", "mfs_user": "boolean"},
+    "usage_monthly": {"sub_id": "bigint", "month": "date", "voice_min": "double", "onnet_min": "double",
+                      "rival_a_min": "double", "rival_b_min": "double", "rival_c_min": "double", "data_mb": "double",
+                      "sms_cnt": "smallint", "data_pack_cnt": "smallint", "revenue": "double",
+                      "days_active": "smallint", "last_active_day": "smallint", "emergency_loan_cnt": "smallint",
+                      "complaint_cnt": "smallint", "drop_call_rate": "double", "data_speed_mbps": "double"},
+    "recharges": {"sub_id": "bigint", "ts": "timestamp_ntz", "amount": "double", "channel": "string",
+                  "received_at": "timestamp_ntz"},
+    "network_market": {"division": "string", "month": "date", "avg_drop_call_rate": "double",
+                       "network_outage": "boolean", "competitor_promo": "boolean"},
+    "contacts": {"sub_id": "bigint", "contact_id": "bigint", "minutes": "double"},
+    "campaigns": {"campaign_month": "date", "sub_id": "bigint", "treatment": "boolean", "offer": "string"},
+}
+
+
+def _tolerant_cast(c, target: str):
+    from quietude.functions.parsing import parse_flag
+
+    text = F.trim(c.cast("string"))
+    if target == "boolean":
+        return parse_flag(text)
+    if target == "date":
+        return F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.try_to_date(text, "yyyy-MM"))
+    if target.startswith("timestamp"):
+        return F.try_to_timestamp(text).cast(target)
+    return text.try_cast(target)
+
+
+def conform(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Cast each present column to its canonical type, tolerating bad values (they become null).
+
+    Returns the conformed table and, per column, the values that failed to cast (non-null before,
+    null after), counted in one aggregate pass. Columns already of the canonical type pass through.
+    """
+    types = CANONICAL_TYPES[table]
+    present = [c for c in df.columns if c in types]
+    casts = {}
+    for c in present:
+        current = dict(df.dtypes)[c]
+        casts[c] = F.col(c) if current == types[c] else _tolerant_cast(F.col(c), types[c])
+    out = df.select(*[casts[c].alias(c) if c in casts else F.col(c) for c in df.columns])
+    checks = [F.count_if(F.col(c).isNotNull() & casts[c].isNull()).alias(c) for c in present
+              if dict(df.dtypes)[c] != types[c]]
+    if checks:
+        failures = df.agg(*checks).unpivot([], [c for c in present if dict(df.dtypes)[c] != types[c]],
+                                           "column_name", "failures")
+    else:
+        failures = small_frame(df.sparkSession, [], "column_name string, failures bigint")
+    return out, failures.select(F.lit(table).alias("table_name"), "column_name", F.col("failures").cast("long"))

@@ -308,19 +308,21 @@ def _family_map(spark: SparkSession, names) -> DataFrame:
     return small_frame(spark, [(n, family_of(n)) for n in names], "feature string, family string")
 
 
-def family_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def family_scores(spark: SparkSession, source_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Family scores (summed attributions) of the given snapshot rows (default: the live base)."""
     ctx = context(spark, source_dir)
-    long = _attributions_long(spark, ctx, scoring_base(spark, source_dir, ctx))
+    rows = rows if rows is not None else scoring_base(spark, source_dir, ctx)
+    long = _attributions_long(spark, ctx, rows)
     fam = _family_map(spark, ctx.spec.names)
     return (long.join(F.broadcast(fam), "feature", "inner")
             .groupBy("sub_id", "snapshot_month", "family").agg(F.sum("contribution").alias("score")))
 
 
-def driver_families(spark: SparkSession, source_dir: str, k: int = 2) -> DataFrame:
+def driver_families(spark: SparkSession, source_dir: str, k: int = 2, rows: DataFrame | None = None) -> DataFrame:
     """Each subscriber's top two risk-raising driver families (family score above zero)."""
     from pyspark.sql.window import Window
 
-    scores = family_scores(spark, source_dir).filter(F.col("score") > 0)
+    scores = family_scores(spark, source_dir, rows).filter(F.col("score") > 0)
     order = [f for f in dict.fromkeys([f for _, f in FAMILY_RULES] + [DEFAULT_FAMILY])]
     rank_of = F.array_position(F.array(*[F.lit(f) for f in order]), F.col("family"))
     # at most one row per family per subscriber: a small per-subscriber window
@@ -337,7 +339,8 @@ def primary_driver_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = ML.predict(ctx.gbt, base, ctx.spec).select(
         "sub_id", "snapshot_month", "p", F.col("revenue_avg3m").alias("arpu"))
     targeted = scored.filter(REFERENCE.expected_net(F.col("p"), F.col("arpu")) > 0).select("sub_id", "snapshot_month")
-    scores = family_scores(spark, source_dir).join(targeted, ["sub_id", "snapshot_month"], "left_semi")
+    # explain only the targeted rows: the filter runs before the Python attribution stage
+    scores = family_scores(spark, source_dir, base.join(targeted, ["sub_id", "snapshot_month"], "left_semi"))
     cause = F.col("score") > PRIMARY_MIN_SCORE
     agg = scores.groupBy("sub_id", "snapshot_month").agg(
         F.max_by(F.when(~F.col("family").isin(list(SYMPTOM_FAMILIES)) & cause, F.col("family")),
@@ -494,7 +497,13 @@ def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | N
     scored = ML.predict(ctx.gbt, base, ctx.spec).select(
         "sub_id", "snapshot_month", "division", F.col("p").cast("float").alias("churn_probability"),
         F.col("revenue_avg3m").alias("arpu_3m"))
-    reasons = driver_families(spark, source_dir).groupBy("sub_id", "snapshot_month").agg(
+    critical = F.lit(thresholds["critical"])
+    actioned = (ML.predict(ctx.gbt, base, ctx.spec)
+                .filter((F.col("p") >= critical)
+                        | (REFERENCE.expected_net(F.col("p"), F.col("revenue_avg3m")) > 0))
+                .drop("p"))
+    # reasons only for actioned rows (critical band or positive expected value), filtered before Python
+    reasons = driver_families(spark, source_dir, rows=actioned).groupBy("sub_id", "snapshot_month").agg(
         F.max(F.when(F.col("reason_rank") == 1, F.col("family"))).alias("reason_1"),
         F.max(F.when(F.col("reason_rank") == 2, F.col("family"))).alias("reason_2"))
     rows = (scored.join(reasons, ["sub_id", "snapshot_month"], "left")

@@ -85,3 +85,16 @@ def test_domain_samples_are_distinct_and_capped(spark, sf_small):
         "handset", F.concat(F.lit("model_"), (F.col("sub_id") % 9).cast("string")))
     rows = [r for r in K.domain_checks(spark, tables).collect() if r["column_name"] == "handset"]
     assert len(rows) == 1 and len(rows[0]["samples"]) == 5 and len(set(rows[0]["samples"])) == 5
+
+
+def test_conform_casts_text_and_counts_failures(spark):
+    # made-up text rows of a usage extract
+    raw = spark.createDataFrame([("1", "2026-01", "12.5", "x"), ("2", "2026-01-01", "abc", "3"), (None, "bad", "", "4")],
+                                "sub_id string, month string, voice_min string, sms_cnt string")
+    out, failures = K.conform(raw, "usage_monthly")
+    assert dict(out.dtypes) == {"sub_id": "bigint", "month": "date", "voice_min": "double", "sms_cnt": "smallint"}
+    rows = out.collect()
+    assert rows[0]["month"] == dt.date(2026, 1, 1) and rows[1]["month"] == dt.date(2026, 1, 1)
+    assert rows[0]["voice_min"] == 12.5 and rows[1]["voice_min"] is None and rows[0]["sms_cnt"] is None
+    fails = {r["column_name"]: r["failures"] for r in failures.collect()}
+    assert fails == {"sub_id": 0, "month": 1, "voice_min": 2, "sms_cnt": 1}
