@@ -144,7 +144,13 @@ def profile(df: DataFrame, spec: Table) -> DataFrame:
     return df.agg(*aggs)
 
 
-def presence_and_nulls(spark: SparkSession, tables: dict[str, DataFrame], only=None) -> DataFrame:
+def _profiles(tables: dict[str, DataFrame], only=None) -> dict[str, DataFrame]:
+    return {spec.name: profile(tables[spec.name], spec) for spec in _tables_in_scope(tables, only)
+            if spec.name in tables}
+
+
+def presence_and_nulls(spark: SparkSession, tables: dict[str, DataFrame], only=None,
+                       profiles: dict[str, DataFrame] | None = None) -> DataFrame:
     """Missing tables, missing columns, empty tables and nulls in non-nullable columns."""
     static, frames = [], []
     for spec in _tables_in_scope(tables, only):
@@ -157,7 +163,7 @@ def presence_and_nulls(spark: SparkSession, tables: dict[str, DataFrame], only=N
             if c.name not in present:
                 static.append((spec.name, c.name, "missing_column", ERROR if c.required else WARNING, None))
         checked = [c.name for c in spec.columns if c.name in present and not c.nullable]
-        agg = profile(df, spec)
+        agg = profiles[spec.name] if profiles else profile(df, spec)
         findings = F.array(
             F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("empty").alias("check"),
                      F.lit(ERROR if spec.required else WARNING).alias("severity"),
@@ -171,7 +177,8 @@ def presence_and_nulls(spark: SparkSession, tables: dict[str, DataFrame], only=N
     return _union(spark, [_issues(spark, static), *frames])
 
 
-def range_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None, tol: float = TOLERANCE) -> DataFrame:
+def range_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None, tol: float = TOLERANCE,
+                 profiles: dict[str, DataFrame] | None = None) -> DataFrame:
     """Values outside their numeric bounds per column (nulls never out of range)."""
     frames = []
     for spec in _tables_in_scope(tables, only):
@@ -181,7 +188,7 @@ def range_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None, t
         cols = [c for c in spec.columns if (c.lo is not None or c.hi is not None) and c.name in df.columns]
         if not cols:
             continue
-        agg = profile(df, spec)
+        agg = profiles[spec.name] if profiles else profile(df, spec)
         arr = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(f"range__{c.name}").cast("long").alias("count"))
                         for c in cols])
         rows = agg.select("_rows", F.explode(arr).alias("f")).select("_rows", "f.*").filter(F.col("count") > 0)
@@ -196,7 +203,7 @@ DOMAIN_SCHEMA = T.StructType(list(ISSUE_SCHEMA.fields) + [T.StructField("samples
 
 
 def domain_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None, tol: float = TOLERANCE,
-                  samples: int = 5) -> DataFrame:
+                  samples: int = 5, profiles: dict[str, DataFrame] | None = None) -> DataFrame:
     """Values outside the allowed set per coded column, with up to `samples` distinct examples."""
     frames = []
     for spec in _tables_in_scope(tables, only):
@@ -207,7 +214,7 @@ def domain_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None,
         if not cols:
             continue
         bad = {c.name: _unknown(c) for c in cols}
-        agg = profile(df, spec)
+        agg = profiles[spec.name] if profiles else profile(df, spec)
         arr = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(f"domain__{c.name}").cast("long").alias("count"))
                         for c in cols])
         counts = agg.select("_rows", F.explode(arr).alias("f")).select("_rows", "f.*").filter(F.col("count") > 0)
@@ -342,8 +349,10 @@ def all_issues(spark: SparkSession, tables: dict[str, DataFrame], only=None) ->
             df = df.withColumn("month", F.lit(None).cast("date"))
         return df.select(*GATE_COLUMNS)
 
-    parts = [presence_and_nulls(spark, tables, only), range_checks(spark, tables, only),
-             domain_checks(spark, tables, only), duplicate_keys(spark, tables, only),
+    profiles = _profiles(tables, only)
+    parts = [presence_and_nulls(spark, tables, only, profiles=profiles),
+             range_checks(spark, tables, only, profiles=profiles),
+             domain_checks(spark, tables, only, profiles=profiles), duplicate_keys(spark, tables, only),
              month_checks(spark, tables, only)]
     if only is None or "subscribers" in only:
         parts.append(orphan_ids(spark, {k: v for k, v in tables.items() if only is None or k in only}))
