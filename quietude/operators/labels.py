@@ -105,3 +105,14 @@ def churn_rate_by_division(labels: DataFrame, subscribers: DataFrame) -> DataFra
             .groupBy("snapshot_month", "division")
             .agg(F.count(F.lit(1)).alias("active"), F.sum("churn").cast("long").alias("churners"))
             .withColumn("churn_rate", F.col("churners") / F.col("active")))
+
+
+def churn_rate_by_tenure(labels: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Silence rate per (snapshot_month, tenure band); 'unknown' without an activation month."""
+    from quietude.operators.decisions import tenure_band
+
+    rows = labels.join(subscribers.select("sub_id", "activation_month"), "sub_id", "left")
+    rows = rows.withColumn("tenure_band", tenure_band(F.col("activation_month"), F.col("snapshot_month")))
+    return (rows.groupBy("snapshot_month", "tenure_band")
+            .agg(F.count(F.lit(1)).alias("active"), F.sum("churn").cast("long").alias("churners"))
+            .withColumn("churn_rate", F.col("churners") / F.col("active")))
