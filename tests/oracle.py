@@ -20,13 +20,13 @@ def duck(source_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             v = v.item()
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     return v
