@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quietude.functions.calendar import month_index
 from quietude.functions.rowwise import band
-from quietude.operators.economics import REFERENCE, Economics
+from quietude.operators.economics import STANDARD, Economics
 from quietude.operators.metrics import exact_quantiles
 from quietude.operators.ordered import ordered_scan
 
@@ -74,7 +74,7 @@ def holdout_flag(sub_id: Column, month: Column, share: float = HOLDOUT_SHARE, sa
     return bucket < F.lit(int(round(share * 10000)))
 
 
-def campaign_targets(scores: DataFrame, econ: Economics = REFERENCE, share: float = HOLDOUT_SHARE,
+def campaign_targets(scores: DataFrame, econ: Economics = STANDARD, share: float = HOLDOUT_SHARE,
                      salt: str = HOLDOUT_SALT) -> DataFrame:
     """Targets: positive expected value and not a sleeping dog (uplift <= 0); arms for targets."""
     rows = scores.filter(F.col("churn_probability").isNotNull())
@@ -105,7 +105,7 @@ def run_summary(targets: DataFrame, thresholds: dict[str, float]) -> DataFrame:
                                                  "expected_net_targets", "blocked")
 
 
-def kpis(targets: DataFrame, t_critical: float, econ: Economics = REFERENCE) -> DataFrame:
+def kpis(targets: DataFrame, t_critical: float, econ: Economics = STANDARD) -> DataFrame:
     p = F.col("churn_probability").cast("double")
     return targets.groupBy(*RUN).agg(
         F.count(F.lit(1)).alias("base"),
@@ -115,7 +115,7 @@ def kpis(targets: DataFrame, t_critical: float, econ: Economics = REFERENCE) ->
         F.coalesce(F.sum(F.when(F.col("target"), F.col("expected_net"))), F.lit(0.0)).alias("net_value"))
 
 
-def risk_by_division(targets: DataFrame, econ: Economics = REFERENCE) -> DataFrame:
+def risk_by_division(targets: DataFrame, econ: Economics = STANDARD) -> DataFrame:
     p = F.col("churn_probability").cast("double")
     return targets.groupBy(*RUN, "division").agg(
         F.count(F.lit(1)).alias("subs"), F.avg(p).alias("mean_p"),

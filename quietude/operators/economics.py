@@ -13,7 +13,7 @@ from quietude.operators.ordered import ordered_scan
 
 @dataclass(frozen=True)
 class Economics:
-    """Retention-offer economics; the defaults are the reference campaign parameters."""
+    """Retention-offer economics; the defaults are the standard campaign parameters."""
 
     contact_cost: float = 2.0
     offer_cost: float = 15.0
@@ -37,15 +37,15 @@ class Economics:
         return replace(self, **changes)
 
 
-REFERENCE = Economics()
+STANDARD = Economics()
 
 
-def with_expected_net(df: DataFrame, econ: Economics = REFERENCE, p: str = "p", arpu: str = "arpu") -> DataFrame:
+def with_expected_net(df: DataFrame, econ: Economics = STANDARD, p: str = "p", arpu: str = "arpu") -> DataFrame:
     return df.withColumns({"value_if_saved": econ.value_if_saved(F.col(arpu)),
                            "expected_net": econ.expected_net(F.col(p), F.col(arpu))})
 
 
-def profit_curve(df: DataFrame, by: Sequence[str], econ: Economics = REFERENCE) -> DataFrame:
+def profit_curve(df: DataFrame, by: Sequence[str], econ: Economics = STANDARD) -> DataFrame:
     """Realised profit of contacting the top k by expected net value, for k = 0..n, per group.
 
     Expects columns y, value_if_saved, expected_net, sub_id.
@@ -59,7 +59,7 @@ def profit_curve(df: DataFrame, by: Sequence[str], econ: Economics = REFERENCE)
     return curve.unionByName(zero)
 
 
-def campaign_summary(df: DataFrame, by: Sequence[str], econ: Economics = REFERENCE) -> DataFrame:
+def campaign_summary(df: DataFrame, by: Sequence[str], econ: Economics = STANDARD) -> DataFrame:
     """Targeting by expected value against the best size, random targeting and a blanket campaign."""
     by = list(by)
     curve = profit_curve(df, by, econ)
@@ -82,7 +82,7 @@ def campaign_summary(df: DataFrame, by: Sequence[str], econ: Economics = REFEREN
         (F.col("_per_contact") * F.col("base_size")).alias("blanket_profit"))
 
 
-def budget_capped(candidates: DataFrame, budget: float, econ: Economics = REFERENCE) -> DataFrame:
+def budget_capped(candidates: DataFrame, budget: float, econ: Economics = STANDARD) -> DataFrame:
     """The floor(budget / cost) best subscribers with positive expected value, with 1-based position."""
     keep = int(budget // econ.cost) if econ.cost > 0 else 0
     pos = ordered_scan(candidates.filter(F.col("expected_net") > 0).select("sub_id", "expected_net"), [],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietude.operators import decisions as D
-from quietude.operators.economics import REFERENCE, Economics, budget_capped, campaign_summary as _summary
+from quietude.operators.economics import STANDARD, Economics, budget_capped, campaign_summary as _summary
 from quietude.operators.economics import profit_curve as _profit_curve, what_if, with_expected_net
 from quietude.plans.evaluation import labelled_scores
 from quietude.session import work_dir
@@ -40,7 +40,7 @@ def _thresholds(scores: DataFrame, thresholds: dict | None) -> dict:
     return D.thresholds_dict(D.band_thresholds(D.run_filter(scores, month, version)))
 
 
-def expected_net_value(spark: SparkSession, source_dir: str, econ: Economics = REFERENCE) -> DataFrame:
+def expected_net_value(spark: SparkSession, source_dir: str, econ: Economics = STANDARD) -> DataFrame:
     """Expected net value of contacting each scored subscriber with the retention offer."""
     scores = _scores(spark, source_dir)
     return scores.select("sub_id", *D.RUN,
@@ -52,18 +52,18 @@ def _labelled_econ(spark, source_dir, econ):
     return with_expected_net(labelled_scores(spark, source_dir), econ)
 
 
-def profit_curve(spark: SparkSession, source_dir: str, econ: Economics = REFERENCE) -> DataFrame:
+def profit_curve(spark: SparkSession, source_dir: str, econ: Economics = STANDARD) -> DataFrame:
     """Realised profit of contacting the top k by expected net value, every k, per stored run."""
     return _profit_curve(_labelled_econ(spark, source_dir, econ), D.RUN, econ)
 
 
-def campaign_summary(spark: SparkSession, source_dir: str, econ: Economics = REFERENCE) -> DataFrame:
+def campaign_summary(spark: SparkSession, source_dir: str, econ: Economics = STANDARD) -> DataFrame:
     """Policy targeting against the best size, random targeting of the same size and a blanket campaign."""
     return _summary(_labelled_econ(spark, source_dir, econ), D.RUN, econ)
 
 
 def budget_capped_list(spark: SparkSession, source_dir: str, month=None, version=None,
-                       budget: float = DEFAULT_BUDGET, econ: Economics = REFERENCE) -> DataFrame:
+                       budget: float = DEFAULT_BUDGET, econ: Economics = STANDARD) -> DataFrame:
     """The most valuable profitable subscribers of a run that the budget pays for."""
     scores = _scores(spark, source_dir)
     month, version = _run(scores, month, version)
@@ -73,13 +73,13 @@ def budget_capped_list(spark: SparkSession, source_dir: str, month=None, version
 
 
 def what_if_campaign(spark: SparkSession, source_dir: str, month=None, version=None,
-                     offer_cost: float = REFERENCE.offer_cost, save_rate: float = REFERENCE.save_rate,
+                     offer_cost: float = STANDARD.offer_cost, save_rate: float = STANDARD.save_rate,
                      divisions: Sequence[str] = ()) -> DataFrame:
     """Campaign KPIs of a run under changed offer cost and save rate, optionally for some divisions."""
     scores = _scores(spark, source_dir)
     month, version = _run(scores, month, version)
     run = D.run_filter(scores, month, version).filter(F.col("churn_probability").isNotNull())
-    return what_if(run, REFERENCE.with_changes(offer_cost=offer_cost, save_rate=save_rate), divisions)
+    return what_if(run, STANDARD.with_changes(offer_cost=offer_cost, save_rate=save_rate), divisions)
 
 
 def risk_band_thresholds(spark: SparkSession, source_dir: str, month=None, version=None) -> DataFrame:
@@ -101,7 +101,7 @@ def risk_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.risk_rank(_scores(spark, source_dir))
 
 
-def campaign_targets(spark: SparkSession, source_dir: str, econ: Economics = REFERENCE) -> DataFrame:
+def campaign_targets(spark: SparkSession, source_dir: str, econ: Economics = STANDARD) -> DataFrame:
     """Targeting decision and treatment/holdout arm for every stored score."""
     t = D.campaign_targets(_scores(spark, source_dir), econ)
     return t.select("sub_id", *D.RUN, "expected_net", "sleeping_dog", "target", "arm")
@@ -186,7 +186,7 @@ def _concat_parts(spark: SparkSession, parts_dir: str, target: str) -> None:
 
 
 def export_campaign_list(spark: SparkSession, source_dir: str, month=None, version=None,
-                         output_dir: str | None = None, econ: Economics = REFERENCE) -> DataFrame:
+                         output_dir: str | None = None, econ: Economics = STANDARD) -> DataFrame:
     """The monthly campaign file of a scoring run: targets, most valuable first, rounded figures.
 
     Writes the run's scores partitioned by snapshot month and the campaign CSV into output_dir

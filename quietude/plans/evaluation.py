@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quietude.functions.calendar import add_months
 from quietude.operators import metrics as M
 from quietude.operators.decisions import RUN, distinct_scores, tenure_band
-from quietude.operators.economics import REFERENCE, Economics
+from quietude.operators.economics import STANDARD, Economics
 from quietude.operators.features import recency_only
 from quietude.operators.labels import latest_month, silence_labels
 from quietude.sources.tables import read_table
@@ -97,7 +97,7 @@ def compare_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
     return thr.join(top, by, "inner").select(*by, "roc_auc", "pr_auc", "ks", "capture_top10", "lift_top10")
 
 
-def segment_report_from(lab: DataFrame, subscribers: DataFrame, econ: Economics = REFERENCE,
+def segment_report_from(lab: DataFrame, subscribers: DataFrame, econ: Economics = STANDARD,
                         min_rows: int = SEGMENT_MIN_ROWS) -> DataFrame:
     """Per run, profile dimension and segment: size, churn, calibration, AUC, contact rate, reach."""
     prof = subscribers.select("sub_id", "urban", "gender", "plan_type", "handset", "activation_month")
@@ -135,7 +135,7 @@ def segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return segment_report_from(labelled_scores(spark, source_dir), read_table(spark, source_dir, "subscribers"))
 
 
-def segment_flags(spark: SparkSession, source_dir: str, econ: Economics = REFERENCE) -> DataFrame:
+def segment_flags(spark: SparkSession, source_dir: str, econ: Economics = STANDARD) -> DataFrame:
     """Segments breaching the calibration, AUC or reach thresholds, with the reasons."""
     lab = labelled_scores(spark, source_dir)
     report = segment_report_from(lab, read_table(spark, source_dir, "subscribers"), econ)

@@ -21,7 +21,7 @@ from quietude.functions.frames import small_frame
 from quietude.operators import metrics as M
 from quietude.operators import modeling as ML
 from quietude.operators.decisions import band_quantiles, campaign_targets, risk_band
-from quietude.operators.economics import REFERENCE
+from quietude.operators.economics import STANDARD
 from quietude.operators.labels import latest_month
 from quietude.operators.snapshot import build_snapshots
 from quietude.operators.uplift import qini_coefficient, qini_curve, with_rankings
@@ -338,7 +338,7 @@ def primary_driver_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     base = scoring_base(spark, source_dir, ctx)
     scored = ML.predict(ctx.gbt, base, ctx.spec).select(
         "sub_id", "snapshot_month", "p", F.col("revenue_avg3m").alias("arpu"))
-    targeted = scored.filter(REFERENCE.expected_net(F.col("p"), F.col("arpu")) > 0).select("sub_id", "snapshot_month")
+    targeted = scored.filter(STANDARD.expected_net(F.col("p"), F.col("arpu")) > 0).select("sub_id", "snapshot_month")
     # explain only the targeted rows: the filter runs before the Python attribution stage
     scores = family_scores(spark, source_dir, base.join(targeted, ["sub_id", "snapshot_month"], "left_semi"))
     cause = F.col("score") > PRIMARY_MIN_SCORE
@@ -500,7 +500,7 @@ def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | N
     critical = F.lit(thresholds["critical"])
     actioned = (ML.predict(ctx.gbt, base, ctx.spec)
                 .filter((F.col("p") >= critical)
-                        | (REFERENCE.expected_net(F.col("p"), F.col("revenue_avg3m")) > 0))
+                        | (STANDARD.expected_net(F.col("p"), F.col("revenue_avg3m")) > 0))
                 .drop("p"))
     # reasons only for actioned rows (critical band or positive expected value), filtered before Python
     reasons = driver_families(spark, source_dir, rows=actioned).groupBy("sub_id", "snapshot_month").agg(

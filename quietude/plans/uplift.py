@@ -9,7 +9,7 @@ from quietude.functions.calendar import add_months
 from quietude.functions.frames import small_frame
 from quietude.operators import uplift as U
 from quietude.operators.decisions import RUN
-from quietude.operators.economics import REFERENCE
+from quietude.operators.economics import STANDARD
 from quietude.operators.labels import latest_month, silence_labels
 from quietude.plans.evaluation import labelled_from
 from quietude.sources.tables import read_table
@@ -81,7 +81,7 @@ def qini_coefficient(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def uplift_value_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Realised incremental net value of treating the top k by each value ranking."""
-    return U.value_curve(uplift_frame(spark, source_dir), REFERENCE.cost)
+    return U.value_curve(uplift_frame(spark, source_dir), STANDARD.cost)
 
 
 def prevented_per_thousand(spark: SparkSession, source_dir: str) -> DataFrame:

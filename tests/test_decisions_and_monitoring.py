@@ -10,7 +10,7 @@ from quietude.operators import decisions as D
 from quietude.operators import drift as DR
 from quietude.operators import metrics as M
 from quietude.operators import registry as R
-from quietude.operators.economics import REFERENCE, campaign_summary, profit_curve, with_expected_net
+from quietude.operators.economics import STANDARD, campaign_summary, profit_curve, with_expected_net
 
 RUN = ["snapshot_month", "model_version"]
 
@@ -21,7 +21,7 @@ def _scores(spark, rows):
 
 
 def test_breakeven_and_perfect_targeting(spark):
-    econ = REFERENCE
+    econ = STANDARD
     # arpu at which a certain churner exactly pays for the contact
     arpu = econ.cost / (econ.save_rate * econ.margin * econ.clv_months)
     row = spark.range(1).select(econ.expected_net(F.lit(1.0), F.lit(arpu)).alias("v")).first()["v"]
