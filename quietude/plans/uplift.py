@@ -84,6 +84,12 @@ def uplift_value_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return U.value_curve(uplift_frame(spark, source_dir), STANDARD.cost)
 
 
+def uplift_best_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best realised incremental net value of each value ranking and the share of the campaign that
+    reaches it: how far down each ranking a retention budget should go."""
+    return U.best_value(U.value_curve(uplift_frame(spark, source_dir), STANDARD.cost))
+
+
 def prevented_per_thousand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churners prevented per 1,000 treated in the top 10 % and 30 % of each ranking."""
     return U.prevented_at(uplift_frame(spark, source_dir))
