@@ -49,13 +49,12 @@ def balanced_shards(spark: SparkSession, docs: DataFrame, shards: int = 40, roun
     free, homes = list(seats), []
     for turn in range(rounds):
         moved = settle(spark, _move(waiting, free, turn, bits), f"shard-round{turn}")
-        taken = {r["home"]: r["n"] for r in moved.where("home is not null").groupBy("home").agg(
-            F.sum("n").alias("n")).collect()}
+        taken = {r["home"]: r["n"] for r in moved.groupBy("home").agg(F.sum("n").alias("n")).collect()}
         homes.append(moved.where("home is not null").select("g1", "g2", "block", "home"))
-        if not taken:
-            break
         free = [f - taken.get(s, 0) for s, f in enumerate(free)]
         waiting = moved.where("home is null").drop("home")
+        if None not in taken or len(taken) == 1:  # all have moved, or none could
+            break
     placed_units = homes[0]
     for more in homes[1:]:
         placed_units = placed_units.union(more)

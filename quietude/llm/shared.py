@@ -20,7 +20,8 @@ def settle(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     ordered results stay as they are.
     """
     path = f"{work_dir(spark, name)}/rows"
-    df.write.parquet(path)
+    # zstd frees its buffers with each file; the default codec's stay until the collector runs
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
