@@ -21,7 +21,7 @@ from quietude.session import ship_package
 SEQUENCE_TOKENS = 2048
 END_ID = b"\0\0\0\0"
 ROUNDS = 8
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_000_000
 # texts whose lower-casing or splitting depends on neighbours: combining marks, sigma, dotted I, separators
 DELICATE = re.compile("[̀-ͯ҃-҉᪰-᫿᷀-᷿⃐-⃿︠-︯Σİ\x1c-\x1f]")
 
@@ -52,6 +52,12 @@ class WordTokens:
         self.letters = {b: b for b in printing} | {b: 256 + i for i, b in enumerate(others)}
 
     def _chunk(self, chunk: str) -> bytes:
+        word, last = chunk[:-1], chunk[-1]
+        if last in ".,;:!?" and word.isalpha():  # most words come with and without a mark
+            return (self.chunks.get(word) or self._chunk(word)) + (self.chunks.get(last) or self._words(last))
+        return self._words(chunk)
+
+    def _words(self, chunk: str) -> bytes:
         ids = [t.id for word in self.pattern.findall(chunk)
                for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
         return np.array(ids, "<u4").tobytes()
