@@ -20,7 +20,8 @@ from quietude.session import ship_package
 
 SEQUENCE_TOKENS = 2048
 END_ID = b"\0\0\0\0"
-ROUNDS = 8
+ROUNDS = 4
+RATE = 1e-4  # of the price update: over all rounds it stays below the worth of one token in a sequence
 CACHED_CHUNKS = 1_000_000
 # texts whose lower-casing or splitting depends on neighbours: combining marks, sigma, dotted I, separators
 DELICATE = re.compile("[̀-ͯ҃-҉᪰-᫿᷀-᷿⃐-⃿︠-︯Σİ\x1c-\x1f]")
@@ -122,7 +123,8 @@ def packing_plan(histogram: dict[int, int], length: int = SEQUENCE_TOKENS, round
     The linear program covers every length's count with as few fillings as possible. It has too many
     fillings to list, so each round prices the lengths, finds the best filling for every largest
     piece by a knapsack table, and uses it for that round's share of the pieces, rounded down to whole
-    sequences. Lengths that lag behind then get a higher price by a multiplicative update. The last
+    sequences. A length's price is its share of a sequence times a weight; lengths that lag behind get a higher
+    weight by a multiplicative update, which decides between fillings that are equally full. The last
     round uses up all that is left. The work depends on the number of lengths, not of pieces.
 
     Returns rows (length, first_rank, last_rank, sequence_id, offset): the pieces of that length with ranks
@@ -137,8 +139,7 @@ def packing_plan(histogram: dict[int, int], length: int = SEQUENCE_TOKENS, round
     while left.any():
         share = 1 / max(1, rounds)
         rounds -= 1
-        # a little more than in proportion: large pieces are harder to place later
-        price = np.where(left > 0, weight * (sizes / length) ** 1.05, -np.inf)
+        price = np.where(left > 0, weight * sizes / length, -np.inf)
         best = _knapsack(price, length)
         for largest in np.flatnonzero(left)[::-1]:
             while left[largest]:
@@ -168,7 +169,7 @@ def packing_plan(histogram: dict[int, int], length: int = SEQUENCE_TOKENS, round
                 if share < 1:
                     break
         behind = left / np.maximum(start, 1)
-        weight *= np.exp(0.1 * (behind - left.sum() / max(1, start.sum())))
+        weight *= np.exp(RATE * (behind - left.sum() / max(1, start.sum())))
     return pd.DataFrame(plan, columns=["length", "first_rank", "last_rank", "sequence_id", "offset"])
 
 
