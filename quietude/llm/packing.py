@@ -21,7 +21,7 @@ from quietude.session import ship_package
 SEQUENCE_TOKENS = 2048
 END_ID = b"\0\0\0\0"
 ROUNDS = 4
-RATE = 1e-4  # of the price update: over all rounds it stays below the worth of one token in a sequence
+RATES = (0.0, 0.1)  # of the price update; the shorter plan counts
 CACHED_CHUNKS = 1_000_000
 # texts whose lower-casing or splitting depends on neighbours: combining marks, sigma, dotted I, separators
 DELICATE = re.compile("[̀-ͯ҃-҉᪰-᫿᷀-᷿⃐-⃿︠-︯Σİ\x1c-\x1f]")
@@ -117,22 +117,29 @@ def _knapsack(price: np.ndarray, room: int) -> np.ndarray:
     return best
 
 
-def packing_plan(histogram: dict[int, int], length: int = SEQUENCE_TOKENS, rounds: int = ROUNDS) -> pd.DataFrame:
+def packing_plan(histogram: dict[int, int], length: int = SEQUENCE_TOKENS) -> pd.DataFrame:
     """Choose fillings (configurations) of a sequence and how often to use each, from counts per piece length.
 
     The linear program covers every length's count with as few fillings as possible. It has too many
     fillings to list, so each round prices the lengths, finds the best filling for every largest
     piece by a knapsack table, and uses it for that round's share of the pieces, rounded down to whole
-    sequences. A length's price is its share of a sequence times a weight; lengths that lag behind get a higher
-    weight by a multiplicative update, which decides between fillings that are equally full. The last
-    round uses up all that is left. The work depends on the number of lengths, not of pieces.
+    sequences. A length's price is its share of a sequence times a weight, and lengths that lag behind get a higher
+    weight by a multiplicative update. The last round uses up all that is left. Where short pieces abound,
+    fixed prices already fill every sequence, so both rates are tried and the shorter plan is taken. The work depends on the number of lengths, not of pieces.
 
     Returns rows (length, first_rank, last_rank, sequence_id, offset): the pieces of that length with ranks
     first to last go to consecutive sequences from sequence_id on, each at that offset.
     """
-    left = np.zeros(length + 1, np.int64)
+    counts = np.zeros(length + 1, np.int64)
     for size, n in histogram.items():
-        left[size] = n
+        counts[size] = n
+    plan, _ = min((_plan(counts, length, rate) for rate in RATES), key=lambda found: found[1])
+    return pd.DataFrame(plan, columns=["length", "first_rank", "last_rank", "sequence_id", "offset"])
+
+
+def _plan(left: np.ndarray, length: int, rate: float) -> tuple[list[tuple[int, ...]], int]:
+    """The plan's rows and its number of sequences, for one rate of the price update."""
+    left, rounds = left.copy(), ROUNDS
     start, next_rank, sequence, plan = left.copy(), np.zeros(length + 1, np.int64), 0, []
     weight = np.ones(length + 1)
     sizes = np.arange(length + 1)
@@ -169,8 +176,8 @@ def packing_plan(histogram: dict[int, int], length: int = SEQUENCE_TOKENS, round
                 if share < 1:
                     break
         behind = left / np.maximum(start, 1)
-        weight *= np.exp(RATE * (behind - left.sum() / max(1, start.sum())))
-    return pd.DataFrame(plan, columns=["length", "first_rank", "last_rank", "sequence_id", "offset"])
+        weight *= np.exp(rate * (behind - left.sum() / max(1, start.sum())))
+    return plan, sequence
 
 
 def pack(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None,
