@@ -126,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
         min(1.0, training_docs / max(1, sizes.get(0, 0))))
     picked = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < share * 1_000_000)
     rows = docs.where("text is not null").select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text")).join(
-        picked, "doc_id").select("quality", "text", F.xxhash64("doc_id", F.lit("order")).alias("h")).collect()
+        F.broadcast(picked), "doc_id").select("quality", "text", F.xxhash64("doc_id", F.lit("order")).alias("h")).collect()
     rows.sort(key=lambda r: (r["h"], r["text"]))
     return fit([r["text"] for r in rows if r["quality"] == 1], [r["text"] for r in rows if r["quality"] == 0],
                sizes.get(1, 0) / sizes[0] if sizes.get(0) else None)
