@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietude.llm import language, mixing, packing, quality, simhash
-from quietude.llm.shared import settle
+from quietude.llm.shared import lookup, settle
 
 LEAST_SCORE = 0.4  # of the language operator; texts of a few words in a known language lie above
 COLUMNS = ("text", "lang", "source", "n_chars")
@@ -26,8 +26,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = settle(spark, simhash.near_duplicates(spark, docs), "groups")
-    copies = groups.where("not doc_id <=> component_id").select("doc_id")
+    groups = simhash.near_duplicates(spark, docs).where("not doc_id <=> component_id")
+    copies = lookup(settle(spark, groups.select("doc_id"), "copies"))
     return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti").select("doc_id", *COLUMNS)
 
 
@@ -38,9 +38,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     drawn from its id.
     """
     chance = F.pmod(F.xxhash64("doc_id", F.lit("reading")), F.lit(1_000_000)) / 1_000_000
-    readings = settle(spark, mixing.mixed_sources(spark, docs).where("taken > 0").select(
-        "doc_id", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("times")), "readings")
-    some = readings.where("times > 0").withColumnRenamed("doc_id", "taken_id")
+    readings = mixing.mixed_sources(spark, docs).where("taken > 0").select(
+        F.col("doc_id").alias("taken_id"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("times"))
+    some = lookup(settle(spark, readings.where("times > 0"), "readings"))
     return docs.join(some, docs["doc_id"].eqNullSafe(some["taken_id"])).withColumn(
         "reading", F.explode(F.sequence(F.lit(1), "times"))).select("doc_id", *COLUMNS)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietude.llm.shared import settle
+from quietude.llm.shared import lookup, settle
 from quietude.session import ship_package
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
@@ -30,7 +30,6 @@ BLOCKS = CONTAINERS | frozenset("""address blockquote caption dd details dl dt f
 header hgroup hr li ol p pre summary table tbody tfoot th thead tr ul""".split()) | APART
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NAME_PART = re.compile(r"[a-z]+")
-BROADCAST_HOSTS = 100_000
 
 
 @dataclass
@@ -193,8 +192,6 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     votes = hosted.select("host", "html").mapInArrow(vote, "host string, path string, votes double").groupBy(
         "host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
     winners = settle(spark, votes.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path")), "host-paths")
-    if winners.count() <= BROADCAST_HOSTS:  # beyond that the pages are shuffled by host
-        winners = F.broadcast(winners)
 
     def extract(batches):
         for batch in batches:
@@ -203,5 +200,5 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
                 [len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return hosted.join(lookup(winners), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
         extract, f"page_id {kind}, url string, text string, n_chars long")

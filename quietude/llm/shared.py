@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quietude.session import work_dir
 
 ROWS_PER_BUCKET = 50_000
+BROADCAST_ROWS = 400_000
 
 
 def settle(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -25,6 +26,11 @@ def settle(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def lookup(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A narrow settled table, marked for broadcast if it has at most that many rows; a larger one is joined by a shuffle."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def bucket_bits(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """How many leading hash bits split that many rows into buckets of a bounded size."""
     return max(6, math.ceil(math.log2(max(1, rows) / rows_per_bucket)) if rows > rows_per_bucket else 6)
