@@ -1,15 +1,15 @@
 """The data contract of the six canonical tables and the checks that enforce it.
 
-Each check returns an issues DataFrame with (table_name, column_name, check, severity,
-count, ...). Checks over table contents are single aggregate passes per table; only
-schema-level findings (missing tables and columns) are decided from metadata.
+What a table must look like is data: its column types, and rules named `table.column`. Every check
+returns an issues table with table_name, column_name, check, severity and count. Missing tables
+and columns are read off the schemas; everything else is counted by Spark, once per table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -20,73 +20,47 @@ ERROR, WARNING = "error", "warning"
 TOLERANCE = 0.001  # share of a table's rows above which a value finding is an error
 VOLUME_JUMP = 0.25
 
-
-@dataclass(frozen=True)
-class Column:
-    name: str
-    required: bool = True
-    nullable: bool = False
-    lo: float | None = None
-    hi: float | None = None
-    allowed: tuple[str, ...] | None = None
-
-
-@dataclass(frozen=True)
-class Table:
-    name: str
-    columns: tuple[Column, ...]
-    key: tuple[str, ...] = ()
-    required: bool = True
-    time_column: str | None = None
-    monthly: bool = False
-    extra: dict = field(default_factory=dict)
-
-    def column(self, name: str) -> Column | None:
-        return next((c for c in self.columns if c.name == name), None)
-
-
-def _num(name, lo=None, hi=None, required=True, nullable=False):
-    return Column(name, required=required, nullable=nullable, lo=lo, hi=hi)
-
-
-# The canonical contract: columns, keys, optional parts, ranges and allowed codes.
-CONTRACT: tuple[Table, ...] = (
-    Table("subscribers", (
-        Column("sub_id"), Column("activation_month"), Column("division"),
-        Column("urban", nullable=True),
-        Column("gender", nullable=True, allowed=("M", "F")),
-        _num("age", 10, 100, nullable=True),
-        Column("plan_type", allowed=("prepaid", "postpaid")),
-        Column("handset", nullable=True, allowed=("feature_phone", "smartphone_3g", "smartphone_4g")),
-        Column("dual_sim", nullable=True), Column("app_user", nullable=True), Column("mfs_user", nullable=True),
-    ), key=("sub_id",)),
-    Table("usage_monthly", (
-        Column("sub_id"), Column("month"),
-        _num("voice_min", 0), _num("onnet_min", 0),
-        _num("rival_a_min", 0, required=False), _num("rival_b_min", 0, required=False),
-        _num("rival_c_min", 0, required=False),
-        _num("data_mb", 0), _num("sms_cnt", 0, required=False), _num("data_pack_cnt", 0, required=False),
-        _num("revenue", 0), _num("days_active", 1, 31, required=False), _num("last_active_day", 1, 31, required=False),
-        _num("emergency_loan_cnt", 0, required=False), _num("complaint_cnt", 0, required=False),
-        _num("drop_call_rate", 0, 1, required=False, nullable=True),
-        _num("data_speed_mbps", 0, required=False, nullable=True),
-    ), key=("sub_id", "month"), time_column="month", monthly=True),
-    Table("recharges", (
-        Column("sub_id"), Column("ts"), _num("amount", 0.01), Column("channel", nullable=True), Column("received_at"),
-    ), time_column="ts"),
-    Table("network_market", (
-        Column("division"), Column("month"), _num("avg_drop_call_rate", 0, 1),
-        Column("network_outage"), Column("competitor_promo"),
-    ), key=("division", "month"), required=False, time_column="month", monthly=True),
-    Table("contacts", (
-        Column("sub_id"), Column("contact_id"), _num("minutes", 0),
-    ), key=("sub_id", "contact_id"), required=False),
-    Table("campaigns", (
-        Column("campaign_month"), Column("sub_id"), Column("treatment"), Column("offer", nullable=True),
-    ), key=("campaign_month", "sub_id"), required=False),
-)
-BY_NAME = {t.name: t for t in CONTRACT}
-# Id columns checked against subscribers.sub_id, in report order.
+TYPES = {
+    "subscribers": dict(sub_id="bigint", activation_month="date", division="string", urban="boolean", gender="string",
+                        age="int", plan_type="string", handset="string", dual_sim="boolean", app_user="boolean",
+                        mfs_user="boolean"),
+    "usage_monthly": dict(sub_id="bigint", month="date", voice_min="double", onnet_min="double", rival_a_min="double",
+                          rival_b_min="double", rival_c_min="double", data_mb="double", sms_cnt="smallint",
+                          data_pack_cnt="smallint", revenue="double", days_active="smallint",
+                          last_active_day="smallint", emergency_loan_cnt="smallint", complaint_cnt="smallint",
+                          drop_call_rate="double", data_speed_mbps="double"),
+    "recharges": dict(sub_id="bigint", ts="timestamp_ntz", amount="double", channel="string",
+                      received_at="timestamp_ntz"),
+    "network_market": dict(division="string", month="date", avg_drop_call_rate="double", network_outage="boolean",
+                           competitor_promo="boolean"),
+    "contacts": dict(sub_id="bigint", contact_id="bigint", minutes="double"),
+    "campaigns": dict(campaign_month="date", sub_id="bigint", treatment="boolean", offer="string"),
+}
+MAY_BE_ABSENT = set("""network_market contacts campaigns usage_monthly.rival_a_min usage_monthly.rival_b_min
+    usage_monthly.rival_c_min usage_monthly.sms_cnt usage_monthly.data_pack_cnt usage_monthly.days_active
+    usage_monthly.last_active_day usage_monthly.emergency_loan_cnt usage_monthly.complaint_cnt
+    usage_monthly.drop_call_rate usage_monthly.data_speed_mbps""".split())
+MAY_BE_NULL = set("""subscribers.urban subscribers.gender subscribers.age subscribers.handset subscribers.dual_sim
+    subscribers.app_user subscribers.mfs_user usage_monthly.drop_call_rate usage_monthly.data_speed_mbps
+    recharges.channel campaigns.offer""".split())
+# a value is out of range where the condition holds
+OUT_OF_RANGE = {
+    "subscribers": {"age": "age NOT BETWEEN 10 AND 100"},
+    "usage_monthly": {c: f"{c} < 0" for c in (
+        "voice_min onnet_min rival_a_min rival_b_min rival_c_min data_mb sms_cnt data_pack_cnt revenue "
+        "emergency_loan_cnt complaint_cnt data_speed_mbps").split()} | {
+        "days_active": "days_active NOT BETWEEN 1 AND 31", "last_active_day": "last_active_day NOT BETWEEN 1 AND 31",
+        "drop_call_rate": "drop_call_rate NOT BETWEEN 0 AND 1"},
+    "recharges": {"amount": "amount < 0.01"},
+    "network_market": {"avg_drop_call_rate": "avg_drop_call_rate NOT BETWEEN 0 AND 1"},
+    "contacts": {"minutes": "minutes < 0"},
+}
+CODES = {"subscribers": {"gender": ["M", "F"], "plan_type": ["prepaid", "postpaid"],
+                         "handset": ["feature_phone", "smartphone_3g", "smartphone_4g"]}}
+KEYS = {"subscribers": ["sub_id"], "usage_monthly": ["sub_id", "month"], "network_market": ["division", "month"],
+        "contacts": ["sub_id", "contact_id"], "campaigns": ["campaign_month", "sub_id"]}
+TIME_COLUMNS = {"usage_monthly": "month", "recharges": "ts", "network_market": "month"}
+# id columns looked up in subscribers, in report order
 ORPHAN_PAIRS = (("usage_monthly", "sub_id"), ("recharges", "sub_id"), ("contacts", "sub_id"),
                 ("contacts", "contact_id"), ("campaigns", "sub_id"))
 
@@ -94,198 +68,126 @@ ISSUE_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
     T.StructField("check", T.StringType()), T.StructField("severity", T.StringType()),
     T.StructField("count", T.LongType())])
+DOMAIN_SCHEMA = T.StructType([*ISSUE_SCHEMA, T.StructField("samples", T.ArrayType(T.StringType()))])
+MONTH_SCHEMA = T.StructType([*ISSUE_SCHEMA, T.StructField("month", T.DateType())])
+ORPHAN_SCHEMA = T.StructType([*ISSUE_SCHEMA, T.StructField("share", T.DoubleType())])
+STATS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType()),
+                             T.StructField("first", T.StringType()), T.StructField("last", T.StringType())])
 
 
-def _issues(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return small_frame(spark, rows, ISSUE_SCHEMA)
+def _severity(name: str) -> str:
+    return WARNING if name in MAY_BE_ABSENT else ERROR
 
 
-def _union(spark: SparkSession, frames: list[DataFrame], schema: T.StructType = ISSUE_SCHEMA) -> DataFrame:
-    if not frames:
-        return small_frame(spark, [], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _together(spark: SparkSession, frames: list[DataFrame], schema: T.StructType) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames) if frames else small_frame(spark, [], schema)
 
 
-def _tables_in_scope(tables: dict, only=None):
-    return [t for t in CONTRACT if only is None or t.name in only]
+def _present(tables: dict[str, DataFrame], only=None) -> dict[str, DataFrame]:
+    return {name: tables[name] for name in TYPES if name in tables and (only is None or name in only)}
 
 
-def _outside(c: Column):
-    cond = F.lit(False)
-    if c.lo is not None:
-        cond = cond | (F.col(c.name) < F.lit(c.lo))
-    if c.hi is not None:
-        cond = cond | (F.col(c.name) > F.lit(c.hi))
-    return F.coalesce(cond, F.lit(False))
+def absent_parts(spark: SparkSession, tables: dict[str, DataFrame], only=None) -> DataFrame:
+    """Tables that are not there, and columns that tables lack; a table without rows is not asked for its columns."""
+    rows = [(name, None, "missing_table", _severity(name), None) for name in TYPES
+            if name not in tables and (only is None or name in only)]
+    for name, df in _present(tables, only).items():
+        lacking = [c for c in TYPES[name] if c not in df.columns]
+        if lacking and not df.isEmpty():
+            rows += [(name, c, "missing_column", _severity(f"{name}.{c}"), None) for c in lacking]
+    return small_frame(spark, rows, ISSUE_SCHEMA)
 
 
-def _unknown(c: Column):
-    return F.col(c.name).isNotNull() & ~F.col(c.name).isin(list(c.allowed))
+def value_findings(name: str, df: DataFrame, checks: set[str], tol: float = TOLERANCE) -> DataFrame:
+    """Count a table's bad values in one pass: checks are among empty, null, out_of_range and unknown_value."""
+    counted: list[tuple[str, str, Column]] = []
+    if "null" in checks:
+        counted += [("null", c, F.col(c).isNull()) for c in TYPES[name] if f"{name}.{c}" not in MAY_BE_NULL]
+    if "out_of_range" in checks:
+        counted += [("out_of_range", c, F.expr(bad)) for c, bad in OUT_OF_RANGE.get(name, {}).items()]
+    if "unknown_value" in checks:
+        counted += [("unknown_value", c, ~F.col(c).isin(codes)) for c, codes in CODES.get(name, {}).items()]
+    counted = [(check, c, bad) for check, c, bad in counted if c in df.columns]
+    totals = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(bad).alias(f"{check} {c}") for check, c, bad in counted])
+    found = [F.struct(F.lit(c).alias("column_name"), F.lit(check).alias("check"), F.lit(None if check != "null" else ERROR)
+                      .cast("string").alias("fixed"), F.col(f"{check} {c}").alias("count")) for check, c, _ in counted]
+    if "empty" in checks:
+        # one finding where there is no row, none otherwise
+        found.append(F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("empty").alias("check"),
+                              F.lit(_severity(name)).alias("fixed"), F.when(F.col("_rows") == 0, F.lit(0)).alias("count")))
+    if not found:
+        return small_frame(df.sparkSession, [], ISSUE_SCHEMA)
+    often = F.when(F.col("f.count") / F.col("_rows") > tol, ERROR).otherwise(WARNING)
+    return totals.select("_rows", F.explode(F.array(*found)).alias("f")).where("f.count > 0 OR f.check = 'empty' AND "
+                                                                              "f.count = 0").select(
+        F.lit(name).alias("table_name"), "f.column_name", "f.check", F.coalesce("f.fixed", often).alias("severity"),
+        F.col("f.count").cast("long").alias("count"))
 
 
-def profile(df: DataFrame, spec: Table) -> DataFrame:
-    """One aggregate pass per table: rows, nulls in non-nullable columns, values out of range and
-    values outside the allowed sets. Every value check of the table derives from this one row, so
-    the scan is shared (identical plans reuse the same exchange)."""
-    present = set(df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in spec.columns:
-        if c.name not in present:
-            continue
-        if not c.nullable:
-            aggs.append(F.count_if(F.col(c.name).isNull()).alias(f"null__{c.name}"))
-        if c.lo is not None or c.hi is not None:
-            aggs.append(F.count_if(_outside(c)).alias(f"range__{c.name}"))
-        if c.allowed is not None:
-            aggs.append(F.count_if(_unknown(c)).alias(f"domain__{c.name}"))
-    return df.agg(*aggs)
-
-
-def _profiles(tables: dict[str, DataFrame], only=None) -> dict[str, DataFrame]:
-    return {spec.name: profile(tables[spec.name], spec) for spec in _tables_in_scope(tables, only)
-            if spec.name in tables}
-
-
-def presence_and_nulls(spark: SparkSession, tables: dict[str, DataFrame], only=None,
-                       profiles: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Missing tables, missing columns, empty tables and nulls in non-nullable columns."""
-    static, frames = [], []
-    for spec in _tables_in_scope(tables, only):
-        df = tables.get(spec.name)
-        if df is None:
-            static.append((spec.name, None, "missing_table", ERROR if spec.required else WARNING, None))
-            continue
-        present = set(df.columns)
-        for c in spec.columns:
-            if c.name not in present:
-                static.append((spec.name, c.name, "missing_column", ERROR if c.required else WARNING, None))
-        checked = [c.name for c in spec.columns if c.name in present and not c.nullable]
-        agg = profiles[spec.name] if profiles else profile(df, spec)
-        findings = F.array(
-            F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("empty").alias("check"),
-                     F.lit(ERROR if spec.required else WARNING).alias("severity"),
-                     F.when(F.col("_rows") == 0, F.lit(0)).cast("long").alias("count")),
-            *[F.struct(F.lit(c).alias("column_name"), F.lit("null").alias("check"), F.lit(ERROR).alias("severity"),
-                       F.when(F.col("_rows") > 0, F.col(f"null__{c}")).cast("long").alias("count")) for c in checked])
-        rows = (agg.select(F.explode(findings).alias("f")).select("f.*")
-                .filter((F.col("check") == "empty") & F.col("count").isNotNull()
-                        | (F.col("check") == "null") & (F.col("count") > 0)))
-        frames.append(rows.select(F.lit(spec.name).alias("table_name"), "column_name", "check", "severity", "count"))
-    return _union(spark, [_issues(spark, static), *frames])
-
-
-def range_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None, tol: float = TOLERANCE,
-                 profiles: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Values outside their numeric bounds per column (nulls never out of range)."""
-    frames = []
-    for spec in _tables_in_scope(tables, only):
-        df = tables.get(spec.name)
-        if df is None:
-            continue
-        cols = [c for c in spec.columns if (c.lo is not None or c.hi is not None) and c.name in df.columns]
-        if not cols:
-            continue
-        agg = profiles[spec.name] if profiles else profile(df, spec)
-        arr = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(f"range__{c.name}").cast("long").alias("count"))
-                        for c in cols])
-        rows = agg.select("_rows", F.explode(arr).alias("f")).select("_rows", "f.*").filter(F.col("count") > 0)
-        frames.append(rows.select(
-            F.lit(spec.name).alias("table_name"), "column_name", F.lit("out_of_range").alias("check"),
-            F.when(F.col("count") / F.col("_rows") > tol, F.lit(ERROR)).otherwise(F.lit(WARNING)).alias("severity"),
-            "count"))
-    return _union(spark, frames)
+def _values(spark, tables, only, checks, tol=TOLERANCE) -> DataFrame:
+    return _together(spark, [value_findings(name, df, checks, tol) for name, df in _present(tables, only).items()], ISSUE_SCHEMA)
+
+
+def presence_and_nulls(spark: SparkSession, tables: dict[str, DataFrame], only=None) -> DataFrame:
+    """Missing tables, missing columns, empty tables and nulls in columns that must be filled."""
+    return absent_parts(spark, tables, only).unionByName(_values(spark, tables, only, {"empty", "null"}))
 
 
-DOMAIN_SCHEMA = T.StructType(list(ISSUE_SCHEMA.fields) + [T.StructField("samples", T.ArrayType(T.StringType()))])
+def range_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None, tol: float = TOLERANCE) -> DataFrame:
+    """Values outside their numeric bounds per column (nulls never are)."""
+    return _values(spark, tables, only, {"out_of_range"}, tol)
 
 
 def domain_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None, tol: float = TOLERANCE,
-                  samples: int = 5, profiles: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Values outside the allowed set per coded column, with up to `samples` distinct examples."""
+                  samples: int = 5) -> DataFrame:
+    """Values outside the allowed codes per column, with up to `samples` distinct examples."""
     frames = []
-    for spec in _tables_in_scope(tables, only):
-        df = tables.get(spec.name)
-        if df is None:
-            continue
-        cols = [c for c in spec.columns if c.allowed is not None and c.name in df.columns]
-        if not cols:
-            continue
-        bad = {c.name: _unknown(c) for c in cols}
-        agg = profiles[spec.name] if profiles else profile(df, spec)
-        arr = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(f"domain__{c.name}").cast("long").alias("count"))
-                        for c in cols])
-        counts = agg.select("_rows", F.explode(arr).alias("f")).select("_rows", "f.*").filter(F.col("count") > 0)
-        # a distributed top-k per column (partial top-k per partition, merged), never a full collect
-        ex = None
-        for c in cols:
-            top = (df.filter(bad[c.name]).select(F.col(c.name).cast("string").alias("v")).distinct()
-                   .orderBy("v").limit(samples).select(F.lit(c.name).alias("column_name"), "v"))
-            ex = top if ex is None else ex.unionByName(top)
-        ex = ex.groupBy("column_name").agg(F.array_sort(F.collect_list("v")).alias("samples"))
-        frames.append(counts.join(ex, "column_name", "left").select(
-            F.lit(spec.name).alias("table_name"), "column_name", F.lit("unknown_value").alias("check"),
-            F.when(F.col("count") / F.col("_rows") > tol, F.lit(ERROR)).otherwise(F.lit(WARNING)).alias("severity"),
-            "count", "samples"))
-    return _union(spark, frames, DOMAIN_SCHEMA)
+    for name, df in _present(tables, only).items():
+        columns = {c: codes for c, codes in CODES.get(name, {}).items() if c in df.columns}
+        if columns:
+            # a distributed top-k per column, never a full collect
+            examples = reduce(DataFrame.union, [
+                df.where(~F.col(c).isin(codes)).select(F.lit(c).alias("column_name"), F.col(c).alias("v")).distinct()
+                .orderBy("v").limit(samples) for c, codes in columns.items()])
+            frames.append(value_findings(name, df, {"unknown_value"}, tol).join(examples.groupBy("column_name").agg(
+                F.array_sort(F.collect_list("v")).alias("samples")), "column_name", "left").select(DOMAIN_SCHEMA.names))
+    return _together(spark, frames, DOMAIN_SCHEMA)
 
 
 def duplicate_keys(spark: SparkSession, tables: dict[str, DataFrame], only=None) -> DataFrame:
-    """Rows minus distinct key values per keyed table (nulls in keys equal each other).
-
-    All keyed tables go through one aggregation: each row contributes (table, exact key text)."""
-    parts = []
-    for spec in _tables_in_scope(tables, only):
-        df = tables.get(spec.name)
-        if df is None or not spec.key or not set(spec.key) <= set(df.columns):
-            continue
-        parts.append(df.select(F.lit(spec.name).alias("table_name"),
-                               F.lit(",".join(spec.key)).alias("column_name"),
-                               F.to_json(F.struct(*spec.key)).alias("_key")))
-    if not parts:
-        return small_frame(spark, [], ISSUE_SCHEMA)
-    keys = parts[0]
-    for p in parts[1:]:
-        keys = keys.unionByName(p)
-    surplus = (keys.groupBy("table_name", "column_name", "_key").agg(F.count(F.lit(1)).alias("_c"))
-               .groupBy("table_name", "column_name").agg(F.sum(F.col("_c") - 1).cast("long").alias("count")))
-    return surplus.filter(F.col("count") > 0).select(
-        "table_name", "column_name", F.lit("duplicate_key").alias("check"), F.lit(ERROR).alias("severity"), "count")
-
-
-MONTH_SCHEMA = T.StructType(list(ISSUE_SCHEMA.fields) + [T.StructField("month", T.DateType())])
+    """Rows minus distinct key values per keyed table (nulls in keys equal each other)."""
+    frames = []
+    for name, df in _present(tables, only).items():
+        if name in KEYS and set(KEYS[name]) <= set(df.columns):
+            surplus = df.groupBy(*KEYS[name]).count().agg(F.sum(F.col("count") - 1).alias("count")).where("count > 0")
+            frames.append(surplus.select(
+                F.lit(name).alias("table_name"), F.lit(",".join(KEYS[name])).alias("column_name"),
+                F.lit("duplicate_key").alias("check"), F.lit(ERROR).alias("severity"), "count"))
+    return _together(spark, frames, ISSUE_SCHEMA)
 
 
 def month_checks(spark: SparkSession, tables: dict[str, DataFrame], only=None, jump: float = VOLUME_JUMP) -> DataFrame:
-    """Calendar months missing inside the observed range; usage row-count jumps between present months."""
+    """Calendar months missing inside the observed range, and jumps of the usage row count between present months.
+
+    Both are read off the rows per month: a month is compared with the one present before it.
+    """
     frames = []
-    for spec in _tables_in_scope(tables, only):
-        df = tables.get(spec.name)
-        if df is None or not spec.monthly or "month" not in df.columns:
+    for name, df in _present(tables, only).items():
+        if TIME_COLUMNS.get(name) != "month" or "month" not in df.columns:
             continue
-        per_month = df.groupBy("month").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("month").isNotNull())
-        span = per_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi"), F.count(F.lit(1)).alias("present"))
-        gaps = span.select(((F.year("hi") * 12 + F.month("hi")) - (F.year("lo") * 12 + F.month("lo")) + 1
-                            - F.col("present")).cast("long").alias("count"))
-        frames.append(gaps.filter(F.col("count") > 0).select(
-            F.lit(spec.name).alias("table_name"), F.lit("month").alias("column_name"), F.lit("month_gap").alias("check"),
-            F.lit(WARNING).alias("severity"), "count", F.lit(None).cast("date").alias("month")))
-        if spec.name == "usage_monthly":
-            # one row per month: a tiny ordered window
-            months = (per_month.withColumn("prev", F.lag("rows").over(Window.orderBy("month")))
-                      .withColumn("n_months", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))))
-            jumps = months.filter((F.col("n_months") >= 3) & F.col("prev").isNotNull()
-                                  & (F.abs(F.col("rows") / F.col("prev") - 1) > jump))
-            frames.append(jumps.select(
-                F.lit(spec.name).alias("table_name"), F.lit("month").alias("column_name"),
-                F.lit("volume_jump").alias("check"), F.lit(WARNING).alias("severity"),
-                F.col("rows").cast("long").alias("count"), "month"))
-    return _union(spark, frames, MONTH_SCHEMA)
-
-
-ORPHAN_SCHEMA = T.StructType(list(ISSUE_SCHEMA.fields) + [T.StructField("share", T.DoubleType())])
+        months = df.where("month IS NOT NULL").groupBy("month").count()
+        before = Window.partitionBy(F.lit(name)).orderBy("month")  # one row per month
+        steps = months.select("month", "count", F.lag("count").over(before).alias("was"), F.lag("month").over(before).alias(
+            "since"), F.count(F.lit(1)).over(Window.partitionBy(F.lit(name))).alias("months"))
+        finding = lambda check, month: (F.lit(name).alias("table_name"), F.lit("month").alias("column_name"), F.lit(
+            check).alias("check"), F.lit(WARNING).alias("severity"), F.col("count").cast("long").alias("count"), month)
+        skipped = F.round(F.months_between("month", "since")) - 1
+        frames.append(steps.agg(F.sum(skipped).alias("count")).where("count > 0").select(
+            *finding("month_gap", F.lit(None).cast("date").alias("month"))))
+        if name == "usage_monthly":
+            frames.append(steps.where((F.col("months") >= 3) & (F.abs(F.col("count") / F.col("was") - 1) > jump)).select(
+                *finding("volume_jump", F.col("month"))))
+    return _together(spark, frames, MONTH_SCHEMA)
 
 
 def orphan_ids(spark: SparkSession, tables: dict[str, DataFrame], tol: float = TOLERANCE) -> DataFrame:
@@ -317,68 +219,24 @@ def orphan_ids(spark: SparkSession, tables: dict[str, DataFrame], tol: float = T
         F.col("count").cast("long").alias("count"), (F.col("count") / F.col("_distinct")).alias("share"))
 
 
-STATS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType()),
-                             T.StructField("first", T.StringType()), T.StructField("last", T.StringType())])
-
-
 def table_stats(spark: SparkSession, tables: dict[str, DataFrame], only=None) -> DataFrame:
-    """Row count and first/last value of the time column (as text) per table present."""
+    """Row count and first and last value of the time column (as text) per table present."""
     frames = []
-    for spec in _tables_in_scope(tables, only):
-        df = tables.get(spec.name)
-        if df is None:
-            continue
-        tc = spec.time_column if spec.time_column in (df.columns if spec.time_column else []) else None
-        if tc:
-            agg = df.agg(F.count(F.lit(1)).alias("rows"), F.min(tc).cast("string").alias("first"),
-                         F.max(tc).cast("string").alias("last"))
-        else:
-            agg = df.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("string").alias("first"),
-                         F.lit(None).cast("string").alias("last"))
-        frames.append(agg.select(F.lit(spec.name).alias("table_name"), F.col("rows").cast("long"), "first", "last"))
-    return _union(spark, frames, STATS_SCHEMA)
-
-
-GATE_COLUMNS = ["table_name", "column_name", "check", "severity", "count", "month"]
+    for name, df in _present(tables, only).items():
+        time = F.col(TIME_COLUMNS[name]) if TIME_COLUMNS.get(name) in df.columns else F.lit(None)
+        frames.append(df.agg(F.count(F.lit(1)).alias("rows"), F.min(time).cast("string").alias("first"), F.max(time).cast(
+            "string").alias("last")).select(F.lit(name).alias("table_name"), "rows", "first", "last"))
+    return _together(spark, frames, STATS_SCHEMA)
 
 
 def all_issues(spark: SparkSession, tables: dict[str, DataFrame], only=None) -> DataFrame:
-    """Every finding of every check, in one issues table (month null where a check has none)."""
-    def norm(df):
-        if "month" not in df.columns:
-            df = df.withColumn("month", F.lit(None).cast("date"))
-        return df.select(*GATE_COLUMNS)
-
-    profiles = _profiles(tables, only)
-    parts = [presence_and_nulls(spark, tables, only, profiles=profiles),
-             range_checks(spark, tables, only, profiles=profiles),
-             domain_checks(spark, tables, only, profiles=profiles), duplicate_keys(spark, tables, only),
-             month_checks(spark, tables, only)]
+    """Every finding of every check in one issues table; month is null where a check has none."""
+    parts = [absent_parts(spark, tables, only),
+             _values(spark, tables, only, {"empty", "null", "out_of_range", "unknown_value"}),
+             duplicate_keys(spark, tables, only), month_checks(spark, tables, only)]
     if only is None or "subscribers" in only:
-        parts.append(orphan_ids(spark, {k: v for k, v in tables.items() if only is None or k in only}))
-    out = norm(parts[0])
-    for p in parts[1:]:
-        out = out.unionByName(norm(p))
-    return out
-
-
-# Canonical Spark types of the contract columns (as delivered in the Parquet tables).
-CANONICAL_TYPES = {
-    "subscribers": {"sub_id": "bigint", "activation_month": "date", "division": "string", "urban": "boolean",
-                    "gender": "string", "age": "int", "plan_type": "string", "handset": "string",
-                    "dual_sim": "boolean", "app_user": "boolean", "mfs_user": "boolean"},
-    "usage_monthly": {"sub_id": "bigint", "month": "date", "voice_min": "double", "onnet_min": "double",
-                      "rival_a_min": "double", "rival_b_min": "double", "rival_c_min": "double", "data_mb": "double",
-                      "sms_cnt": "smallint", "data_pack_cnt": "smallint", "revenue": "double",
-                      "days_active": "smallint", "last_active_day": "smallint", "emergency_loan_cnt": "smallint",
-                      "complaint_cnt": "smallint", "drop_call_rate": "double", "data_speed_mbps": "double"},
-    "recharges": {"sub_id": "bigint", "ts": "timestamp_ntz", "amount": "double", "channel": "string",
-                  "received_at": "timestamp_ntz"},
-    "network_market": {"division": "string", "month": "date", "avg_drop_call_rate": "double",
-                       "network_outage": "boolean", "competitor_promo": "boolean"},
-    "contacts": {"sub_id": "bigint", "contact_id": "bigint", "minutes": "double"},
-    "campaigns": {"campaign_month": "date", "sub_id": "bigint", "treatment": "boolean", "offer": "string"},
-}
+        parts.append(orphan_ids(spark, _present(tables, only)).drop("share"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(MONTH_SCHEMA.names)
 
 
 def _tolerant_cast(c, target: str):
@@ -400,7 +258,7 @@ def conform(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     Returns the conformed table and, per column, the values that failed to cast (non-null before,
     null after), counted in one aggregate pass. Columns already of the canonical type pass through.
     """
-    types = CANONICAL_TYPES[table]
+    types = TYPES[table]
     present = [c for c in df.columns if c in types]
     casts = {}
     for c in present:
