@@ -62,16 +62,11 @@ def gate(events: DataFrame, challenger: str, tolerance: float = TOLERANCE) -> di
                .collect()}
     if champ is None:
         decision = "accept"
-    elif challenger not in metrics:
-        decision = "reject"
+    elif challenger not in metrics or champ not in metrics:
+        decision = "reject"  # nothing shows that the challenger is no worse
     else:
-        c_pr, c_cap = metrics[challenger]
-        if champ not in metrics:
-            decision = "accept"
-        else:
-            k_pr, k_cap = metrics[champ]
-            ok = c_pr >= k_pr - tolerance and c_cap >= k_cap - tolerance
-            decision = "accept" if ok else "reject"
+        kept = all(new >= old - tolerance for new, old in zip(metrics[challenger], metrics[champ]))
+        decision = "accept" if kept else "reject"
     return {"challenger": challenger, "champion": champ, "decision": decision}
 
 

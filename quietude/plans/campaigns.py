@@ -148,15 +148,23 @@ def latest_scores(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("sub_id", "model_version", "churn_probability", "uplift", "arpu_3m", "division"))
 
 
+def campaign_rows(targets: DataFrame) -> DataFrame:
+    """The lines of the campaign file, ordered by the exact expected value and then rounded."""
+    return targets.orderBy(F.col("expected_net").desc(), F.col("sub_id")).select(
+        "sub_id", "division", F.round(F.col("churn_probability").cast("double"), 4).alias("churn_probability"),
+        F.round("arpu_3m", 4).alias("arpu_3m"), F.round("expected_net", 4).alias("expected_net"),
+        F.round(F.col("uplift").cast("double"), 4).alias("uplift"), "arm")
+
+
 def export_campaign(targets: DataFrame, path: str) -> None:
-    """Write the campaign list as one CSV file with header, most valuable first.
+    """Write the campaign list as one CSV file with header, most valuable first, figures rounded after sorting.
 
     The sort and the CSV encoding run in parallel into ordered part files; the parts are then
     concatenated in order into the single file by streaming bytes (headers after the first
     part skipped), so no task or process holds the list in memory.
     """
     parts_dir = path + ".parts"
-    (targets.orderBy(F.col("expected_net").desc(), F.col("sub_id"))
+    (campaign_rows(targets)
      .write.mode("overwrite").option("header", True).csv(parts_dir))
     _concat_parts(targets.sparkSession, parts_dir, path)
 
@@ -196,12 +204,7 @@ def export_campaign_list(spark: SparkSession, source_dir: str, month=None, versi
     month, version = _run(scores, month, version)
     run = D.run_filter(scores, month, version)
     targets = D.campaign_targets(run, econ).filter(F.col("target"))
-    out = targets.select(
-        "sub_id", "division",
-        F.round(F.col("churn_probability").cast("double"), 4).alias("churn_probability"),
-        F.round("arpu_3m", 4).alias("arpu_3m"), F.round("expected_net", 4).alias("expected_net"),
-        F.round(F.col("uplift").cast("double"), 4).alias("uplift"), "arm")
     folder = output_dir or work_dir(spark, "campaign")
     write_partitioned(D.campaign_targets(run, econ), os.path.join(folder, "scores"), by="snapshot_month")
-    export_campaign(out, os.path.join(folder, f"campaign_{month:%Y-%m}.csv"))
-    return out.orderBy(F.col("expected_net").desc(), F.col("sub_id"))
+    export_campaign(targets, os.path.join(folder, f"campaign_{month:%Y-%m}.csv"))
+    return campaign_rows(targets)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quietude.functions.calendar import rolling_windows
 from quietude.functions.frames import small_frame
+from quietude.functions.parsing import json_fields
 from quietude.operators import metrics as M
 from quietude.operators import modeling as ML
 from quietude.operators.decisions import band_quantiles, campaign_targets, risk_band
@@ -27,7 +28,7 @@ from quietude.operators.snapshot import build_snapshots
 from quietude.operators.uplift import qini_coefficient, qini_curve, with_rankings
 from quietude.plans.uplift import campaign_frame_from, choose_campaigns
 from quietude.session import work_dir
-from quietude.sources.tables import CANONICAL_TABLES, load_tables
+from quietude.sources.tables import CANONICAL_TABLES, load_tables, path_exists, write_partitioned
 
 N_TRAIN, HORIZON = 5, 2
 HOLDOUT_SHARE = 0.1
@@ -280,18 +281,12 @@ def family_of(feature: str) -> str:
 def scoring_base(spark: SparkSession, source_dir: str, ctx: TrainingContext) -> DataFrame:
     """Unlabelled snapshot of the live base at the as-of month, written once per context."""
     path = f"{ctx.folder}/scoring_base"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         tables = load_tables(spark, source_dir, CANONICAL_TABLES)
         build_snapshots(tables, [ctx.windows["score"]], with_label=False).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def _attributions_long(spark, ctx, rows):
     keys = ["sub_id", "snapshot_month"]
     wide = ML.attributions(spark, ctx.gbt_path, ML.tree_matrix(rows, ctx.spec), keys, ctx.spec.names)
@@ -516,13 +511,10 @@ def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | N
         # without an uplift model nobody is a sleeping dog
         rows = rows.withColumn("uplift", F.lit(None).cast("float"))
     decided = campaign_targets(rows)
-    decided.write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{out}/scores")
-    result = spark.read.parquet(f"{out}/scores")
-    targets = result.filter(F.col("target")).select(
-        "sub_id", "division", F.round("churn_probability", 4).alias("churn_probability"),
-        F.round("arpu_3m", 4).alias("arpu_3m"), F.round("expected_net", 4).alias("expected_net"),
-        F.round("uplift", 4).alias("uplift"), "arm")
-    export_campaign(targets, f"{out}/campaign_{ctx.windows['score']:%Y-%m}.csv")
+    write_partitioned(decided, f"{out}/scores", by="snapshot_month")
+    # the folder may hold earlier months
+    result = spark.read.parquet(f"{out}/scores").filter(F.col("snapshot_month") == F.lit(ctx.windows["score"]))
+    export_campaign(result.filter(F.col("target")), f"{out}/campaign_{ctx.windows['score']:%Y-%m}.csv")
     reference = _test_rows(ctx).drop("split")
     drift_report(reference, base).write.mode("overwrite").parquet(f"{out}/drift")
     return result
@@ -531,14 +523,9 @@ def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | N
 def parse_request_features(requests: DataFrame, spec: ML.FeatureSpec) -> DataFrame:
     """Feature columns from JSON request bodies: numbers given as text are parsed, anything else
     unparseable is missing, unknown keys are ignored and malformed JSON is an empty object."""
-    body = F.when(F.col("body").isNotNull() & F.col("body").startswith("{"), F.col("body"))
-    cols = {}
-    for c in spec.numeric:
-        raw = F.get_json_object(body, f"$.{c}")
-        cols[c] = raw.try_cast("double")
-    for c in spec.categorical:
-        cols[c] = F.get_json_object(body, f"$.{c}")
-    return requests.withColumns(cols)
+    fields = F.col("_fields")
+    cols = {c: fields.getItem(c).try_cast("double") for c in spec.numeric} | {c: fields.getItem(c) for c in spec.categorical}
+    return requests.withColumn("_fields", json_fields(F.col("body"))).withColumns(cols).drop("_fields")
 
 
 def score_feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ absent from the returned dict, so jobs can degrade gracefully.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_TABLES = ("subscribers", "usage_monthly", "recharges")
@@ -16,11 +14,10 @@ OPTIONAL_TABLES = ("network_market", "contacts", "campaigns")
 CANONICAL_TABLES = REQUIRED_TABLES + OPTIONAL_TABLES
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True  # remote stores: let the reader decide
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(local)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark reads it from."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -30,7 +27,7 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
     """Read one Parquet table; None when it is absent."""
     path = table_path(source_dir, name)
-    if not _exists(path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path)
 
@@ -53,8 +50,11 @@ def require(tables: dict[str, DataFrame], *names: str) -> list[DataFrame]:
 
 
 def write_partitioned(df: DataFrame, path: str, by: str | None = None, mode: str = "overwrite") -> None:
-    """Write a table as Parquet, partitioned by one column (typically the month)."""
+    """Write a table as Parquet, partitioned by one column (typically the month).
+
+    Overwriting a partitioned table replaces the partitions that df has and leaves the others.
+    """
     writer = df.write.mode(mode)
     if by:
-        writer = writer.partitionBy(by)
+        writer = writer.partitionBy(by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
