@@ -6,6 +6,7 @@ import os
 import re
 import unicodedata
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = b"\0\0\0\0"
 ROUNDS = 4
 RATES = (0.0, 0.1)  # of the price update; the shorter plan counts
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 300_000
 # texts whose lower-casing or splitting depends on neighbours: combining marks, sigma, dotted I, separators
 DELICATE = re.compile("[̀-ͯ҃-҉᪰-᫿᷀-᷿⃐-⃿︠-︯Σİ\x1c-\x1f]")
 
@@ -53,15 +54,14 @@ class WordTokens:
         self.letters = {b: b for b in printing} | {b: 256 + i for i, b in enumerate(others)}
 
     def _chunk(self, chunk: str) -> bytes:
-        word, last = chunk[:-1], chunk[-1]
-        if last in ".,;:!?" and word.isalpha():  # most words come with and without a mark
-            return (self.chunks.get(word) or self._chunk(word)) + (self.chunks.get(last) or self._words(last))
-        return self._words(chunk)
-
-    def _words(self, chunk: str) -> bytes:
-        ids = [t.id for word in self.pattern.findall(chunk)
-               for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-        return np.array(ids, "<u4").tobytes()
+        if chunk.isalpha():
+            words = (chunk,)
+        elif chunk[-1] in ".,;:!?" and chunk[:-1].isalpha():
+            words = (chunk[:-1], chunk[-1])
+        else:
+            words = self.pattern.findall(chunk)
+        return array("I", [t.id for word in words for t in self.model.tokenize(
+            word if word.isascii() else word.encode().decode("latin-1").translate(self.letters))]).tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -72,9 +72,9 @@ class WordTokens:
         for chunk in text.lower().split():
             ids = known.get(chunk)
             if ids is None:
-                if len(known) >= CACHED_CHUNKS:
-                    known.clear()
-                ids = known[chunk] = self._chunk(chunk)
+                ids = self._chunk(chunk)
+                if len(known) < CACHED_CHUNKS:  # frequent ones come early
+                    known[chunk] = ids
             out.append(ids)
         return b"".join(out)
 
