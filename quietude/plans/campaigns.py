@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from quietude.operators import decisions as D
 from quietude.operators.economics import STANDARD, Economics, budget_capped, campaign_summary as _summary
 from quietude.operators.economics import profit_curve as _profit_curve, what_if, with_expected_net
+from quietude.operators.ordered import ordered_scan
 from quietude.plans.evaluation import labelled_scores
 from quietude.session import work_dir
 from quietude.sources.tables import read_table, write_partitioned
 
 DEFAULT_BUDGET = 5000.0
+UPLIFT_BUDGET = 200.0  # per scoring run
 
 
 def _scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,3 +210,18 @@ def export_campaign_list(spark: SparkSession, source_dir: str, month=None, versi
     write_partitioned(D.campaign_targets(run, econ), os.path.join(folder, "scores"), by="snapshot_month")
     export_campaign(targets, os.path.join(folder, f"campaign_{month:%Y-%m}.csv"))
     return campaign_rows(targets)
+
+
+def uplift_targets(spark: SparkSession, source_dir: str, budget: float = UPLIFT_BUDGET,
+                   econ: Economics = STANDARD) -> DataFrame:
+    """Campaign candidates of every scoring run by churn risk times value, and which of them the budget pays for.
+
+    Candidates have a positive expected value and no uplift of zero or less; without an uplift model all pass.
+    """
+    p, value = F.col("churn_probability").cast("double"), F.lit(econ.margin) * F.col("arpu_3m") * F.lit(float(econ.clv_months))
+    rows = _scores(spark, source_dir).where("churn_probability IS NOT NULL AND (uplift IS NULL OR uplift > 0)").select(
+        *D.RUN, "sub_id", (p * value).alias("guarded_value"), econ.expected_net(p, F.col("arpu_3m")).alias("expected_net"),
+        (F.col("uplift").cast("double") * value - F.lit(econ.cost)).alias("uplift_net")).where("expected_net > 0")
+    ranked = ordered_scan(rows, D.RUN, [("guarded_value", False), ("sub_id", True)])
+    return ranked.select(*D.RUN, "sub_id", F.col("pos").alias("position"), "guarded_value", "expected_net", "uplift_net",
+                         (F.col("pos") <= int(budget // econ.cost)).alias("funded"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quietude.functions.calendar import add_months
 from quietude.operators import metrics as M
+from quietude.operators.registry import TOLERANCE
 from quietude.operators.decisions import RUN, distinct_scores, tenure_band
 from quietude.operators.economics import STANDARD, Economics
 from quietude.operators.features import recency_only
@@ -151,3 +152,34 @@ def segment_flags(spark: SparkSession, source_dir: str, econ: Economics = STANDA
                & (F.col("reach") < FLAG_REACH * F.col("overall_reach")), F.lit("reach"))))
     return (rows.select(*RUN, "dimension", "segment", reasons.alias("reasons"))
             .filter(F.size("reasons") > 0))
+
+
+def champion_challenger_same_rows(spark: SparkSession, source_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
+    """Compare model versions that scored the same month, on the subscribers that both scored.
+
+    One row per month and ordered pair of versions; the challenger is accepted if it loses at most the
+    tolerance in PR-AUC and in capture at 10 %.
+    """
+    rows = labelled_scores(spark, source_dir).select("snapshot_month", "sub_id", "model_version", "p", "y")
+    # one row per subscriber with all versions of the month, instead of a join of the table with itself
+    scored = rows.groupBy("snapshot_month", "sub_id").agg(
+        F.max("y").alias("y"), F.collect_list(F.struct("model_version", "p")).alias("scores")).where("size(scores) > 1")
+    pairs = scored.withColumn("one", F.explode("scores")).withColumn("two", F.explode("scores")).where(
+        "one.model_version <> two.model_version").select(
+        "snapshot_month", "sub_id", "y", F.col("one.model_version").alias("incumbent"),
+        F.col("two.model_version").alias("challenger"), F.col("one.p").alias("p"))
+    by = ["snapshot_month", "incumbent", "challenger"]
+    # every pair occurs in both directions, so the challenger's figures are those of the mirrored pair
+    figures = M.threshold_metrics(pairs, by).select(*by, "pr_auc").join(
+        M.top_share_metrics(pairs, by, shares=(10,)).select(*by, "capture"), by)
+    sizes = pairs.groupBy(*by).agg(F.count(F.lit(1)).alias("subscribers"))
+    old = figures.select(*by, F.col("pr_auc").alias("incumbent_pr_auc"), F.col("capture").alias("incumbent_capture"))
+    new = figures.select("snapshot_month", F.col("incumbent").alias("challenger"), F.col("challenger").alias("incumbent"),
+                         F.col("pr_auc").alias("challenger_pr_auc"), F.col("capture").alias("challenger_capture"))
+    kept = (F.col("challenger_pr_auc") >= F.col("incumbent_pr_auc") - tolerance) & (
+        F.col("challenger_capture") >= F.col("incumbent_capture") - tolerance)
+    decision = F.when(F.col("incumbent_pr_auc").isNotNull() & F.col("challenger_pr_auc").isNotNull(),
+                      F.when(kept, "accept").otherwise("reject"))
+    return sizes.join(old, by).join(new, by).select(
+        *by, "subscribers", "incumbent_pr_auc", "challenger_pr_auc", "incumbent_capture", "challenger_capture",
+        decision.alias("decision"))
