@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietude.llm.shared import lookup, settle
+from quietude.llm.shared import lookup, parts, settle
 from quietude.session import ship_package
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
@@ -194,7 +194,7 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     winners = settle(spark, votes.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path")), "host-paths")
 
     def extract(batches):
-        for batch in batches:
+        for batch in parts(batches):
             texts = [main_text(s, p) for s, p in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(
                 [len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])

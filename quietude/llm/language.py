@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quietude.llm.shared import parts
 from quietude.session import ship_package
 
 DIMENSIONS = 1024
@@ -130,7 +131,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, held_out: Column |
         "lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), *[docs.schema[c] for c in carry]])
 
     def predict(batches):
-        for batch in batches:
+        for batch in parts(batches):
             texts = [t or "" for t in batch.column(2).to_pylist()]
             langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             for first, group in _groups(texts) if names else ():

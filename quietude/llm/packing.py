@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietude.llm.shared import bucket_bits, leading, running, settle
+from quietude.llm.shared import bucket_bits, leading, parts, running, settle
 from quietude.session import ship_package
 
 SEQUENCE_TOKENS = 2048
@@ -93,7 +93,7 @@ def pieces(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = S
 
     def run(batches):
         known = _tokens(tokenizer)
-        for batch in batches:
+        for batch in parts(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = known.ids(text or "") + END_ID

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quietude.llm.shared import parts
 from quietude.session import ship_package
 
 TRAINING_DOCS = 4000  # labelled documents per class at most
@@ -152,7 +153,7 @@ def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, held
         "score", T.DoubleType()), T.StructField("predicted", T.IntegerType()), *[docs.schema[c] for c in carry]])
 
     def run(batches):
-        for batch in batches:
+        for batch in parts(batches):
             scores = np.array([model.score(t or "") for t in batch.column(2).to_pylist()], float)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores),
                                               pa.array((scores >= 0.5).astype(np.int32)), *batch.columns[3:]],

@@ -12,6 +12,7 @@ from quietude.session import work_dir
 
 ROWS_PER_BUCKET = 50_000
 BROADCAST_ROWS = 400_000
+ROWS_AT_ONCE = 500
 
 
 def settle(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -31,6 +32,13 @@ def lookup(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def parts(batches, rows: int = ROWS_AT_ONCE):
+    """Cut Arrow batches of texts into smaller ones, so that a Python worker holds few texts at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def bucket_bits(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """How many leading hash bits split that many rows into buckets of a bounded size."""
     return max(6, math.ceil(math.log2(max(1, rows) / rows_per_bucket)) if rows > rows_per_bucket else 6)

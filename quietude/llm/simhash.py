@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietude.llm.shared import components, settle
+from quietude.llm.shared import components, parts, settle
 from quietude.session import ship_package
 
 SEED = 42
@@ -46,7 +46,7 @@ def fingerprints(spark: SparkSession, docs: DataFrame, shingle: int = 3) -> Data
     ship_package(spark)
 
     def run(batches):
-        for batch in batches:
+        for batch in parts(batches):
             codes = [simhash(t, shingle) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.int64())], ["doc_id", "fingerprint"])
 
