@@ -17,6 +17,7 @@ from quietude.operators.economics import STANDARD, Economics, budget_capped, cam
 from quietude.operators.economics import profit_curve as _profit_curve, what_if, with_expected_net
 from quietude.operators.ordered import ordered_scan
 from quietude.plans.evaluation import labelled_scores
+from quietude.plans.uplift import HORIZON, campaign_frame
 from quietude.session import work_dir
 from quietude.sources.tables import read_table, write_partitioned
 
@@ -225,3 +226,37 @@ def uplift_targets(spark: SparkSession, source_dir: str, budget: float = UPLIFT_
     ranked = ordered_scan(rows, D.RUN, [("guarded_value", False), ("sub_id", True)])
     return ranked.select(*D.RUN, "sub_id", F.col("pos").alias("position"), "guarded_value", "expected_net", "uplift_net",
                          (F.col("pos") <= int(budget // econ.cost)).alias("funded"))
+
+
+def calibrated_campaign_plan(spark: SparkSession, source_dir: str, econ: Economics = STANDARD, horizon: int = HORIZON) -> DataFrame:
+    """Targets and expected value of each scoring run under the assumed save rate and under the measured one.
+
+    The measured rate pools every randomised campaign whose outcome was known by the scoring month, so
+    later data never changes an earlier plan. Without churn in the holdout arm there is none.
+    """
+    arm = lambda t, value: F.sum(F.when(F.col("t") == t, value))
+    outcomes = campaign_frame(spark, source_dir).groupBy("campaign_month").agg(
+        F.count(F.lit(1)).alias("rows"), *[arm(t, F.lit(1)).alias(f"n{t}") for t in (0, 1)],
+        *[arm(t, F.col("y")).alias(f"y{t}") for t in (0, 1)])
+    scores = _scores(spark, source_dir).where("churn_probability IS NOT NULL")
+    # one row per campaign month, and then one per scoring month
+    known = scores.select("snapshot_month").distinct().join(
+        F.broadcast(outcomes), F.add_months("campaign_month", horizon) <= F.col("snapshot_month"), "left").groupBy(
+        "snapshot_month").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("evidence_rows"),
+                              *[F.sum(c).alias(c) for c in ("n0", "n1", "y0", "y1")])
+    held, treated = F.try_divide("y0", "n0"), F.try_divide("y1", "n1")
+    known = known.select("snapshot_month", "evidence_rows", F.try_divide(held - treated, held).alias("save_rate"))
+
+    p, worth = F.col("churn_probability").cast("double"), F.col("arpu_3m") * F.lit(econ.margin * econ.clv_months)
+    rows = scores.join(F.broadcast(known), "snapshot_month").withColumns({
+        "assumed": econ.expected_net(F.col("churn_probability"), F.col("arpu_3m")),
+        "measured": p * F.col("save_rate") * worth - F.lit(econ.cost), "awake": ~F.coalesce(F.col("uplift") <= 0, F.lit(False))})
+    chosen = lambda net: F.col("awake") & (F.col(net) > 0)
+    has_rate = F.col("save_rate").isNotNull()
+    total = lambda net: F.coalesce(F.sum(F.when(chosen(net), F.col(net))), F.lit(0.0))
+    return rows.groupBy(*D.RUN, "evidence_rows", "save_rate").agg(
+        F.count_if(chosen("assumed")).alias("planned_targets"), total("assumed").alias("planned_net"),
+        F.count_if(chosen("measured")).alias("calibrated_targets"), total("measured").alias("calibrated_net")).select(
+        *D.RUN, "evidence_rows", "save_rate", "planned_targets", "planned_net",
+        F.when(has_rate, F.col("calibrated_targets")).alias("calibrated_targets"),
+        F.when(has_rate, F.col("calibrated_net")).alias("calibrated_net"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from quietude.functions.hashing import key_from_environment, pseudonymizer
 from quietude.functions.parsing import empty_as_null, parse_flag, parse_month, parse_whole_number, recode
+from quietude.operators.contract import conform
+
+ID_COLUMNS = ("sub_id", "contact_id")
 
 
 @dataclass(frozen=True)
@@ -39,14 +42,33 @@ SUBSCRIBER_COLUMNS = ("sub_id", "activation_month", "division", "urban", "gender
                       "dual_sim", "app_user", "mfs_user")
 
 
-def read_text_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+@dataclass(frozen=True)
+class TableMapping:
+    """How one table of an operator maps onto its canonical table: foreign header to column, and codes per column."""
+
+    rename: dict[str, str]
+    recodes: dict[str, dict[str, str]] = field(default_factory=dict)
+
+
+def read_text_table(spark: SparkSession, path: str, fmt: str = "csv", **options: str) -> DataFrame:
     """Read an extract with every column as text (no numeric inference, so leading zeros survive)."""
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return spark.read.options(header=True, inferSchema=False, **options).csv(path)
     df = spark.read.format(fmt).load(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
+def canonical_table(raw: DataFrame, table: str, mapping: TableMapping, hasher) -> tuple[DataFrame, DataFrame]:
+    """(canonical rows, cast failures per column) of one extract; columns that the mapping leaves out are dropped.
+
+    Phone numbers go through `hasher`; sharing it between tables gives equal numbers equal ids everywhere.
+    """
+    columns = {dst: F.col(f"`{src}`").cast("string") for src, dst in mapping.rename.items() if src in raw.columns}
+    for name, value in columns.items():
+        columns[name] = hasher(value) if name in ID_COLUMNS else recode(value, mapping.recodes.get(name, {}))
+    return conform(raw.select(*[value.alias(name) for name, value in columns.items()]), table)
+
+
 def canonical_subscribers(spark: SparkSession, raw: DataFrame, mapping: ExtractMapping = SUBSCRIBER_EXTRACT,
                           key: bytes | None = None) -> tuple[DataFrame, DataFrame]:
     """(canonical subscriber rows, cast failures per column). One output row per extract row."""

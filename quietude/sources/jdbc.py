@@ -6,12 +6,20 @@ Large tables are read in parallel by splitting a numeric column into ranges.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quietude.sources.tables import CANONICAL_TABLES
+
 URL_ENV, USER_ENV, PASSWORD_ENV = "QUIETUDE_DB_URL", "QUIETUDE_DB_USER", "QUIETUDE_DB_PASSWORD"
 
+ROWS_PER_RANGE = 2_000_000
+# top-ups are split by arrival, because one reseller's number may hold a large part of them
+RANGE_COLUMNS = {"subscribers": "sub_id", "usage_monthly": "sub_id", "recharges": "received_at", "contacts": "sub_id",
+                 "campaigns": "sub_id"}
+
 
 def connection_from_environment() -> dict | None:
     url = os.environ.get(URL_ENV)
@@ -44,6 +52,22 @@ def read_jdbc(spark: SparkSession, conn: dict, table: str | None = None, query:
     return reader.load()
 
 
-def load_from_database(spark: SparkSession, conn: dict, sources: dict[str, dict]) -> dict[str, DataFrame]:
-    """Read several tables: sources maps a canonical name to read_jdbc keyword arguments."""
-    return {name: read_jdbc(spark, conn, **spec) for name, spec in sources.items()}
+def read_in_ranges(spark: SparkSession, conn: dict, table: str, column: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """A whole table, read by as many connections as its row count asks for, each with a range of the column's values."""
+    ends = read_jdbc(spark, conn, query=f"SELECT min({column}) AS low, max({column}) AS high, count(*) AS n FROM {table}").first()
+    low, high, rows = ends
+    if rows <= rows_per_range or low is None or low == high:
+        return read_jdbc(spark, conn, table=table)
+    return read_jdbc(spark, conn, table=table, partition_column=column, lower=low, upper=high,
+                     partitions=math.ceil(rows / rows_per_range))
+
+
+def load_from_database(spark: SparkSession, conn: dict, sources: dict[str, dict] | None = None) -> dict[str, DataFrame]:
+    """Read several tables: sources maps a canonical name to read_jdbc keyword arguments.
+
+    By default the canonical tables are read under their own names, those that grow with the base in parallel.
+    """
+    if sources is not None:
+        return {name: read_jdbc(spark, conn, **spec) for name, spec in sources.items()}
+    return {name: read_in_ranges(spark, conn, name, RANGE_COLUMNS[name]) if name in RANGE_COLUMNS else
+            read_jdbc(spark, conn, table=name) for name in CANONICAL_TABLES}

@@ -20,6 +20,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a written folder its final name, which must be free."""
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target)]
+    files = paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(paths[1]) or not files.rename(*paths):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 

@@ -69,3 +69,18 @@ def test_absent_tables_are_absent_under_any_path(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "contacts.parquet"))
     for folder in (str(tmp_path), f"file://{tmp_path}"):
         assert list(load_tables(spark, folder)) == ["contacts"]
+
+
+def test_drift_within_segments_tells_regional_from_global_change(spark):
+    # made-up rows: x moves in the north only, the west appears later, the south is gone
+    rows = lambda month, shift: [(i, float(i % 50) + (shift if d.strip().lower() == "north" else 0), d) for i in range(300)
+                                 for d in [(" North", "east", month)[i % 3]]]
+    before = spark.createDataFrame(rows("south", 0), "sub_id long, x double, division string")
+    now = spark.createDataFrame(rows("west", 100), "sub_id long, x double, division string")
+    found = {r["division"]: r for r in drift.segment_drift(before, now, "division").collect()}
+    assert {d: r["status"] for d, r in found.items()} == {"north": "major", "east": "stable", "south": None, "west": None}
+    assert found["south"]["psi"] is None and {r["drifting"] for r in found.values()} == {1}
+    alone = drift.drift_report(before.where("division = 'east'").drop("division"), now.where("division = 'east'").drop("division"))
+    assert abs(alone.first()["psi"] - found["east"]["psi"]) < 1e-12
+    whole = drift.drift_report(before.drop("division"), now.drop("division")).first()["psi"]
+    assert all(abs(r["global_psi"] - whole) < 1e-12 for r in found.values())
