@@ -27,23 +27,6 @@ def mean_ignoring_nulls(*cols: Column) -> Column:
     return F.when(n > 0, sum_ignoring_nulls(*cols) / n)
 
 
-def first_argmax(named: dict[str, Column]) -> Column:
-    """Name of the first column holding the row maximum (nulls skipped); null when all null."""
-    best = F.greatest(*named.values())
-    out = F.lit(None).cast("string")
-    for name, c in reversed(list(named.items())):
-        out = F.when(c == best, F.lit(name)).otherwise(out)
-    return out
-
-
-def clip(c: Column, lo=None, hi=None) -> Column:
-    if lo is not None:
-        c = F.greatest(c, F.lit(lo))
-    if hi is not None:
-        c = F.least(c, F.lit(hi))
-    return c
-
-
 def band(c: Column, edges: list, labels: list[str], missing: str | None = None) -> Column:
     """Label by ascending upper edges: labels[i] when c < edges[i]; the last label otherwise."""
     out = F.lit(labels[-1])

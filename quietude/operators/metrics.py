@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quietude.functions.frames import per_group
 from quietude.operators.ordered import ordered_scan
 
 TOP_SHARES = (5, 10, 20)
@@ -28,7 +29,7 @@ def score_counts(df: DataFrame, by: Sequence[str], score: str = "p", label: str
                  F.sum(1 - F.col(label)).cast("long").alias("miss")))
     scanned = ordered_scan(dist, by, [("score", False)], sums=["hit", "miss"])
     # running totals only grow, so their maxima are the group totals (no second pass over the input)
-    totals = scanned.groupBy(*by).agg(F.max("cum_hit").alias("_npos"), F.max("cum_miss").alias("_nneg"))
+    totals = per_group(scanned.groupBy(*by).agg(F.max("cum_hit").alias("_npos"), F.max("cum_miss").alias("_nneg")))
     return scanned.join(totals, by, "inner")
 
 
@@ -65,18 +66,6 @@ def threshold_metrics(df: DataFrame, by: Sequence[str], score: str = "p", label:
         *by, "roc_auc", "pr_auc", "ks")
 
 
-def probability_metrics(df: DataFrame, by: Sequence[str], score: str = "p", label: str = "y") -> DataFrame:
-    """n, churn rate, Brier score and log-loss (probabilities clipped to [1e-6, 1 - 1e-6])."""
-    p = F.col(score).cast("double")
-    y = F.col(label).cast("double")
-    q = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
-    return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(y).alias("churn_rate"),
-        F.avg((p - y) * (p - y)).alias("brier"),
-        (-F.avg(y * F.log(q) + (1 - y) * F.log(1 - q))).alias("log_loss"))
-
-
 def classification_metrics(df: DataFrame, by: Sequence[str], score: str = "p", label: str = "y") -> DataFrame:
     """All threshold and probability metrics from one pass: rows collapse to distinct scores first,
     and Brier and log-loss are sums over those (positives and negatives at each score)."""
@@ -91,13 +80,9 @@ def ranked(df: DataFrame, by: Sequence[str], score: str = "p", label: str = "y",
     return ordered_scan(df, list(by), [(score, False), (tie, True)], sums=[label, *extra_sums])
 
 
-def group_sizes(df: DataFrame, by: Sequence[str], label: str = "y") -> DataFrame:
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum(label).cast("long").alias("_npos"))
-
-
 def scanned_sizes(scanned: DataFrame, by: Sequence[str], label: str = "y") -> DataFrame:
     """Group sizes and positives read off a ranked scan (its last position and running total)."""
-    return scanned.groupBy(*by).agg(F.max("pos").alias("n"), F.max(f"cum_{label}").cast("long").alias("_npos"))
+    return per_group(scanned.groupBy(*by).agg(F.max("pos").alias("n"), F.max(f"cum_{label}").cast("long").alias("_npos")))
 
 
 def top_share_metrics(df: DataFrame, by: Sequence[str], shares: Sequence[int] = TOP_SHARES,
@@ -181,7 +166,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[f
               .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
     scanned = ordered_scan(counts, by, [("_v", True)], sums=["_c"])
     ranges = scanned.select(*by, "_v", (F.col("cum__c") - F.col("_c") + 1).alias("_from"), F.col("cum__c").alias("_to"))
-    sizes = scanned.groupBy(*by).agg(F.max("cum__c").alias("_n"))
+    sizes = per_group(scanned.groupBy(*by).agg(F.max("cum__c").alias("_n")))
     grid = (sizes.withColumn("_qi", F.explode(F.sequence(F.lit(0), F.lit(len(qs) - 1))))
             .withColumn("_q", F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_qi") + 1))
             .withColumn("_h", (F.col("_n") - 1) * F.col("_q"))
@@ -209,7 +194,7 @@ def calibration_bins(df: DataFrame, by: Sequence[str], bins: int = 20, score: st
     qs = [j / bins for j in range(bins + 1)]
     edges = (exact_quantiles(df, by, score, qs, tie)
              .groupBy(*by).agg(F.array_sort(F.array_distinct(F.collect_list("quantile"))).alias("_edges")))
-    rows = df.join(edges, by, "inner")
+    rows = df.join(per_group(edges), by, "inner")
     p = F.col(score).cast("double")
     below = F.size(F.filter(F.col("_edges"), lambda e: e < p))
     rows = rows.withColumn("bin", F.greatest(F.lit(1), below).cast("int"))

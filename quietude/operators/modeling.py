@@ -8,7 +8,6 @@ frozen from training rows, and an unseen or missing level is a level of its own.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -211,10 +210,6 @@ def predict_logistic(model: PipelineModel, df: DataFrame, spec: FeatureSpec) ->
     return scored.select(*df.columns, vector_to_array("probability")[1].alias("p"))
 
 
-def spec_digest(spec: FeatureSpec) -> str:
-    return hashlib.sha1(spec.to_json().encode()).hexdigest()[:12]
-
-
 # ---------------------------------------------------------------- tree attributions
 
 

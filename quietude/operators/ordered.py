@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quietude.functions.frames import small_frame
+from quietude.functions.frames import data_frame
 from quietude.session import checkpoint_dir, ship_package
 
 ROW, FIRST_SUMMARY, LAST_SUMMARY = 0, 1, 2
@@ -172,7 +172,7 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[tuple[str, bo
     off_fields += [T.StructField("_ocnt", T.LongType())]
     off_fields += [T.StructField(f"_ocum_{c}", schema[f"_lcum_{c}"].dataType) for c in sums]
     off_fields += [T.StructField(f"_oprev_{c}", types[c]) for c in lags]
-    off_df = small_frame(spark, offsets, T.StructType(off_fields))
+    off_df = data_frame(spark, offsets, T.StructType(off_fields))
     # One row per partition at most: its size is bounded by the partition count.
     joined = rows.join(F.broadcast(off_df), pid_col, "left")
     same = F.lit(True)

@@ -52,6 +52,11 @@ def version_metrics(events: DataFrame) -> DataFrame:
         "version_id", F.col("m.pr_auc").alias("pr_auc"), F.col("m.capture_top10").alias("capture_top10"))
 
 
+def no_worse(new: tuple[float, float], old: tuple[float, float], tolerance: float = TOLERANCE) -> bool:
+    """Whether neither PR-AUC nor capture at 10 % falls by more than the tolerance."""
+    return all(n >= o - tolerance for n, o in zip(new, old))
+
+
 def gate(events: DataFrame, challenger: str, tolerance: float = TOLERANCE) -> dict:
     """Accept a challenger unless it loses more than the tolerance in PR-AUC or capture at 10 %."""
     champ = champion(events)["champion"]
@@ -65,8 +70,7 @@ def gate(events: DataFrame, challenger: str, tolerance: float = TOLERANCE) -> di
     elif challenger not in metrics or champ not in metrics:
         decision = "reject"  # nothing shows that the challenger is no worse
     else:
-        kept = all(new >= old - tolerance for new, old in zip(metrics[challenger], metrics[champ]))
-        decision = "accept" if kept else "reject"
+        decision = "accept" if no_worse(metrics[challenger], metrics[champ], tolerance) else "reject"
     return {"challenger": challenger, "champion": champ, "decision": decision}
 
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietude.functions.calendar import rolling_windows
@@ -21,12 +23,13 @@ from quietude.functions.frames import small_frame
 from quietude.functions.parsing import json_fields
 from quietude.operators import metrics as M
 from quietude.operators import modeling as ML
-from quietude.operators.decisions import band_quantiles, campaign_targets, risk_band
-from quietude.operators.economics import STANDARD
+from quietude.operators import registry as R
+from quietude.operators.decisions import band_quantiles, campaign_targets, risk_band, risk_rank
+from quietude.operators.economics import STANDARD, Economics
 from quietude.operators.labels import latest_month
 from quietude.operators.snapshot import build_snapshots
 from quietude.operators.uplift import qini_coefficient, qini_curve, with_rankings
-from quietude.plans.uplift import campaign_frame_from, choose_campaigns
+from quietude.plans.uplift import campaign_frame_from, choose_campaigns, labellable_campaign_months
 from quietude.session import work_dir
 from quietude.sources.tables import CANONICAL_TABLES, load_tables, path_exists, write_partitioned
 
@@ -34,6 +37,8 @@ N_TRAIN, HORIZON = 5, 2
 HOLDOUT_SHARE = 0.1
 TOP_FEATURES = 25
 UPLIFT_MEMBERS = 5
+UPLIFT_SEED = 11
+KEYS = ["sub_id", "snapshot_month"]
 # Driver families: ordered (prefix, family) rules; the first matching prefix wins.
 FAMILY_RULES = (
     ("rch_", "recharge"), ("days_since_recharge", "recharge"),
@@ -48,6 +53,9 @@ DEFAULT_FAMILY = "profile"
 # Families that describe the drift towards silence rather than its cause.
 SYMPTOM_FAMILIES = ("usage", "recharge")
 PRIMARY_MIN_SCORE = 0.05
+SCORED_COLUMNS = ["sub_id", "snapshot_month", "division", "plan_type", "handset", "tenure_months", "arpu_3m", "churn_probability",
+                  "risk_band", "risk_rank", "reason_1", "reason_2", "primary_driver", "recommended_action", "expected_net",
+                  "uplift", "sleeping_dog", "target", "arm", "model_version"]
 # Recommended action per primary driver family.
 ACTIONS = {
     "competition": "match rival offer with on-net bonus minutes",
@@ -60,12 +68,18 @@ ACTIONS = {
 
 
 @dataclass
-class TrainingContext:
+class Prepared:
+    """The training table of the rolling windows with its frozen categorical levels and features."""
+
     folder: str
     windows: dict
     snapshots: DataFrame
     spec: ML.FeatureSpec
     encoder: DataFrame
+
+
+@dataclass
+class TrainingContext(Prepared):
     gbt: GBTClassificationModel
     gbt_path: str
     logistic: object
@@ -73,8 +87,22 @@ class TrainingContext:
     params: ML.BoostParams
 
 
+@dataclass
+class Scorer:
+    """A registered model version with everything that scoring needs."""
+
+    version: str
+    model: GBTClassificationModel
+    path: str
+    spec: ML.FeatureSpec
+    thresholds: dict[str, float]
+
+
+_PREPARED: dict[tuple, Prepared] = {}
 _CONTEXTS: dict[tuple, TrainingContext] = {}
 _UPLIFT: dict[tuple, DataFrame] = {}
+_LIVE: dict[tuple, DataFrame] = {}
+_SCORED: dict[tuple, DataFrame] = {}
 
 
 def _key(spark: SparkSession, source_dir: str, *extra) -> tuple:
@@ -91,22 +119,29 @@ def training_snapshots(spark: SparkSession, source_dir: str, folder: str, as_of=
     return windows, ML.tag_split(spark.read.parquet(path), windows)
 
 
+def prepared(spark: SparkSession, source_dir: str, exclude: tuple = ()) -> Prepared:
+    """Snapshots and split for the rolling windows as of the latest month, and the encoder of the training rows."""
+    key = _key(spark, source_dir, exclude)
+    if key not in _PREPARED:
+        folder = work_dir(spark, "training")
+        windows, snaps = training_snapshots(spark, source_dir, folder)
+        train = snaps.filter(F.col("split") == "train")
+        ML.fit_encoder(train.filter(ML.entity_side(F.col("sub_id"), HOLDOUT_SHARE) == "fit")).write.mode(
+            "overwrite").parquet(f"{folder}/encoder")
+        encoder = spark.read.parquet(f"{folder}/encoder")
+        _PREPARED[key] = Prepared(folder, windows, snaps, ML.feature_spec(train, encoder, exclude), encoder)
+    return _PREPARED[key]
+
+
 def context(spark: SparkSession, source_dir: str, exclude: tuple = (), params: ML.BoostParams = ML.BoostParams()
             ) -> TrainingContext:
-    """Snapshots, split, encoder and fitted models for the rolling windows as of the latest month."""
+    """The prepared training table with the boosted and the logistic model fitted on it."""
     key = _key(spark, source_dir, exclude, params)
     if key in _CONTEXTS:
         return _CONTEXTS[key]
-    folder = work_dir(spark, "training")
-    windows, snaps = training_snapshots(spark, source_dir, folder)
+    ready = prepared(spark, source_dir, exclude)
+    folder, snaps, spec = ready.folder, ready.snapshots, ready.spec
     train = snaps.filter(F.col("split") == "train")
-    fit_rows = train.filter(ML.entity_side(F.col("sub_id"), HOLDOUT_SHARE) == "fit")
-    encoder = ML.fit_encoder(fit_rows)
-    encoder.write.mode("overwrite").parquet(f"{folder}/encoder")
-    encoder = spark.read.parquet(f"{folder}/encoder")
-    spec = ML.feature_spec(train, encoder, exclude)
-    leaf = min(params.min_rows_per_leaf, max(5, train.count() // 50))
-    params = replace(params, min_rows_per_leaf=leaf)
     gbt = ML.fit_boosted(train, snaps.filter(F.col("split") == "valid"), spec, params=params)
     gbt_path = f"{folder}/boosted"
     gbt.write().overwrite().save(gbt_path)
@@ -114,9 +149,9 @@ def context(spark: SparkSession, source_dir: str, exclude: tuple = (), params: M
         write(spec.to_json())
     logistic, used = ML.fit_logistic(train, spec, seed=params.seed)
     logistic.write().overwrite().save(f"{folder}/logistic")
-    ctx = TrainingContext(folder, windows, snaps, spec, encoder, gbt, gbt_path, logistic, used, params)
-    _CONTEXTS[key] = ctx
-    return ctx
+    _CONTEXTS[key] = TrainingContext(**vars(ready), gbt=gbt, gbt_path=gbt_path, logistic=logistic, logistic_rows=used,
+                                     params=params)
+    return _CONTEXTS[key]
 
 
 class open_text:
@@ -142,9 +177,7 @@ class open_text:
 
 def time_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stacked snapshots of the seven rolling-window cutoffs tagged train, valid or test."""
-    folder = work_dir(spark, "time_split")
-    _, snaps = training_snapshots(spark, source_dir, folder)
-    return snaps.select("sub_id", "snapshot_month", "split", "churn")
+    return prepared(spark, source_dir).snapshots.select("sub_id", "snapshot_month", "split", "churn")
 
 
 def entity_holdout_split(spark: SparkSession, source_dir: str, share: float = HOLDOUT_SHARE,
@@ -156,14 +189,12 @@ def entity_holdout_split(spark: SparkSession, source_dir: str, share: float = HO
 
 def category_encoder(spark: SparkSession, source_dir: str) -> DataFrame:
     """Frozen levels and codes of the categorical features, from the 'fit' training rows."""
-    return context(spark, source_dir).encoder
+    return prepared(spark, source_dir).encoder
 
 
 def usable_feature_columns(spark: SparkSession, source_dir: str, exclude: tuple = ()) -> DataFrame:
     """Snapshot features usable for training: not excluded and not wholly null in training rows."""
-    folder = work_dir(spark, "usable")
-    _, snaps = training_snapshots(spark, source_dir, folder)
-    usable = ML.usable_features(snaps.filter(F.col("split") == "train"), exclude)
+    usable = ML.usable_features(prepared(spark, source_dir).snapshots.filter(F.col("split") == "train"), exclude)
     return small_frame(spark, usable, "feature string, kind string")
 
 
@@ -248,9 +279,64 @@ def model_version_record(spark: SparkSession, source_dir: str) -> DataFrame:
                                         "capture_top10 double, trees int, data_quality string, dq_errors int")
 
 
-def train_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The training job: returns the scorer comparison on the test month, after writing the model,
-    band thresholds, scorer metrics, segment review of the test month and the registry record."""
+def registry_events(spark: SparkSession, registry: str) -> DataFrame:
+    """The history of a registry folder; empty before its first event."""
+    path = f"{registry}/events"
+    return (spark.read.schema(R.EVENT_SCHEMA).parquet(path) if path_exists(spark, path) else
+            small_frame(spark, [], R.EVENT_SCHEMA))
+
+
+def load_scorer(spark: SparkSession, registry: str, version: str) -> Scorer:
+    home = f"{registry}/models/{version}"
+    saved = json.loads(spark.read.text(f"{home}/scorer.json", wholetext=True).first()[0])
+    return Scorer(version, GBTClassificationModel.load(f"{home}/boosted"), f"{home}/boosted",
+                  ML.FeatureSpec.from_json(saved["features"]), saved["thresholds"])
+
+
+def _rank_metrics(scored: DataFrame) -> tuple[float, float]:
+    """(average precision, capture at 10 %) of scored rows with churn and p."""
+    rows = scored.select("sub_id", F.col("churn").alias("y"), "p", F.lit(1).alias("g"))
+    top = M.top_share_metrics(rows, ["g"], shares=(10,)).first()
+    return M.threshold_metrics(rows, ["g"]).first()["pr_auc"], top["capture"]
+
+
+def register_version(spark: SparkSession, source_dir: str, registry: str) -> str:
+    """Save the trained model in the registry and decide whether it replaces the champion; returns the champion.
+
+    Both are measured on the same test rows. The decision is appended to the registry's history, which
+    the next run reads; training the standing champion once more changes nothing.
+    """
+    ctx = context(spark, source_dir)
+    version, events = version_id(ctx), registry_events(spark, registry)
+    old = R.champion(events)["champion"]
+    if old == version:
+        return old
+    home = f"{registry}/models/{version}"
+    ctx.gbt.write().overwrite().save(f"{home}/boosted")
+    with open_text(spark, f"{home}/scorer.json") as write:
+        write(json.dumps({"features": ctx.spec.to_json(), "thresholds": validation_thresholds(ctx)}))
+    new = _rank_metrics(ML.predict(ctx.gbt, _test_rows(ctx), ctx.spec))
+    accepted, before = True, None
+    if old:
+        standing = load_scorer(spark, registry, old)
+        before = _rank_metrics(ML.predict(standing.model, _test_rows(ctx), standing.spec))
+        accepted = R.no_worse(new, before)
+    last = events.agg(F.max("event_at")).first()[0]
+    at = max(dt.datetime.now().replace(microsecond=0), (last or dt.datetime.min) + dt.timedelta(seconds=1))
+    rows = [(version, at, R.CHAMPION if accepted else R.REJECTED, *new)]
+    if old and accepted:
+        rows.append((old, at, R.RETIRED, *before))
+    small_frame(spark, rows, R.EVENT_SCHEMA).write.mode("append").parquet(f"{registry}/events")
+    return version if accepted else old
+
+
+def train_churn_model(spark: SparkSession, source_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """The training job: returns the scorer comparison on the test month.
+
+    Writes the model, band thresholds, scorer metrics, the segment review of the test month and the
+    Qini figures of an uplift model on the newest labelled campaign, then registers the version and decides on
+    its promotion (default registry: a folder beside the model).
+    """
     from quietude.plans.evaluation import segment_report_from
 
     ctx = context(spark, source_dir)
@@ -265,6 +351,12 @@ def train_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
     subs = load_tables(spark, source_dir, ("subscribers",))["subscribers"]
     segment_report_from(test, subs).write.mode("overwrite").parquet(f"{ctx.folder}/segments")
     model_version_record(spark, source_dir).write.mode("append").parquet(f"{ctx.folder}/model_versions")
+    campaigns = uplift_training(spark, source_dir)
+    if campaigns:
+        found = _x_learner(*campaigns, _uplift_spec(ctx.spec, campaigns[0]), UPLIFT_SEED)
+        uplift_qini(campaigns[1].select("campaign_month", "sub_id", "t", "y").join(found, ["campaign_month", "sub_id"])).write.mode(
+            "overwrite").parquet(f"{ctx.folder}/uplift_metrics")
+    register_version(spark, source_dir, registry_dir or f"{ctx.folder}/registry")
     return spark.read.parquet(f"{ctx.folder}/metrics")
 
 
@@ -278,87 +370,88 @@ def family_of(feature: str) -> str:
     return DEFAULT_FAMILY
 
 
-def scoring_base(spark: SparkSession, source_dir: str, ctx: TrainingContext) -> DataFrame:
-    """Unlabelled snapshot of the live base at the as-of month, written once per context."""
-    path = f"{ctx.folder}/scoring_base"
-    if not path_exists(spark, path):
+def scoring_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unlabelled snapshot of the live base at the latest usage month, written once per application."""
+    key = _key(spark, source_dir)
+    if key not in _LIVE:
         tables = load_tables(spark, source_dir, CANONICAL_TABLES)
-        build_snapshots(tables, [ctx.windows["score"]], with_label=False).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _attributions_long(spark, ctx, rows):
-    keys = ["sub_id", "snapshot_month"]
-    wide = ML.attributions(spark, ctx.gbt_path, ML.tree_matrix(rows, ctx.spec), keys, ctx.spec.names)
-    return ML.long_attributions(wide, keys, ctx.spec.names)
+        path = f"{work_dir(spark, 'live_base')}/rows"
+        build_snapshots(tables, [latest_month(tables["usage_monthly"])], with_label=False).write.parquet(path)
+        _LIVE[key] = spark.read.parquet(path)
+    return _LIVE[key]
 
 
 def feature_attributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-feature contributions to each scored subscriber's churn log-odds (bias removed)."""
     ctx = context(spark, source_dir)
-    return _attributions_long(spark, ctx, scoring_base(spark, source_dir, ctx))
+    rows = ML.tree_matrix(scoring_base(spark, source_dir), ctx.spec)
+    return ML.long_attributions(ML.attributions(spark, ctx.gbt_path, rows, KEYS, ctx.spec.names), KEYS, ctx.spec.names)
+
+
+def ranked_families(spark: SparkSession, model_path: str, spec: ML.FeatureSpec, rows: DataFrame) -> DataFrame:
+    """The driver families of each snapshot row in one array, the one that raises the risk most first.
+
+    A family's score is the sum of its features' attributions, taken within the row, so nothing is shuffled.
+    """
+    wide = ML.attributions(spark, model_path, ML.tree_matrix(rows, spec), KEYS, spec.names)
+    members = {family: [i for i, name in enumerate(spec.names) if family_of(name) == family] for family in ACTIONS}
+    # ascending order of (-score, place) is descending order of the score with ties in the order of ACTIONS
+    scored = [F.struct((-sum((F.col("contrib")[i] for i in places), F.lit(0.0))).alias("lowers"), F.lit(place).alias("place"),
+                       F.lit(family).alias("family")) for place, (family, places) in enumerate(members.items())]
+    return wide.select(*KEYS, F.transform(F.array_sort(F.array(*scored)), lambda f: F.struct(
+        f["family"].alias("family"), (-f["lowers"]).alias("score"))).alias("families"))
 
 
-def _family_map(spark: SparkSession, names) -> DataFrame:
-    return small_frame(spark, [(n, family_of(n)) for n in names], "feature string, family string")
+def primary_driver() -> Column:
+    """The best family that is no symptom and scores above the minimum, else the best of all."""
+    causes = F.filter("families", lambda f: ~f["family"].isin(*SYMPTOM_FAMILIES) & (f["score"] > PRIMARY_MIN_SCORE))
+    return F.coalesce(F.get(causes, F.lit(0)), F.get("families", F.lit(0)))["family"]
 
 
-def family_scores(spark: SparkSession, source_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    """Family scores (summed attributions) of the given snapshot rows (default: the live base)."""
+def action_of(driver: Column) -> Column:
+    return F.create_map(*[F.lit(x) for pair in ACTIONS.items() for x in pair])[driver]
+
+
+def _live_families(spark: SparkSession, source_dir: str, rows: DataFrame | None = None) -> DataFrame:
     ctx = context(spark, source_dir)
-    rows = rows if rows is not None else scoring_base(spark, source_dir, ctx)
-    long = _attributions_long(spark, ctx, rows)
-    fam = _family_map(spark, ctx.spec.names)
-    return (long.join(F.broadcast(fam), "feature", "inner")
-            .groupBy("sub_id", "snapshot_month", "family").agg(F.sum("contribution").alias("score")))
+    return ranked_families(spark, ctx.gbt_path, ctx.spec, scoring_base(spark, source_dir) if rows is None else rows)
 
 
-def driver_families(spark: SparkSession, source_dir: str, k: int = 2, rows: DataFrame | None = None) -> DataFrame:
+def driver_families(spark: SparkSession, source_dir: str, k: int = 2) -> DataFrame:
     """Each subscriber's top two risk-raising driver families (family score above zero)."""
-    from pyspark.sql.window import Window
-
-    scores = family_scores(spark, source_dir, rows).filter(F.col("score") > 0)
-    order = [f for f in dict.fromkeys([f for _, f in FAMILY_RULES] + [DEFAULT_FAMILY])]
-    rank_of = F.array_position(F.array(*[F.lit(f) for f in order]), F.col("family"))
-    # at most one row per family per subscriber: a small per-subscriber window
-    w = Window.partitionBy("sub_id", "snapshot_month").orderBy(F.col("score").desc(), rank_of)
-    return (scores.withColumn("reason_rank", F.row_number().over(w)).filter(F.col("reason_rank") <= k)
-            .select("sub_id", "snapshot_month", F.col("reason_rank").cast("int"), "family", "score"))
+    raising = F.slice(F.filter("families", lambda f: f["score"] > 0), 1, k)
+    return _live_families(spark, source_dir).select(*KEYS, F.posexplode(raising).alias("place", "f")).select(
+        *KEYS, (F.col("place") + 1).alias("reason_rank"), "f.family", "f.score")
 
 
 def primary_driver_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """For targeted subscribers: root-cause family (best non-symptom above 0.05, else the top family)
     and its recommended action."""
     ctx = context(spark, source_dir)
-    base = scoring_base(spark, source_dir, ctx)
-    scored = ML.predict(ctx.gbt, base, ctx.spec).select(
-        "sub_id", "snapshot_month", "p", F.col("revenue_avg3m").alias("arpu"))
-    targeted = scored.filter(STANDARD.expected_net(F.col("p"), F.col("arpu")) > 0).select("sub_id", "snapshot_month")
+    base = scoring_base(spark, source_dir)
     # explain only the targeted rows: the filter runs before the Python attribution stage
-    scores = family_scores(spark, source_dir, base.join(targeted, ["sub_id", "snapshot_month"], "left_semi"))
-    cause = F.col("score") > PRIMARY_MIN_SCORE
-    agg = scores.groupBy("sub_id", "snapshot_month").agg(
-        F.max_by(F.when(~F.col("family").isin(list(SYMPTOM_FAMILIES)) & cause, F.col("family")),
-                 F.when(~F.col("family").isin(list(SYMPTOM_FAMILIES)) & cause, F.col("score"))).alias("_cause"),
-        F.max_by("family", "score").alias("_top"))
-    actions = small_frame(spark, list(ACTIONS.items()), "primary_driver string, action string")
-    return (agg.select("sub_id", "snapshot_month", F.coalesce("_cause", "_top").alias("primary_driver"))
-            .join(F.broadcast(actions), "primary_driver", "left")
-            .select("sub_id", "snapshot_month", "primary_driver", "action"))
+    targeted = ML.predict(ctx.gbt, base, ctx.spec).where(STANDARD.expected_net(F.col("p"), F.col("revenue_avg3m")) > 0)
+    return _live_families(spark, source_dir, targeted.drop("p")).select(*KEYS, primary_driver().alias("primary_driver")).withColumn(
+        "action", action_of(F.col("primary_driver")))
 
 
 def family_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean absolute family score over scored subscribers, per driver family."""
-    return (family_scores(spark, source_dir).groupBy("family")
+    return (_live_families(spark, source_dir).select(F.inline("families")).groupBy("family")
             .agg(F.avg(F.abs("score")).alias("importance")).orderBy(F.col("importance").desc()))
 
 
 # ----------------------------------------------------------------------------- uplift
 
 
-def uplift_training(spark: SparkSession, source_dir: str):
-    """Snapshot features at the labellable campaign months joined to their outcomes, by role."""
+def uplift_training(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame] | None:
+    """Snapshot features at the labellable campaign months joined to their outcomes, for training and for the test.
+
+    None when fewer than two campaigns can be labelled.
+    """
     tables = load_tables(spark, source_dir, CANONICAL_TABLES)
+    if "campaigns" not in tables or len(labellable_campaign_months(tables["campaigns"], tables["usage_monthly"])) < 2:
+        return None
     roles = choose_campaigns(tables["campaigns"], tables["usage_monthly"])
     months = [m for m, _ in roles]
     frame = campaign_frame_from(tables["campaigns"], tables["usage_monthly"], tables["recharges"])
@@ -387,16 +480,21 @@ def _arm_models(train: DataFrame, spec: ML.FeatureSpec, seed: int):
     return m0, m1, treated, control
 
 
-def _uplift_spec(spark, source_dir, train):
-    ctx = context(spark, source_dir)
-    return ML.FeatureSpec([c for c in ctx.spec.numeric if c in train.columns],
-                          [c for c in ctx.spec.categorical if c in train.columns], ctx.spec.levels)
+def _uplift_spec(spec: ML.FeatureSpec, train: DataFrame) -> ML.FeatureSpec:
+    return ML.FeatureSpec([c for c in spec.numeric if c in train.columns],
+                          [c for c in spec.categorical if c in train.columns], spec.levels)
+
+
+def _campaigns_and_spec(spark: SparkSession, source_dir: str):
+    found = uplift_training(spark, source_dir)
+    if not found:
+        raise ValueError("uplift needs at least two labellable campaigns")
+    return *found, _uplift_spec(prepared(spark, source_dir).spec, found[0])
 
 
-def t_learner_uplift(spark: SparkSession, source_dir: str, seed: int = 11) -> DataFrame:
+def t_learner_uplift(spark: SparkSession, source_dir: str, seed: int = UPLIFT_SEED) -> DataFrame:
     """Churn model per arm on the training campaigns; uplift = control minus treated probability."""
-    train, test = uplift_training(spark, source_dir)
-    spec = _uplift_spec(spark, source_dir, train)
+    train, test, spec = _campaigns_and_spec(spark, source_dir)
     m0, m1, _, _ = _arm_models(train, spec, seed)
     p0 = ML.predict(m0, test, spec, "p_control").select("campaign_month", "sub_id", "p_control")
     p1 = ML.predict(m1, test, spec, "p_treated").select("campaign_month", "sub_id", "p_treated")
@@ -427,20 +525,18 @@ def _x_learner(train: DataFrame, test: DataFrame, spec: ML.FeatureSpec, seed: in
     return predict_x_learner(fit_x_learner(train, spec, seed), test, spec)
 
 
-def x_learner_uplift(spark: SparkSession, source_dir: str, seed: int = 11) -> DataFrame:
+def x_learner_uplift(spark: SparkSession, source_dir: str, seed: int = UPLIFT_SEED) -> DataFrame:
     """Cross-fitted uplift: imputed effects regressed per arm and blended at propensity one half."""
-    train, test = uplift_training(spark, source_dir)
-    return _x_learner(train, test, _uplift_spec(spark, source_dir, train), seed)
+    return _x_learner(*_campaigns_and_spec(spark, source_dir), seed)
 
 
-def uplift_seed_ensemble(spark: SparkSession, source_dir: str, seed: int = 11,
+def uplift_seed_ensemble(spark: SparkSession, source_dir: str, seed: int = UPLIFT_SEED,
                          members: int = UPLIFT_MEMBERS) -> DataFrame:
     """Mean of X-learner uplift over `members` seeds (fitted concurrently)."""
     key = _key(spark, source_dir, "ensemble", seed, members)
     if key in _UPLIFT:
         return _UPLIFT[key]
-    train, test = uplift_training(spark, source_dir)
-    spec = _uplift_spec(spark, source_dir, train)
+    train, test, spec = _campaigns_and_spec(spark, source_dir)
     with ThreadPoolExecutor(max_workers=members) as pool:
         fits = list(pool.map(lambda s: _x_learner(train, test, spec, s), range(seed, seed + members)))
     out = fits[0].withColumnRenamed("uplift", "u0")
@@ -454,72 +550,97 @@ def uplift_seed_ensemble(spark: SparkSession, source_dir: str, seed: int = 11,
     return _UPLIFT[key]
 
 
-def uplift_qini_check(frame_with_uplift: DataFrame) -> dict:
-    """Qini of ranking by uplift against ranking by sub_id on a campaign frame (t, y, uplift)."""
-    f = frame_with_uplift.select("campaign_month", F.lit("learner").alias("model_version"), "sub_id", "t", "y",
-                                 F.lit(0.5).alias("p"), F.col("uplift").alias("u"), F.lit(1.0).alias("arpu_3m"))
+def uplift_qini(frame: DataFrame) -> DataFrame:
+    """Qini of ranking a campaign's rows (t, y, uplift) by uplift, against ranking them by sub_id."""
+    f = frame.select("campaign_month", F.lit("learner").alias("model_version"), "sub_id", "t", "y",
+                     F.lit(0.5).alias("p"), F.col("uplift").alias("u"), F.lit(1.0).alias("arpu_3m"))
     ranked = with_rankings(f).withColumn("risk", -F.col("sub_id").cast("double"))
-    q = qini_coefficient(qini_curve(ranked), ranked)
-    return {r["ranking"]: r["qini"] for r in q.collect()}
+    return qini_coefficient(qini_curve(ranked), ranked).where("ranking IN ('uplift', 'risk')").withColumn(
+        "ranking", F.when(F.col("ranking") == "risk", "sub_id").otherwise(F.col("ranking")))
 
 
 # ----------------------------------------------------------------------------- scoring
 
 
-def _base_uplift(spark: SparkSession, source_dir: str, base: DataFrame, seed: int) -> DataFrame | None:
+def _base_uplift(spark: SparkSession, source_dir: str, base: DataFrame, spec: ML.FeatureSpec, seed: int) -> DataFrame | None:
     """X-learner uplift for the live base, fitted on every labellable campaign; None without two."""
-    try:
-        train, test = uplift_training(spark, source_dir)
-    except ValueError:
+    campaigns = uplift_training(spark, source_dir)
+    if not campaigns:
         return None
-    rows = train.unionByName(test)
-    spec = _uplift_spec(spark, source_dir, rows)
-    out = predict_x_learner(fit_x_learner(rows, spec, seed), base, spec, keys=("sub_id", "snapshot_month"))
-    return out.select("sub_id", "snapshot_month", F.col("uplift").cast("float").alias("uplift"))
+    rows = campaigns[0].unionByName(campaigns[1])
+    spec = _uplift_spec(spec, rows)
+    return predict_x_learner(fit_x_learner(rows, spec, seed), base, spec, keys=KEYS)
 
 
-def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                       with_uplift: bool = True, seed: int = 11) -> DataFrame:
-    """The scoring job: probabilities, bands, top reasons, uplift guard and arms for the live base;
-    writes the scores, the campaign file and the feature drift report; returns the scores."""
-    from quietude.operators.drift import drift_report
-    from quietude.plans.campaigns import export_campaign
+def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | None = None, registry_dir: str | None = None,
+                       with_uplift: bool = True, seed: int = UPLIFT_SEED) -> DataFrame:
+    """The scoring job: every subscriber active in the latest usage month, with profile, risk, rank, reasons,
+    recommended action, value, uplift guard and campaign arm.
 
-    ctx = context(spark, source_dir)
-    out = output_dir or work_dir(spark, "scoring")
-    base = scoring_base(spark, source_dir, ctx)
-    thresholds = validation_thresholds(ctx)
-    scored = ML.predict(ctx.gbt, base, ctx.spec).select(
-        "sub_id", "snapshot_month", "division", F.col("p").cast("float").alias("churn_probability"),
-        F.col("revenue_avg3m").alias("arpu_3m"))
-    critical = F.lit(thresholds["critical"])
-    actioned = (ML.predict(ctx.gbt, base, ctx.spec)
-                .filter((F.col("p") >= critical)
-                        | (STANDARD.expected_net(F.col("p"), F.col("revenue_avg3m")) > 0))
-                .drop("p"))
-    # reasons only for actioned rows (critical band or positive expected value), filtered before Python
-    reasons = driver_families(spark, source_dir, rows=actioned).groupBy("sub_id", "snapshot_month").agg(
-        F.max(F.when(F.col("reason_rank") == 1, F.col("family"))).alias("reason_1"),
-        F.max(F.when(F.col("reason_rank") == 2, F.col("family"))).alias("reason_2"))
-    rows = (scored.join(reasons, ["sub_id", "snapshot_month"], "left")
-            .withColumn("model_version", F.lit(version_id(ctx)))
-            .withColumn("risk_band", risk_band(F.col("churn_probability"), thresholds)))
-    uplift = _base_uplift(spark, source_dir, base, seed) if with_uplift else None
-    if uplift is not None:
-        rows = rows.join(uplift, ["sub_id", "snapshot_month"], "left")
-    else:
-        # without an uplift model nobody is a sleeping dog
-        rows = rows.withColumn("uplift", F.lit(None).cast("float"))
-    decided = campaign_targets(rows)
-    write_partitioned(decided, f"{out}/scores", by="snapshot_month")
+    The registry's champion scores; an empty registry first gets the model trained on this data. Reasons
+    and actions are for the critical band and for positive expected value. Writes the scores by month, keeping
+    earlier months, the campaign file of the targets and the feature drift report; returns the month's scores.
+    """
+    from quietude.plans.campaigns import export_campaign
+    from quietude.plans.monitoring import feature_drift_report
+
+    key = _key(spark, source_dir, output_dir, registry_dir, with_uplift, seed)
+    if key in _SCORED:
+        return _SCORED[key]
+    out, registry = output_dir or work_dir(spark, "scoring"), registry_dir or work_dir(spark, "registry")
+    version = R.champion(registry_events(spark, registry))["champion"] or register_version(spark, source_dir, registry)
+    scorer = load_scorer(spark, registry, version)
+    base = scoring_base(spark, source_dir)
+    rows = ML.predict(scorer.model, base, scorer.spec).select(
+        *KEYS, "division", "plan_type", "handset", "tenure_months", F.col("revenue_avg3m").alias("arpu_3m"), F.col("p").cast("float").alias("churn_probability"),
+        F.lit(version).alias("model_version"))
+    uplift = _base_uplift(spark, source_dir, base, scorer.spec, seed) if with_uplift else None
+    # without an uplift model nobody is a sleeping dog
+    rows = rows.join(uplift, KEYS, "left") if uplift is not None else rows.withColumn("uplift", F.lit(None).cast("double"))
+    decided = campaign_targets(rows.withColumn("risk_band", risk_band(F.col("churn_probability"), scorer.thresholds)))
+    decided.write.parquet(f"{out}/decided-{version}")
+    decided = spark.read.parquet(f"{out}/decided-{version}")
+
+    # filtered before the Python stage of the attributions
+    actioned = decided.where((F.col("risk_band") == "critical") | (F.col("expected_net") > 0)).select(KEYS)
+    raising = F.filter("families", lambda f: f["score"] > 0)
+    reasons = ranked_families(spark, scorer.path, scorer.spec, base.join(actioned, KEYS, "left_semi")).select(
+        *KEYS, *[F.get(raising, F.lit(i))["family"].alias(f"reason_{i + 1}") for i in range(2)],
+        primary_driver().alias("primary_driver")).withColumn("recommended_action", action_of(F.col("primary_driver")))
+    ranks = risk_rank(decided).select("sub_id", F.col("risk_rank").cast("long").alias("risk_rank"))
+    full = decided.join(ranks, "sub_id").join(reasons, KEYS, "left").select(SCORED_COLUMNS)
+    write_partitioned(full, f"{out}/scores", by="snapshot_month")
+    month = base.first()["snapshot_month"]
     # the folder may hold earlier months
-    result = spark.read.parquet(f"{out}/scores").filter(F.col("snapshot_month") == F.lit(ctx.windows["score"]))
-    export_campaign(result.filter(F.col("target")), f"{out}/campaign_{ctx.windows['score']:%Y-%m}.csv")
-    reference = _test_rows(ctx).drop("split")
-    drift_report(reference, base).write.mode("overwrite").parquet(f"{out}/drift")
+    result = spark.read.parquet(f"{out}/scores").filter(F.col("snapshot_month") == F.lit(month)).select(SCORED_COLUMNS)
+    export_campaign(result.filter(F.col("target")), f"{out}/campaign_{month:%Y-%m}.csv")
+    feature_drift_report(spark, source_dir).write.mode("overwrite").parquet(f"{out}/drift_{month:%Y-%m}")
+    _SCORED[key] = result
     return result
 
 
+def campaign_by_driver(spark: SparkSession, source_dir: str, econ: Economics = STANDARD, divisions: Sequence[str] = (),
+                       drivers: Sequence[str] = ()) -> DataFrame:
+    """Size, cost and expected value of the campaign per root-cause driver, under the given economics.
+
+    divisions and drivers limit the campaign; empty means all. Subscribers whom only these economics bring
+    in have no stored driver yet and are explained here.
+    """
+    scored = score_monthly_base(spark, source_dir)
+    targets = campaign_targets(scored.drop("expected_net", "sleeping_dog", "target", "arm"), econ).where("target")
+    if divisions:
+        targets = targets.where(F.col("division").isin(*divisions))
+    new = scoring_base(spark, source_dir).join(targets.where("primary_driver IS NULL").select(KEYS), KEYS, "left_semi")
+    explained = _live_families(spark, source_dir, new).select(*KEYS, primary_driver().alias("_driver"))
+    driver = F.coalesce("primary_driver", "_driver")
+    rows = targets.join(explained, KEYS, "left").withColumns({"primary_driver": driver, "recommended_action": action_of(driver)})
+    if drivers:
+        rows = rows.where(F.col("primary_driver").isin(*drivers))
+    return rows.groupBy("primary_driver", "recommended_action").agg(
+        F.count(F.lit(1)).alias("targets"), F.count_if(F.col("arm") == "holdout").alias("held_out"),
+        (F.count(F.lit(1)) * F.lit(econ.cost)).alias("total_cost"), F.sum("expected_net").alias("expected_net_total"))
+
+
 def parse_request_features(requests: DataFrame, spec: ML.FeatureSpec) -> DataFrame:
     """Feature columns from JSON request bodies: numbers given as text are parsed, anything else
     unparseable is missing, unknown keys are ignored and malformed JSON is an empty object."""

@@ -4,6 +4,7 @@ import random
 
 import pandas as pd
 
+from quietude.operators import metrics
 from quietude.operators.ordered import ordered_scan
 
 
@@ -54,3 +55,18 @@ def test_global_order_without_groups(spark):
     got = got.sort_values("pos").reset_index(drop=True)
     assert (got.id == exp.id).all() and (got.pos == range(1, 501)).all()
     assert abs(got.cum_s.iloc[-1] - exp.s.sum()) < 1e-9
+
+
+def test_plans_do_not_grow_with_partitions_nor_shuffle_whole_runs(spark):
+    # made-up scores of one run; a low limit for broadcasts stands in for a large table
+    rows = spark.range(20_000).selectExpr("id AS sub_id", "'run' AS g", "pmod(xxhash64(id), 5000) / 5000 AS p", "int(id % 7 = 0) AS y")
+    text = lambda df: df._jdf.queryExecution().analyzed().toString()
+    few, many = (ordered_scan(rows, ["g"], [("p", False), ("sub_id", True)], sums=["y"], partitions=n) for n in (4, 64))
+    assert many.count() == 20_000 and abs(len(text(many)) - len(text(few))) < 200
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        for found in (metrics.gains_table(rows, ["g"]), metrics.calibration_bins(rows, ["g"]), metrics.classification_metrics(rows, ["g"])):
+            assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
