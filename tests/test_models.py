@@ -27,6 +27,12 @@ def test_boosted_beats_chance_and_the_rule(spark, ctx):
     assert M.threshold_metrics(logit.withColumn("g", F.lit(1)), ["g"]).first()["roc_auc"] > 0.5
 
 
+def test_growth_ends_after_the_patience():
+    assert ML.best_round([5, 4, 3, 3, 4, 2], 3) == 6
+    assert ML.best_round([5, 4, 3, 3, 4, 4, 2], 3) == 3
+    assert ML.best_round([1], 3) == 1
+
+
 def test_same_seed_same_model(spark, ctx):
     train = ctx.snapshots.filter(F.col("split") == "train")
     params = ML.BoostParams(max_iter=5, min_rows_per_leaf=20, seed=3)
