@@ -9,13 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock (timestamps are zone-less), adaptive query
-# execution for runtime coalescing, broadcast conversion and skew-join splitting.
+# execution for runtime coalescing, broadcast conversion and skew-join splitting. Recording the
+# Python call site of every expression doubles the time to build a plan, so it is off.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
