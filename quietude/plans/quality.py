@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +63,10 @@ def gate_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: s
     Returns the written issues with `passed` on every row.
     """
     issues_path, stats_path = f"{output_dir}/issues", f"{output_dir}/table_stats"
-    K.all_issues(spark, tables, only).write.mode("overwrite").parquet(issues_path)
-    K.table_stats(spark, tables, only).write.mode("overwrite").parquet(stats_path)
+    with ThreadPoolExecutor(1) as beside:
+        stats = beside.submit(lambda: K.table_stats(spark, tables, only).write.mode("overwrite").parquet(stats_path))
+        K.all_issues(spark, tables, only).write.mode("overwrite").parquet(issues_path)
+        stats.result()
     written = spark.read.parquet(issues_path)
     errors = written.filter(F.col("severity") == K.ERROR).count()
     passed = errors == 0

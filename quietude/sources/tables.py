@@ -7,6 +7,8 @@ absent from the returned dict, so jobs can degrade gracefully.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_TABLES = ("subscribers", "usage_monthly", "recharges")
@@ -42,12 +44,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | N
 
 def load_tables(spark: SparkSession, source_dir: str, names=CANONICAL_TABLES) -> dict[str, DataFrame]:
     """Read the named tables that exist; absent ones are left out of the dict."""
-    tables = {}
-    for name in names:
-        df = read_table(spark, source_dir, name)
-        if df is not None:
-            tables[name] = df
-    return tables
+    # each read waits for the footer of a file
+    with ThreadPoolExecutor(len(names)) as pool:
+        found = pool.map(lambda name: read_table(spark, source_dir, name), names)
+        return {name: df for name, df in zip(names, found) if df is not None}
 
 
 def require(tables: dict[str, DataFrame], *names: str) -> list[DataFrame]:
