@@ -124,6 +124,17 @@ def test_mix_comes_near_its_targets(spark, odd_documents, no_documents):
     assert mixing.mixed_sources(spark, no_documents).count() == 0
 
 
+def test_small_sources_reach_their_targets_beside_large_ones(spark):
+    sizes = {"a": 6_000_000, "b": 300, "c": 1_100, "d": 18_000_000, "e": 7}
+    docs = spark.range(200).selectExpr("id AS doc_id", "array('a', 'b', 'c', 'd', 'e')[id % 5] AS source").join(
+        spark.createDataFrame([(s, -(-n // 40)) for s, n in sizes.items()], "source string, words long"), "source").selectExpr(
+        "doc_id", "source", "repeat('w ', cast(words AS int)) AS text")
+    got = mixing.mixed_sources(spark, docs).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(got) == 5
+    for r in got:
+        assert r["taken"] == pytest.approx(r["target"], rel=0.005, abs=5)
+
+
 # made-up pages: one with an article, one whose sidebar is longer than its article, and odd ones
 ARTICLE = ("<html><head><title>T</title></head><body><header>Top</header><nav><a href='/'>Home</a></nav>"
            "<div class='story-12'><h1>Head&amp;line</h1><p>First  part<br>goes on <b>here</b>.<p>{}</div>"
