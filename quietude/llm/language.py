@@ -16,7 +16,7 @@ from quietude.session import ship_package
 
 DIMENSIONS = 1024
 CLASSES = 64  # letters a-z, 37 classes for all other letters by code point, and 0 for what stands between words
-TRAINING_DOCS = 20_000
+TRAINING_DOCS = 20_000  # labelled documents per language at most
 UNKNOWN = "und"
 CODES_AT_ONCE = 500_000
 
@@ -44,8 +44,11 @@ def _trigrams(text: str) -> np.ndarray:
     return (codes[:-2] * CLASSES + codes[1:-1]) * CLASSES + codes[2:] if codes.any() else codes[:0]
 
 
-def profiles(texts: list[str]) -> np.ndarray:
-    """One row per text: the sum (bundle) of its trigrams' vectors, each the product (binding) of its shifted letters."""
+def profiles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """One row per text: the sum (bundle) of its trigrams' vectors, each the product (binding) of its shifted letters.
+
+    The second array tells how many different trigrams each text has.
+    """
     grams = [_trigrams(t) for t in texts]
     place = np.zeros(CLASSES ** 3, np.int32)
     flat = np.concatenate(grams) if grams else np.zeros(0, np.int32)
@@ -56,7 +59,8 @@ def profiles(texts: list[str]) -> np.ndarray:
     counts = np.bincount(owner * max(1, len(used)) + place[flat], minlength=len(texts) * max(1, len(used)))
     first, second, third = _letter_vectors()
     bound = first[used // CLASSES ** 2] * second[used // CLASSES % CLASSES] * third[used % CLASSES]
-    return counts.reshape(len(texts), -1)[:, :len(used)].astype(np.float32) @ bound.astype(np.float32)
+    counts = counts.reshape(len(texts), -1)[:, :len(used)]
+    return counts.astype(np.float32) @ bound.astype(np.float32), np.count_nonzero(counts, axis=1)
 
 
 def _groups(texts: list[str]):
@@ -71,24 +75,30 @@ def _groups(texts: list[str]):
         yield first, texts[first:]
 
 
+def _labelled_sample(docs: DataFrame, training_docs: int) -> DataFrame:
+    """Rows (lang, text): about `training_docs` labelled documents of each language, or all it has.
+
+    Drawn by a hash of id and text, so reruns agree and rows without an id are drawn one by one.
+    """
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    shares = labelled.groupBy("lang").agg((F.lit(training_docs) / F.count(F.lit(1))).alias("share"))
+    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("lang")), F.lit(1_000_000_000)) < F.col("share") * 1_000_000_000
+    return labelled.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")
+
+
 def language_prototypes(spark: SparkSession, docs: DataFrame, training_docs: int = TRAINING_DOCS) -> dict[str, np.ndarray]:
-    """The mean direction of each language's profiles, from at most about `training_docs` labelled documents.
+    """The mean direction of each language's profiles, from at most about `training_docs` documents of each.
 
-    docs needs doc_id, text and lang; rows without text or lang are left out. The sample is drawn by a
-    hash of the id, so reruns agree.
+    docs needs doc_id, text and lang; rows without text or lang are left out.
     """
     ship_package(spark)
-    labelled = docs.where("lang is not null and text is not null")
-    rows = labelled.count()
-    share = min(1.0, training_docs / max(1, rows))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("lang")), F.lit(1_000_000)) < share * 1_000_000)
 
     def sums(batches):
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             langs, texts = (batch.column(i).to_pylist() for i in (0, 1))
             for first, group in _groups(texts):
-                found = profiles(group)
+                found, _ = profiles(group)
                 found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
                 for lang in set(langs[first:first + len(group)]):
                     own = [i for i in range(len(group)) if langs[first + i] == lang]
@@ -101,7 +111,7 @@ def language_prototypes(spark: SparkSession, docs: DataFrame, training_docs: int
         return pa.table({"lang": table["lang"][:1], "profile": pa.array([summed.tolist()], pa.list_(pa.float64()))})
 
     kind = "lang string, profile array<double>"
-    merged = sample.select("lang", "text").mapInArrow(sums, kind).groupBy("lang").applyInArrow(merge, kind)
+    merged = _labelled_sample(docs, training_docs).mapInArrow(sums, kind).groupBy("lang").applyInArrow(merge, kind)
     found = {r["lang"]: np.array(r["profile"]) for r in merged.collect()}
     return {k: v / np.linalg.norm(v) for k, v in sorted(found.items()) if np.linalg.norm(v) > 0}
 
@@ -135,7 +145,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, held_out: Column |
             texts = [t or "" for t in batch.column(2).to_pylist()]
             langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             for first, group in _groups(texts) if names else ():
-                found = profiles(group)
+                found, _ = profiles(group)
                 norms = np.linalg.norm(found, axis=1, keepdims=True)
                 away = found / np.maximum(norms, 1e-9) - shared
                 cosine = away @ centred.T / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)

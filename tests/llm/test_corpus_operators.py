@@ -182,6 +182,16 @@ def test_language_on_held_out_texts(spark, sf_mid):
     assert len(got) > 100 and np.mean([r["lang_pred"] == r["lang"] for r in got]) > 0.98
 
 
+def test_rare_languages_are_learnt_beside_a_frequent_one(spark):
+    # made-up texts: many English ones and three in Finnish
+    common = spark.range(3000).selectExpr("id AS doc_id", "concat('the river runs through the old town ', id) AS text", "'en' AS lang")
+    rare = spark.createDataFrame([(5000 + i, t, "fi") for i, t in enumerate([
+        "joki virtaa vanhan kaupungin halki", "talvella järvi on jäässä ja metsä hiljaa", "kaupungin talot ovat vanhoja"])], common.schema)
+    assert set(language.language_prototypes(spark, common.union(rare), 20)) == {"en", "fi"}
+    got = language.identify_languages(spark, common.union(rare), training_docs=20).where("doc_id >= 5000").collect()
+    assert [r["lang_pred"] for r in got] == ["fi"] * 3
+
+
 def test_language_of_odd_texts(spark, odd_documents, no_documents):
     got = language.identify_languages(spark, odd_documents).collect()
     assert len(got) == odd_documents.count() and all(0 <= r["score"] <= 1 for r in got)
