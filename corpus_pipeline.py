@@ -24,24 +24,32 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.quality_scores(spark, docs, labels, carry=COLUMNS).where("predicted = 1").select("doc_id", *COLUMNS)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Give each row a key of its own, `row`, as ids may be missing or repeated; written, so that keys stay as they are."""
+    return settle(spark, docs.select("doc_id", *COLUMNS, F.monotonically_increasing_id().alias("row")), "keyed")
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(spark, docs).where("not doc_id <=> component_id")
-    copies = lookup(settle(spark, groups.select("doc_id"), "copies"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti").select("doc_id", *COLUMNS)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    keyed = with_row_keys(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), "row")
+    groups = simhash.near_duplicates(spark, keyed.select(place.alias("doc_id"), "text"))
+    copies = lookup(settle(spark, groups.where("doc_id.row <> component_id.row").select("doc_id.row"), "copies"))
+    return keyed.join(copies, "row", "left_anti").select("doc_id", *COLUMNS)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source gives about its target share of words.
 
     A document of which the mix takes a part of a reading is given that reading with the part as chance,
-    drawn from its id.
+    drawn from its id and text.
     """
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("reading")), F.lit(1_000_000)) / 1_000_000
-    readings = mixing.mixed_sources(spark, docs).where("taken > 0").select(
-        F.col("doc_id").alias("taken_id"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("times"))
+    keyed = with_row_keys(spark, docs)
+    chance = F.pmod(F.xxhash64("doc_id", "text", F.lit("reading")), F.lit(1_000_000)) / 1_000_000
+    readings = mixing.mixed_sources(spark, keyed.withColumn("chance", chance), carry=["row", "chance"]).where(
+        "taken > 0").select("row", F.floor(F.col("taken") / F.col("size") + F.col("chance")).cast("int").alias("times"))
     some = lookup(settle(spark, readings.where("times > 0"), "readings"))
-    return docs.join(some, docs["doc_id"].eqNullSafe(some["taken_id"])).withColumn(
+    return keyed.join(some, "row").withColumn(
         "reading", F.explode(F.sequence(F.lit(1), "times"))).select("doc_id", *COLUMNS)
 
 

@@ -83,8 +83,8 @@ def mix_schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
 def mixed_sources(spark: SparkSession, docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Mix all documents to their sources' target weights and tell how many words each one gives.
 
-    The words of a source, its documents shuffled by a hash of their ids, form one stream that is cut
-    into blocks; the schedule reads blocks in order, and a document gives the words it has in the
+    The words of a source, its documents shuffled by a hash of their ids (or texts, without an id), form one
+    stream that is cut into blocks; the schedule reads blocks in order, and a document gives the words it has in the
     blocks read, once per reading.
 
     Returns doc_id, source, size, source_size, target and taken. A null or empty text has size 0 and
@@ -95,7 +95,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, carry: Sequence[str] = (
     kept = [f"_{c}" for c in carry]
     facts = settle(spark, docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)), F.lit("mix")).alias("h"),
+        F.xxhash64(F.coalesce(F.col("doc_id"), F.xxhash64("text")), F.lit("mix")).alias("h"),
         *[F.col(c).alias(k) for c, k in zip(carry, kept)]), "mix-facts")
     rows, total = facts.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     order = Window.partitionBy(F.lit(0)).orderBy(F.col("source").isNull(), "source")

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -19,5 +21,25 @@ def test_stages_keep_columns_and_take_effect(spark, odd_documents, tmp_path):
     assert docs.count() >= 1
 
 
+def numbered(spark, rows):
+    """Documents (id, text, source) with the columns that the stages carry."""
+    return spark.createDataFrame([(i, t, "en", s, len(t)) for i, t, s in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+
+
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    unique = [f"{a} {b} {a}{b} stands {b}{b} alone {a}{a} here {b}{a}" for a in ("oak", "elm", "fir") for b in ("sun", "fog", "ice")]
+    copy = "These words were written down more than once."
+    rows = [(None, t, "a") for t in unique] + [(None, copy, "a"), (7, copy, "a"), (7, copy, "a"), (9, copy, "a")]
+    got = corpus_pipeline.without_near_duplicates(spark, numbered(spark, rows), "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in got) == Counter([(None, t) for t in unique] + [(7, copy)])
+
+
+def test_mixing_reads_rows_of_one_id_apart(spark):
+    rows = [(None if i % 2 else 5, f"text number {i} of this source", "ab"[i % 4 // 2]) for i in range(400)]
+    got = Counter(r["text"] for r in corpus_pipeline.mixed(spark, numbered(spark, rows), "").collect())
+    assert max(got.values()) <= 3 and 380 <= sum(got.values()) <= 420
+
+
 def test_run_on_documents_of_a_folder(spark, sf_small):
     assert corpus_pipeline.run(spark, sf_small).count() > 100
