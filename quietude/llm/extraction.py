@@ -34,13 +34,17 @@ NAME_PART = re.compile(r"[a-z]+")
 
 @dataclass
 class Container:
-    """A part of a page that may hold the article: its path, its parent and the text directly in its blocks."""
+    """A part of a page: its path, its parent and the length of the text directly in its blocks.
+
+    apart marks what looks like a side part.
+    """
 
     path: str
     parent: int
     own: int = 0
     linked: int = 0
     apart: bool = False
+    article: bool = False
 
 
 @dataclass
@@ -62,29 +66,34 @@ def _is_apart(tag: str, names: dict[str, str], inside_article: bool) -> bool:
 
 
 def read_page(source: str) -> Page:
-    """Split a page into containers and blocks; text outside an article's reach (menus, forms, ...) is left out.
+    """Split a page into containers and blocks. Side parts (menus, forms, ...) are containers that are marked as such.
 
     Unclosed and misplaced tags are tolerated: a closing tag ends everything opened since its partner,
     and one without a partner is ignored.
     """
     page, at = Page(), 0
-    stack: list[tuple[str, int, bool]] = []  # tag, container, whether it stands apart
-    container, apart, link = 0, False, 0
+    stack: list[tuple[str, int]] = []  # tag, container
+    container, link, linked = 0, 0, 0
     text: list[str] = []
 
     def close_block():
+        nonlocal linked
         joined = SPACE.sub(" ", "".join(text)).strip()
         text.clear()
         if joined:
             page.blocks.append((container, joined))
-            page.containers[container].own += len(joined)
+            holder = page.containers[container]
+            holder.own += len(joined)
+            holder.linked += linked
+        linked = 0
 
     def add(part: str):
-        if part and not apart:
+        nonlocal linked
+        if part:
             part = entities.unescape(part)
             text.append(part)
             if link:
-                page.containers[container].linked += len(part)
+                linked += len(part)
 
     while match := TOKEN.search(source, at):
         add(source[at:match.start()])
@@ -100,7 +109,7 @@ def read_page(source: str) -> Page:
                 place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
                 if place is not None:
                     del stack[place:]
-                    _, container, apart = stack[-1] if stack else ("", 0, False)
+                    container = stack[-1][1] if stack else 0
             continue
         if tag in RAW:
             if not match[3].endswith("/"):
@@ -119,28 +128,46 @@ def read_page(source: str) -> Page:
             continue
         if tag == "p" and stack and stack[-1][0] == "p" or tag == "li" and stack and stack[-1][0] == "li":
             stack.pop()
-            _, container, apart = stack[-1] if stack else ("", 0, False)
+            container = stack[-1][1] if stack else 0
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(match[3])}
-        apart = apart or _is_apart(tag, names, any(s[0] in ("article", "main") for s in stack))
-        if tag in CONTAINERS and not apart:
+        apart = _is_apart(tag, names, any(s[0] in ("article", "main") for s in stack))
+        if tag in CONTAINERS or apart:
             kinds = sorted({re.sub(r"\d+", "#", c) for c in names.get("class", "").lower().split()})
             parent = page.containers[container]
-            page.containers.append(Container(f"{parent.path}>{'.'.join([tag, *kinds])}", container))
+            page.containers.append(Container(f"{parent.path}>{'.'.join([tag, *kinds])}", container, apart=apart,
+                                             article=tag in ("article", "main")))
             container = len(page.containers) - 1
-        stack.append((tag, container, apart))
+        stack.append((tag, container))
     add(source[at:])
     close_block()
     return page
 
 
+def _left_out(page: Page) -> list[bool]:
+    """Which containers are side parts or stand in one.
+
+    What looks like a side part but holds an article or most of the page's unlinked text is only a wrapper.
+    """
+    prose = [max(0, c.own - 2 * c.linked) for c in page.containers]
+    article = [c.article for c in page.containers]
+    for i in range(len(page.containers) - 1, 0, -1):
+        above = page.containers[i].parent
+        prose[above] += prose[i]
+        article[above] |= article[i]
+    out: list[bool] = []
+    for i, part in enumerate(page.containers):
+        out.append(part.parent >= 0 and out[part.parent] or part.apart and not article[i] and 2 * prose[i] <= prose[0])
+    return out
+
+
 def container_scores(page: Page) -> dict[str, float]:
     """How well each generalised path fits as the article: unlinked text in it, half of it credited to the parent.
 
     The scores of a page add up to 1, so every page has the same say.
     """
     scores: dict[str, float] = {}
-    for part in page.containers:
-        worth = max(0, part.own - 2 * part.linked)
+    for part, out in zip(page.containers, _left_out(page)):
+        worth = 0 if out else max(0, part.own - 2 * part.linked)
         if worth:
             scores[part.path] = scores.get(part.path, 0) + worth
             if part.parent >= 0:
@@ -154,15 +181,19 @@ def container_scores(page: Page) -> dict[str, float]:
 
 
 def main_text(source: str, path: str | None) -> str:
-    """The blocks in all containers of the given path, or of the page's own best one if it has none there."""
+    """The blocks in all containers of the given path, or of the page's own best one if it has none there.
+
+    Side parts in them are left out, but for those on the way to the path.
+    """
     page = read_page(source)
     if not any(c.path == path for c in page.containers):
         own = container_scores(page)
         path = max(own, key=lambda p: (own[p], p)) if own else ""
-    inside = []
+    inside, out = [], []
     for part in page.containers:
         inside.append(part.path == path or part.parent >= 0 and inside[part.parent])
-    return "\n".join(text for container, text in page.blocks if inside[container])
+        out.append(part.parent >= 0 and out[part.parent] or part.apart and not f"{path}>".startswith(f"{part.path}>"))
+    return "\n".join(text for container, text in page.blocks if inside[container] and not out[container])
 
 
 def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:

@@ -157,6 +157,23 @@ def test_pages_of_a_host_agree_on_the_container(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def texts_of_pages(spark, pages):
+    """Main texts of made-up pages of one host."""
+    table = spark.createDataFrame([(i, f"https://made-up.example/{i}", p) for i, p in enumerate(pages)],
+                                  "page_id long, url string, html string")
+    return [r["text"] for r in extraction.extract_pages(spark, table).orderBy("page_id").collect()]
+
+
+def test_articles_in_wrappers_that_look_like_side_parts(spark):
+    long = ("A sentence of the article. " * 20).strip()
+    inner = "<nav><a href='/'>Home</a></nav><div class=text><p>{}</p></div><div class=comments><p>{}</p></div>"
+    for wrapper in ("<form action='/x'>{}</form>", "<div class='content has-sidebar'>{}</div>", "<div class=no-sidebar>{}</div>"):
+        page = f"<body>{wrapper.format(inner)}<footer>The end of the page</footer></body>"
+        got = texts_of_pages(spark, [page.format(long, "Nice!")] * 4 + [page.format("Brief.", "A long comment on it. " * 9)])
+        assert got == [long] * 4 + ["Brief."]
+    assert texts_of_pages(spark, [f"<body><form><article><p>{long}</p></article></form></body>"]) == [long]
+
+
 def test_quality_on_held_out_texts(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
