@@ -29,20 +29,23 @@ CONTAINERS = frozenset("html body main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset("""address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
 header hgroup hr li ol p pre summary table tbody tfoot th thead tr ul""".split()) | APART
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAME_PART = re.compile(r"[a-z]+")
+PROSE_WORDS = 5  # of a block that is more than a label
 
 
 @dataclass
 class Container:
     """A part of a page: its path, its parent and the length of the text directly in its blocks.
 
-    apart marks what looks like a side part.
+    fluent counts what is unlinked and a heading or prose; apart marks what looks like a side part.
     """
 
     path: str
     parent: int
     own: int = 0
     linked: int = 0
+    fluent: int = 0
     apart: bool = False
     article: bool = False
 
@@ -85,6 +88,8 @@ def read_page(source: str) -> Page:
             holder = page.containers[container]
             holder.own += len(joined)
             holder.linked += linked
+            if stack and stack[-1][0] in HEADINGS or joined.count(" ") >= PROSE_WORDS - 1:
+                holder.fluent += max(0, len(joined) - 2 * linked)
         linked = 0
 
     def add(part: str):
@@ -180,19 +185,53 @@ def container_scores(page: Page) -> dict[str, float]:
     return {path: score / total for path, score in scores.items()}
 
 
-def main_text(source: str, path: str | None) -> str:
+def wider_votes(page: Page) -> dict[str, int]:
+    """For each path, whether its parent adds to the article: 1 if what it has beside the path is mostly headings and prose, else -1.
+
+    Paths whose parent has no other text are left out.
+    """
+    text = [[0, 0] if out else [c.own, c.fluent] for c, out in zip(page.containers, _left_out(page))]
+    total: dict[str, list[int]] = {}
+    for i in range(len(page.containers) - 1, -1, -1):
+        part = page.containers[i]
+        known = total.setdefault(part.path, [0, 0])
+        for k in (0, 1):
+            known[k] += text[i][k]
+            if part.parent >= 0:
+                text[part.parent][k] += text[i][k]
+    votes = {}
+    for path, (own, fluent) in total.items():
+        above = total.get(path.rpartition(">")[0]) if path else None
+        if own and above and above[0] > own:
+            votes[path] = 1 if 2 * (above[1] - fluent) > above[0] - own else -1
+    return votes
+
+
+def widened(path: str, votes: dict[str, float]) -> str:
+    """The highest ancestor that the votes lead to from a path, or the path itself."""
+    best = path
+    while path and votes.get(path, 0) >= 0:
+        above = path.rpartition(">")[0]
+        if votes.get(path, 0) > 0:
+            best = above
+        path = above
+    return best
+
+
+def main_text(source: str, core: str | None, path: str | None) -> str:
     """The blocks in all containers of the given path, or of the page's own best one if it has none there.
 
-    Side parts in them are left out, but for those on the way to the path.
+    Side parts in them are left out, but for those on the way to the core, the path with most of the text.
     """
     page = read_page(source)
-    if not any(c.path == path for c in page.containers):
+    if core is None or not any(c.path == path for c in page.containers):
         own = container_scores(page)
-        path = max(own, key=lambda p: (own[p], p)) if own else ""
+        core = max(own, key=lambda p: (own[p], p)) if own else ""
+        path = widened(core, wider_votes(page))
     inside, out = [], []
     for part in page.containers:
         inside.append(part.path == path or part.parent >= 0 and inside[part.parent])
-        out.append(part.parent >= 0 and out[part.parent] or part.apart and not f"{path}>".startswith(f"{part.path}>"))
+        out.append(part.parent >= 0 and out[part.parent] or part.apart and not f"{core}>".startswith(f"{part.path}>"))
     return "\n".join(text for container, text in page.blocks if inside[container] and not out[container])
 
 
@@ -200,8 +239,9 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Extract the main text of every page.
 
     Every page scores its containers and votes for their paths of tags and classes, digits left out.
-    Votes are summed per host, and the winning path says where the pages of that host have their
-    article. Pages without that path use their own best container.
+    Votes are summed per host, and the winning path says where the pages of that host have most of their
+    article. Ancestors whose further text is mostly headings and prose on most pages, such as a title or a lead,
+    belong to it. Pages without that path use their own best container.
 
     Returns page_id, url, text and n_chars. Blocks are joined by a line feed; white space within a block
     becomes one space. Null or empty html gives an empty text; a null url is a host of its own; repeated rows
@@ -213,23 +253,38 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
     def vote(batches):
         for batch in batches:
-            total: dict[tuple[str, str], float] = {}
+            total: dict[tuple[str, str], list[float]] = {}
             for name, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for path, score in container_scores(read_page(source)).items():
-                    total[name, path] = total.get((name, path), 0) + score
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in total], pa.string()), pa.array(
-                [k[1] for k in total], pa.string()), pa.array(list(total.values()), pa.float64())], ["host", "path", "votes"])
-
-    votes = hosted.select("host", "html").mapInArrow(vote, "host string, path string, votes double").groupBy(
-        "host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
-    winners = settle(spark, votes.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path")), "host-paths")
+                page = read_page(source)
+                for i, found in enumerate((container_scores(page), wider_votes(page))):
+                    for path, score in found.items():
+                        total.setdefault((name, path), [0.0, 0.0])[i] += score
+            yield pa.RecordBatch.from_arrays([
+                pa.array([k[0] for k in total], pa.string()), pa.array([k[1] for k in total], pa.string()),
+                *[pa.array([v[i] for v in total.values()], pa.float64()) for i in (0, 1)]], ["host", "path", "votes", "wider"])
+
+    def widen(batches):
+        for batch in batches:
+            paths = [widened(core, {s["path"]: s["wider"] for s in steps}) for core, steps in zip(
+                batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(paths, pa.string())],
+                                             ["host", "core", "path"])
+
+    votes = settle(spark, hosted.select("host", "html").mapInArrow(
+        vote, "host string, path string, votes double, wider double").groupBy("host", "path").agg(
+        F.round(F.sum("votes"), 6).alias("votes"), F.sum("wider").alias("wider")), "host-votes")
+    cores = votes.where("votes > 0").groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("core"))
+    # the steps from the core to the root of the page
+    steps = votes.join(cores, "host").where(F.startswith(F.concat("core", F.lit(">")), F.concat("path", F.lit(">"))))
+    winners = settle(spark, steps.groupBy("host", "core").agg(F.collect_list(F.struct("path", "wider")).alias("steps"))
+                     .mapInArrow(widen, "host string, core string, path string"), "host-paths")
 
     def extract(batches):
         for batch in parts(batches):
-            texts = [main_text(s, p) for s, p in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [main_text(*page) for page in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(
                 [len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(lookup(winners), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return hosted.join(lookup(winners), "host", "left").select("page_id", "url", "html", "core", "path").mapInArrow(
         extract, f"page_id {kind}, url string, text string, n_chars long")

@@ -164,6 +164,15 @@ def texts_of_pages(spark, pages):
     return [r["text"] for r in extraction.extract_pages(spark, table).orderBy("page_id").collect()]
 
 
+def test_title_and_lead_beside_the_body_belong_to_the_article(spark):
+    long = ("A sentence of the article. " * 20).strip()
+    page = ("<body><nav><a href='/'>Home</a></nav><div class=post><h1>Title {0}</h1><div class=lead>What the article number {0} "
+            "is about.</div><div class=body><p>{1}</p></div><div class=tags><a href='/t'>One tag</a></div></div>"
+            "<div class=more><a href='/a'>Another article to read</a> <a href='/b'>And one more of them</a></div></body>")
+    for i, text in enumerate(texts_of_pages(spark, [page.format(i, long) for i in range(4)])):
+        assert text.startswith(f"Title {i}\nWhat the article number {i} is about.\n{long}") and "Another" not in text
+
+
 def test_articles_in_wrappers_that_look_like_side_parts(spark):
     long = ("A sentence of the article. " * 20).strip()
     inner = "<nav><a href='/'>Home</a></nav><div class=text><p>{}</p></div><div class=comments><p>{}</p></div>"
