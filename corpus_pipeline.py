@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from quietude.llm import language, mixing, packing, quality, simhash
 from quietude.llm.shared import lookup, settle
 
-LEAST_SCORE = 0.4  # of the language operator; texts of a few words in a known language lie above
 COLUMNS = ("text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every language that the labels name."""
-    found = language.identify_languages(spark, docs, carry=COLUMNS)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("doc_id", *COLUMNS)
+    return language.identify_languages(spark, docs, carry=COLUMNS, judge=True).where("known").select("doc_id", *COLUMNS)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ CLASSES = 64  # letters a-z, 37 classes for all other letters by code point, and
 TRAINING_DOCS = 20_000  # labelled documents per language at most
 UNKNOWN = "und"
 CODES_AT_ONCE = 500_000
+VARIETIES = 19  # classes of texts by the binary logarithm of how many different trigrams they have
+LEAST_TEXTS = 20  # from which a class's usual likeness is learnt
+DEVIATIONS = 4  # below the mean, from which a likeness is too low for the language
 
 
 @lru_cache(1)
@@ -116,8 +119,50 @@ def language_prototypes(spark: SparkSession, docs: DataFrame, training_docs: int
     return {k: v / np.linalg.norm(v) for k, v in sorted(found.items()) if np.linalg.norm(v) > 0}
 
 
+def least_likeness(docs: DataFrame, prototypes: dict[str, np.ndarray], training_docs: int = TRAINING_DOCS) -> np.ndarray:
+    """How near a text must come to its language's prototype to be taken for that language.
+
+    One row per prototype and one column per variety of texts, as few different trigrams resemble a
+    language less. A level lies DEVIATIONS standard deviations below the mean cosine of the labelled
+    documents, and at half of it at most, as lists and the like lie far below the many plain texts; where a language has too few of them, those of all languages count, and then the level of less varied texts.
+    """
+    names = list(prototypes)
+    directions = np.array(list(prototypes.values())).reshape(-1, DIMENSIONS)
+
+    def sums(batches):
+        total = np.zeros((len(names), VARIETIES, 3))
+        for batch in batches:
+            langs, texts = (batch.column(i).to_pylist() for i in (0, 1))
+            for first, group in _groups(texts):
+                found, different = profiles(group)
+                for i in np.flatnonzero(different):
+                    if langs[first + i] in prototypes:
+                        own = names.index(langs[first + i])
+                        near = found[i] @ directions[own] / max(np.linalg.norm(found[i]), 1e-9)
+                        total[own, int(np.log2(different[i]))] += 1, near, near * near
+        own, variety = np.nonzero(total[:, :, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(variety), *map(pa.array, total[own, variety].T.copy())],
+                                         ["own", "variety", "n", "near", "squares"])
+
+    total = np.zeros((len(names), VARIETIES, 3))
+    for r in _labelled_sample(docs, training_docs).mapInArrow(
+            sums, "own long, variety long, n double, near double, squares double").groupBy("own", "variety").agg(
+            F.sum("n"), F.sum("near"), F.sum("squares")).collect():
+        total[r[0], r[1]] = r[2:]
+    levels = np.full((len(names), VARIETIES), -1.0)
+    for own in range(len(names)):
+        for variety in range(VARIETIES):
+            n, near, squares = next((t for t in (total[own, variety], total[:, variety].sum(0)) if t[0] >= LEAST_TEXTS), (0, 0, 0))
+            if n:
+                usual, spread = near / n, np.sqrt(max(0.0, squares / n - (near / n) ** 2))
+                levels[own, variety] = min(usual / 2, usual - DEVIATIONS * spread)
+            elif variety:
+                levels[own, variety] = levels[own, variety - 1]
+    return levels
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, held_out: Column | None = None,
-                       training_docs: int = TRAINING_DOCS, carry: Sequence[str] = ()) -> DataFrame:
+                       training_docs: int = TRAINING_DOCS, carry: Sequence[str] = (), judge: bool = False) -> DataFrame:
     """Predict the language of every whole text.
 
     The profile of a text is compared with each language's prototype by cosine, after the mean of the
@@ -128,32 +173,41 @@ def identify_languages(spark: SparkSession, docs: DataFrame, held_out: Column |
     are null or have no letter, and all texts if no label was given, get `und` with score 0; repeated
     rows are scored alike; an empty table gives an empty result. Other columns are ignored,
     but for those named in `carry`, which are returned as they are.
+
+    The score only compares the known languages with each other. With `judge`, a last column `known` tells whether
+    the text is as near to the predicted language as labelled texts are; it is false for `und`.
     """
     held_out = F.lit(False) if held_out is None else held_out
     marked = docs.withColumn("_held_out", F.coalesce(held_out, F.lit(False)))
     prototypes = language_prototypes(spark, marked.where("not _held_out"), training_docs)
     names = list(prototypes)
+    directions = np.array(list(prototypes.values())).reshape(-1, DIMENSIONS)
+    levels = least_likeness(marked.where("not _held_out"), prototypes, training_docs) if judge and names else None
     shared = np.mean(list(prototypes.values()), axis=0) if len(names) > 1 else np.zeros(DIMENSIONS)
     centred = np.array([p - shared for p in prototypes.values()]).reshape(-1, DIMENSIONS)
     centred /= np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), 1e-9)
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("held_out", T.BooleanType()), T.StructField(
-        "lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), *[docs.schema[c] for c in carry]])
+        "lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), *[docs.schema[c] for c in carry],
+        *([T.StructField("known", T.BooleanType())] if judge else [])])
 
     def predict(batches):
         for batch in parts(batches):
             texts = [t or "" for t in batch.column(2).to_pylist()]
-            langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            langs, scores, known = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
             for first, group in _groups(texts) if names else ():
-                found, _ = profiles(group)
+                found, different = profiles(group)
                 norms = np.linalg.norm(found, axis=1, keepdims=True)
                 away = found / np.maximum(norms, 1e-9) - shared
                 cosine = away @ centred.T / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
                 for i in np.flatnonzero(norms[:, 0] > 0):
                     best = int(cosine[i].argmax())
                     langs[first + i], scores[first + i] = names[best], min(1.0, max(0.0, (1 + cosine[i, best]) / 2))
+                    if judge:
+                        known[first + i] = found[i] @ directions[best] / norms[i, 0] >= levels[best, int(np.log2(different[i]))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(langs, pa.string()),
-                                              pa.array(scores), *batch.columns[3:]], schema.names)
+                                              pa.array(scores), *batch.columns[3:], *([pa.array(known)] if judge else [])],
+                                             schema.names)
 
     return marked.select("doc_id", "_held_out", F.col("text"), *[F.col(c).alias(f"_{c}") for c in carry]).mapInArrow(
         predict, schema)

@@ -27,6 +27,22 @@ def numbered(spark, rows):
                                  "doc_id long, text string, lang string, source string, n_chars int")
 
 
+def test_texts_unlike_every_known_language_are_dropped(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", *corpus_pipeline.COLUMNS)
+    finnish = ("Joki virtaa hiljaa vanhan kaupungin halki, ja talvella järvet jäätyvät niin paksulti, että niiden yli voi "
+               "kävellä. Keväällä lumi sulaa, linnut palaavat etelästä ja ihmiset istuvat taas pitkään ulkona. ")
+    # made-up letters without any language
+    letters = " ".join("".join(chr(97 + (i * i * 7 + j * j * 11 + i * j) % 26) for j in range(3 + i % 6)) for i in range(80))
+    short = docs.where("lang is not null and n_chars > 200").selectExpr(
+        "doc_id + 1000000 AS doc_id", "substring_index(text, ' ', 6) AS text", "CAST(null AS string) AS lang", "source", "n_chars")
+    strange = spark.createDataFrame([(-1, finnish * 3, None, "a", 0), (-2, letters, None, "a", 0)], docs.schema)
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs.union(short).union(strange), sf_mid).collect()}
+    assert not kept & {-1, -2}
+    for clean in (docs.where("lang is not null"), short):
+        ids = {r["doc_id"] for r in clean.where("text rlike '[a-z]{2}'").collect()}
+        assert len(ids & kept) >= 0.995 * len(ids)
+
+
 def test_one_of_each_group_stays_whatever_its_id(spark):
     unique = [f"{a} {b} {a}{b} stands {b}{b} alone {a}{a} here {b}{a}" for a in ("oak", "elm", "fir") for b in ("sun", "fog", "ice")]
     copy = "These words were written down more than once."
