@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietude.llm import (extraction, language, licenses, mixing, packing, quality, sharding, simhash, spotsigs,
-                          vectors)
+from quietude.llm import (audit, extraction, language, licenses, mixing, packing, quality, sharding, simhash, spotsigs,
+                          vectors, window_fit)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,13 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every embedding."""
     return vectors.linked_vectors(spark, _table(spark, folder, "embeddings"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at each step of all their orders, per source."""
+    return audit.audit_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def filled_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in sequences that need no padding."""
+    return window_fit.fill_windows(spark, _table(spark, folder, "documents"))
