@@ -16,7 +16,8 @@ from quietude.llm.shared import parts
 from quietude.session import ship_package
 
 TRAINING_DOCS = 4000  # labelled documents per class at most
-TRAINING_CHARS = 4000  # of each, from its start
+DICTIONARY_DOCS = 500  # of them, for the dictionaries
+PASSAGE_CHARS = 220  # that each of these gives to its dictionary
 DICTIONARY_BYTES = 110_000
 CHUNK_BYTES = (1024, 256)  # of the text and of its shape
 FRAME_BYTES = 9  # what every compressed chunk has beside its content
@@ -89,22 +90,16 @@ class CompressionScore:
         return float(1 / (1 + np.exp(-np.clip(self.weights @ self.differences(text), -30, 30))))
 
 
-def fit(good: list[str], bad: list[str], odds: float | None = None) -> CompressionScore:
-    """Build the dictionaries from every other text of each class and calibrate on the rest by logistic regression.
+def dictionaries(good: list[str], bad: list[str]) -> CompressionScore:
+    """A model that can compare sizes but has no calibration yet, from passages of good and of bad texts."""
+    return CompressionScore([tuple(b"\n".join(views(t)[view] for t in texts)[-DICTIONARY_BYTES:] for texts in (good, bad))
+                             for view in (0, 1)])
 
-    odds: good documents for each bad one in the corpus, by default as in the lists given.
-    """
-    def content(texts, view):
-        share = max(200, DICTIONARY_BYTES // max(1, len(texts)))
-        return b"\n".join(views(t[:4 * share])[view][-share:] for t in texts)[-DICTIONARY_BYTES:]
-
-    model = CompressionScore([tuple(content(texts[::2], view) for texts in (good, bad)) for view in (0, 1)])
-    rest = [(t, 1.0) for t in good[1::2]] + [(t, 0.0) for t in bad[1::2]]
-    if not rest:
-        return model
-    x, y = np.array([model.differences(t) for t, _ in rest]), np.array([label for _, label in rest])
-    given = len(good) / max(1, len(bad))
-    weight = np.where(y == 1, (odds or given) / max(given, 1e-9), 1.0)
+
+def calibrate(model: CompressionScore, x: np.ndarray, y: np.ndarray, odds: float) -> None:
+    """Set the model's weights by logistic regression of labels on size differences; odds: good texts for each bad one in the corpus."""
+    given = max(y.sum(), 1) / max(1, len(y) - y.sum())
+    weight = np.where(y == 1, odds / given, 1.0)
     scale = np.maximum(np.abs(x).max(0), 1e-9)
     z, w = x / scale, np.zeros(x.shape[1])
     for _ in range(50):
@@ -112,25 +107,43 @@ def fit(good: list[str], bad: list[str], odds: float | None = None) -> Compressi
         slope = (z * (weight * p * (1 - p))[:, None]).T @ z + RIDGE * np.eye(len(w))
         w += np.linalg.solve(slope, z.T @ (weight * (y - p)) - RIDGE * w)
     model.weights = w / scale
-    return model
 
 
 def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> CompressionScore:
-    """Fit on a sample of labelled documents: at most about `training_docs` per class, `TRAINING_CHARS` characters each.
+    """Fit on a sample of the labelled documents in `docs`: at most about `training_docs` per class.
 
-    labels needs doc_id and quality (0 or 1); other values are left out. The sample is drawn by a hash
-    of the id, so reruns agree.
+    labels needs doc_id and quality (0 or 1); other values are left out. A third of the sample, `DICTIONARY_DOCS` per
+    class at most, gives one passage each to the dictionaries, from any place of the text. The whole texts of the
+    rest are compressed in Spark tasks, and their size differences calibrate the score. The sample is drawn by a
+    hash of the id, so reruns agree.
     """
-    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
     sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    share = F.when(F.col("quality") == 1, min(1.0, training_docs / max(1, sizes.get(1, 0)))).otherwise(
-        min(1.0, training_docs / max(1, sizes.get(0, 0))))
-    picked = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < share * 1_000_000)
-    rows = docs.where("text is not null").select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text")).join(
-        F.broadcast(picked), "doc_id").select("quality", "text", F.xxhash64("doc_id", F.lit("order")).alias("h")).collect()
-    rows.sort(key=lambda r: (r["h"], r["text"]))
-    return fit([r["text"] for r in rows if r["quality"] == 1], [r["text"] for r in rows if r["quality"] == 0],
-               sizes.get(1, 0) / sizes[0] if sizes.get(0) else None)
+
+    def share(most):
+        return F.when(F.col("quality") == 1, min(1.0, most / max(1, sizes.get(1, 0)))).otherwise(min(1.0, most / max(1, sizes.get(0, 0))))
+
+    draw = lambda name: F.pmod(F.xxhash64("doc_id", F.lit(name)), F.lit(1_000_000)) / 1_000_000
+    in_sample = share(training_docs)
+    picked = known.where(draw("quality") < in_sample).withColumn(
+        "teaches", draw("dictionary") < F.least(F.lit(1 / 3), share(DICTIONARY_DOCS) / in_sample))
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    passage = F.expr(f"substring(text, 1 + int(pmod(xxhash64(doc_id, 'place'), greatest(1, length(text) - {PASSAGE_CHARS} + 1))), {PASSAGE_CHARS})")
+    passages = rows.where("teaches").select("quality", passage.alias("text"), F.xxhash64("doc_id", F.lit("order")).alias("h")).collect()
+    passages.sort(key=lambda r: (r["h"], r["text"]))
+    model = dictionaries(*([r["text"] for r in passages if r["quality"] == label] for label in (1, 0)))
+
+    def compare(batches):
+        for batch in parts(batches):
+            found = [model.differences(t).tolist() for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), pa.array(found, pa.list_(pa.float64()))], ["quality", "x"])
+
+    compared = rows.where("not teaches").select("quality", "text").mapInArrow(compare, "quality int, x array<double>").collect()
+    if compared:
+        compared.sort()  # sums of floats depend on their order
+        calibrate(model, np.array([r["x"] for r in compared]), np.array([float(r["quality"]) for r in compared]),
+                  max(sizes.get(1, 0), 1) / max(sizes.get(0, 0), 1))
+    return model
 
 
 def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, held_out: Column | None = None,

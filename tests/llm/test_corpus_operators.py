@@ -189,6 +189,19 @@ def test_quality_on_held_out_texts(spark, sf_mid):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     got = quality.quality_scores(spark, docs, labels, held_out).where("held_out").join(labels, "doc_id").collect()
     assert len(got) > 50 and np.mean([r["predicted"] == r["quality"] for r in got]) > 0.95
+    changed = labels.withColumn("quality", F.when(held_out, 0).otherwise(F.col("quality")).cast("int"))
+    again = {r["doc_id"]: r["score"] for r in quality.quality_scores(spark, docs, changed, held_out).collect()}
+    assert all(again[r["doc_id"]] == r["score"] for r in got)
+
+
+def test_quality_learns_from_the_whole_text(spark):
+    # made-up texts: all begin alike, bad ones turn into noise after 5,000 characters
+    opening = "The river runs past the old houses of the town. " * 105
+    clean, noise = ("Every winter the boats return to the harbour %d. " * 40, "$$ %d @@ win!! 0x0 ;;; " * 80)
+    rows = [(i, opening + " ".join([(clean, noise)[i % 2].replace("%d", str(i * j)) for j in range(4)])) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = quality.quality_scores(spark, docs, docs.selectExpr("doc_id", "int(1 - doc_id % 2) AS quality"), F.col("doc_id") >= 60)
+    assert all(r["predicted"] == 1 - r["doc_id"] % 2 for r in got.where("held_out").collect())
 
 
 def test_quality_of_odd_texts(spark, odd_documents, no_documents):
