@@ -33,8 +33,8 @@ HOLDOUT_SALT = "entity-holdout"
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Boosted-tree settings: most trees, rounds without improvement that end the growth, learning rate,
-    depth, leaf size, row and feature sampling."""
+    """Boosted-tree settings: trees where no validation rows end the growth, rounds without improvement that end it
+    elsewhere, learning rate, depth, leaf size, row and feature sampling."""
 
     max_iter: int = 100
     patience: int = 50
@@ -138,35 +138,15 @@ def tree_matrix(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     return VectorAssembler(inputCols=[f"{c}__x" for c in spec.names], outputCol="features").transform(enc)
 
 
-def best_round(losses: Sequence[float], patience: int) -> int:
-    """The number of trees at the lowest loss; the search ends where `patience` trees in a row bring no lower one."""
-    best = 0
-    for i, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = i
-        elif i - best >= patience:
-            break
-    return best + 1
-
-
-def fit_boosted(train: DataFrame, valid: DataFrame | None, spec: FeatureSpec, label: str = "churn",
-                params: BoostParams = BoostParams(), regression: bool = False):
-    """Boosted trees; with validation rows, only as many as give the lowest loss there."""
-    def matrix(rows):
-        return tree_matrix(rows, spec).select("features", F.col(label).cast("double").alias("_label"))
-
+def fit_boosted(train: DataFrame, spec: FeatureSpec, label: str = "churn", params: BoostParams = BoostParams(),
+                regression: bool = False):
+    """A given number of boosted trees, for small tables without validation rows."""
+    rows = tree_matrix(train, spec).select("features", F.col(label).cast("double").alias("_label"))
     common = dict(featuresCol="features", labelCol="_label", maxIter=params.max_iter, maxDepth=params.max_depth,
                   stepSize=params.step_size, minInstancesPerNode=params.min_rows_per_leaf,
                   subsamplingRate=params.subsample, featureSubsetStrategy=str(params.feature_fraction),
                   maxBins=params.max_bins, seed=params.seed)
-    est = GBTRegressor(**common) if regression else GBTClassifier(lossType="logistic", **common)
-    model = est.fit(matrix(train))
-    if valid is None:
-        return model
-    loss = ("squared",) if regression else ()
-    best = best_round(model.evaluateEachIteration(matrix(valid), *loss), params.patience)
-    # the same seed grows the same trees again
-    return model if best == params.max_iter else est.setMaxIter(best).fit(matrix(train))
+    return (GBTRegressor(**common) if regression else GBTClassifier(lossType="logistic", **common)).fit(rows)
 
 
 def predict(model, df: DataFrame, spec: FeatureSpec, out: str = "p") -> DataFrame:

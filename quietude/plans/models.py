@@ -1,8 +1,8 @@
 """Training and scoring jobs of the churn model, and the queries over their artefacts.
 
 The training context (stacked snapshots of the rolling windows, the split, the encoder and the
-fitted models) is built once per application and source folder and kept as written tables and
-saved models in the shared checkpoint location, so later queries reuse it instead of refitting.
+fitted models) is kept as written tables and saved models in the shared checkpoint location, so later
+queries reuse it instead of refitting, until a file of the source folder changes.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietude.functions.calendar import rolling_windows
 from quietude.functions.frames import small_frame
 from quietude.functions.parsing import json_fields
+from quietude.operators import boosting as B
+from quietude.operators import drift as DR
 from quietude.operators import metrics as M
 from quietude.operators import modeling as ML
 from quietude.operators import registry as R
@@ -31,7 +34,7 @@ from quietude.operators.snapshot import build_snapshots
 from quietude.operators.uplift import qini_coefficient, qini_curve, with_rankings
 from quietude.plans.uplift import campaign_frame_from, choose_campaigns, labellable_campaign_months
 from quietude.session import work_dir
-from quietude.sources.tables import CANONICAL_TABLES, load_tables, path_exists, write_partitioned
+from quietude.sources.tables import CANONICAL_TABLES, fingerprint, load_tables, path_exists, write_partitioned
 
 N_TRAIN, HORIZON = 5, 2
 HOLDOUT_SHARE = 0.1
@@ -39,6 +42,8 @@ TOP_FEATURES = 25
 UPLIFT_MEMBERS = 5
 UPLIFT_SEED = 11
 KEYS = ["sub_id", "snapshot_month"]
+CAMPAIGN_KEYS = ["campaign_month", "sub_id"]
+ARMS = ("treated", "control")
 # Driver families: ordered (prefix, family) rules; the first matching prefix wins.
 FAMILY_RULES = (
     ("rch_", "recharge"), ("days_since_recharge", "recharge"),
@@ -72,6 +77,7 @@ class Prepared:
     """The training table of the rolling windows with its frozen categorical levels and features."""
 
     folder: str
+    tables: dict[str, DataFrame]
     windows: dict
     snapshots: DataFrame
     spec: ML.FeatureSpec
@@ -82,9 +88,8 @@ class Prepared:
 class TrainingContext(Prepared):
     gbt: GBTClassificationModel
     gbt_path: str
-    logistic: object
-    logistic_rows: int
     params: ML.BoostParams
+    data: str  # changes with any value of the training table
 
 
 @dataclass
@@ -96,64 +101,91 @@ class Scorer:
     path: str
     spec: ML.FeatureSpec
     thresholds: dict[str, float]
+    uplift: tuple[GBTRegressionModel, GBTRegressionModel] | None
+    drift_reference: DataFrame
+
+
+@dataclass
+class Decision:
+    """A new version measured beside the standing champion on the same rows, and which of them stands afterwards."""
+
+    challenger: str
+    measured: tuple[float, float]  # average precision and capture at 10 %
+    previous: str | None
+    previous_measured: tuple[float, float]
+    accepted: bool
+
+    @property
+    def champion(self) -> str:
+        return self.challenger if self.accepted else self.previous
 
 
 _PREPARED: dict[tuple, Prepared] = {}
 _CONTEXTS: dict[tuple, TrainingContext] = {}
 _UPLIFT: dict[tuple, DataFrame] = {}
 _LIVE: dict[tuple, DataFrame] = {}
-_SCORED: dict[tuple, DataFrame] = {}
+_LOGISTIC: dict[tuple, object] = {}
+_SCORED: dict[tuple, tuple[DataFrame, Scorer]] = {}
 
 
 def _key(spark: SparkSession, source_dir: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, source_dir, *extra)
+    return (spark.sparkContext.applicationId, source_dir, fingerprint(spark, source_dir), *extra)
 
 
-def training_snapshots(spark: SparkSession, source_dir: str, folder: str, as_of=None):
-    tables = load_tables(spark, source_dir, CANONICAL_TABLES)
-    usage = tables["usage_monthly"]
-    windows = rolling_windows(as_of or latest_month(usage), N_TRAIN, HORIZON)
+def prepare(tables: dict[str, DataFrame], windows: dict, folder: str, exclude: tuple = ()) -> Prepared:
+    """Write the snapshots of the windows' months, tag the split, and freeze the levels of the training rows."""
+    spark = tables["usage_monthly"].sparkSession
     cuts = [*windows["train"], windows["valid"], windows["test"]]
-    path = f"{folder}/snapshots"
-    build_snapshots(tables, cuts).write.mode("overwrite").partitionBy("snapshot_month").parquet(path)
-    return windows, ML.tag_split(spark.read.parquet(path), windows)
+    build_snapshots(tables, cuts).write.partitionBy("snapshot_month").parquet(f"{folder}/snapshots")
+    snaps = ML.tag_split(spark.read.parquet(f"{folder}/snapshots"), windows)
+    train = snaps.filter(F.col("split") == "train")
+    ML.fit_encoder(train.filter(ML.entity_side(F.col("sub_id"), HOLDOUT_SHARE) == "fit")).write.parquet(f"{folder}/encoder")
+    encoder = spark.read.parquet(f"{folder}/encoder")
+    return Prepared(folder, tables, windows, snaps, ML.feature_spec(train, encoder, exclude), encoder)
+
+
+def fit_churn_model(ready: Prepared, params: ML.BoostParams = ML.BoostParams()) -> TrainingContext:
+    """Grow the boosted model until the validation month stops improving; saves it with its features and its rounds."""
+    spark, folder, snaps, spec = ready.snapshots.sparkSession, ready.folder, ready.snapshots, ready.spec
+    grown = B.grow_boosted(snaps.filter(F.col("split") == "train"), snaps.filter(F.col("split") == "valid"), spec, params=params)
+    grown.model.write().save(f"{folder}/boosted")
+    with open_text(spark, f"{folder}/feature_spec.json") as write:
+        write(spec.to_json())
+    with open_text(spark, f"{folder}/training.json") as write:
+        write(json.dumps({"best_round": grown.best, "validation_log_loss": grown.losses}))
+    data = snaps.agg(F.sum(F.xxhash64(*sorted(snaps.columns)).cast("decimal(38,0)"))).first()[0]
+    return TrainingContext(**vars(ready), gbt=grown.model, gbt_path=f"{folder}/boosted", params=params, data=str(data))
 
 
 def prepared(spark: SparkSession, source_dir: str, exclude: tuple = ()) -> Prepared:
     """Snapshots and split for the rolling windows as of the latest month, and the encoder of the training rows."""
     key = _key(spark, source_dir, exclude)
     if key not in _PREPARED:
-        folder = work_dir(spark, "training")
-        windows, snaps = training_snapshots(spark, source_dir, folder)
-        train = snaps.filter(F.col("split") == "train")
-        ML.fit_encoder(train.filter(ML.entity_side(F.col("sub_id"), HOLDOUT_SHARE) == "fit")).write.mode(
-            "overwrite").parquet(f"{folder}/encoder")
-        encoder = spark.read.parquet(f"{folder}/encoder")
-        _PREPARED[key] = Prepared(folder, windows, snaps, ML.feature_spec(train, encoder, exclude), encoder)
+        tables = load_tables(spark, source_dir, CANONICAL_TABLES)
+        windows = rolling_windows(latest_month(tables["usage_monthly"]), N_TRAIN, HORIZON)
+        _PREPARED[key] = prepare(tables, windows, work_dir(spark, "training"), exclude)
     return _PREPARED[key]
 
 
 def context(spark: SparkSession, source_dir: str, exclude: tuple = (), params: ML.BoostParams = ML.BoostParams()
             ) -> TrainingContext:
-    """The prepared training table with the boosted and the logistic model fitted on it."""
+    """The prepared training table with the boosted model fitted on it."""
     key = _key(spark, source_dir, exclude, params)
-    if key in _CONTEXTS:
-        return _CONTEXTS[key]
-    ready = prepared(spark, source_dir, exclude)
-    folder, snaps, spec = ready.folder, ready.snapshots, ready.spec
-    train = snaps.filter(F.col("split") == "train")
-    gbt = ML.fit_boosted(train, snaps.filter(F.col("split") == "valid"), spec, params=params)
-    gbt_path = f"{folder}/boosted"
-    gbt.write().overwrite().save(gbt_path)
-    with open_text(spark, f"{folder}/feature_spec.json") as write:
-        write(spec.to_json())
-    logistic, used = ML.fit_logistic(train, spec, seed=params.seed)
-    logistic.write().overwrite().save(f"{folder}/logistic")
-    _CONTEXTS[key] = TrainingContext(**vars(ready), gbt=gbt, gbt_path=gbt_path, logistic=logistic, logistic_rows=used,
-                                     params=params)
+    if key not in _CONTEXTS:
+        _CONTEXTS[key] = fit_churn_model(prepared(spark, source_dir, exclude), params)
     return _CONTEXTS[key]
 
 
+def logistic_baseline(spark: SparkSession, source_dir: str):
+    """The logistic regression on the training rows, fitted once for the same data."""
+    key = _key(spark, source_dir)
+    if key not in _LOGISTIC:
+        ready = prepared(spark, source_dir)
+        _LOGISTIC[key], _ = ML.fit_logistic(ready.snapshots.filter(F.col("split") == "train"), ready.spec, seed=ML.BoostParams().seed)
+        _LOGISTIC[key].write().save(f"{ready.folder}/logistic")
+    return _LOGISTIC[key]
+
+
 class open_text:
     """Write a small text artefact through the Hadoop file system of the session."""
 
@@ -201,7 +233,7 @@ def usable_feature_columns(spark: SparkSession, source_dir: str, exclude: tuple
 # ----------------------------------------------------------------------------- models
 
 
-def _test_rows(ctx: TrainingContext) -> DataFrame:
+def _test_rows(ctx: Prepared) -> DataFrame:
     return ctx.snapshots.filter(F.col("split") == "test")
 
 
@@ -213,8 +245,8 @@ def train_boosted_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def train_logistic_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logistic-regression baseline probabilities for the test rows."""
-    ctx = context(spark, source_dir)
-    return ML.predict_logistic(ctx.logistic, _test_rows(ctx), ctx.spec).select("sub_id", "snapshot_month", "p")
+    ready = prepared(spark, source_dir)
+    return ML.predict_logistic(logistic_baseline(spark, source_dir), _test_rows(ready), ready.spec).select("sub_id", "snapshot_month", "p")
 
 
 def feature_importance_top(spark: SparkSession, source_dir: str, k: int = TOP_FEATURES) -> DataFrame:
@@ -226,11 +258,12 @@ def feature_importance_top(spark: SparkSession, source_dir: str, k: int = TOP_FE
                                  "rank int, feature string, importance double")
 
 
-def scorer_comparison(ctx: TrainingContext) -> DataFrame:
+def scorer_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Boosted, logistic and recency-rule metrics on the same test rows."""
+    ctx = context(spark, source_dir)
     test = _test_rows(ctx)
     boosted = ML.predict(ctx.gbt, test, ctx.spec).select("sub_id", "churn", F.col("p").alias("boosted"))
-    logit = ML.predict_logistic(ctx.logistic, test, ctx.spec).select("sub_id", F.col("p").alias("logistic"))
+    logit = ML.predict_logistic(logistic_baseline(spark, source_dir), test, ctx.spec).select("sub_id", F.col("p").alias("logistic"))
     rule = test.select("sub_id", F.coalesce(F.col("days_since_recharge"), F.lit(999.0)).alias("recency_rule"))
     rows = boosted.join(logit, "sub_id").join(rule, "sub_id").withColumnRenamed("churn", "y")
     long = rows.unpivot(["sub_id", "y"], ["boosted", "logistic", "recency_rule"], "scorer", "score")
@@ -255,7 +288,7 @@ def validation_thresholds(ctx: TrainingContext) -> dict[str, float]:
 
 
 def version_id(ctx: TrainingContext) -> str:
-    digest = hashlib.sha1((ctx.spec.to_json() + str(ctx.windows) + str(ctx.params)).encode()).hexdigest()[:8]
+    digest = hashlib.sha1((ctx.spec.to_json() + str(ctx.windows) + str(ctx.params) + ctx.data).encode()).hexdigest()[:8]
     return f"churn-{ctx.windows['score']:%Y%m}-{digest}"
 
 
@@ -265,13 +298,13 @@ def model_version_record(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ctx = context(spark, source_dir)
     counts = {r["split"]: r["n"] for r in ctx.snapshots.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    m = {r["scorer"]: r for r in scorer_comparison(ctx).collect()}["boosted"]
+    m = {r["scorer"]: r for r in scorer_comparison(spark, source_dir).collect()}["boosted"]
     errors = all_issues(spark, load_tables(spark, source_dir, CANONICAL_TABLES)).filter(
         F.col("severity") == ERROR).count()
     w = ctx.windows
     row = (version_id(ctx), dt.datetime.now().replace(microsecond=0), w["score"], min(w["train"]), max(w["train"]),
            w["valid"], w["test"], int(counts.get("train", 0)), int(counts.get("valid", 0)), int(counts.get("test", 0)),
-           m["roc_auc"], m["pr_auc"], m["capture_top10"], int(ctx.gbt.getNumTrees), "passed" if errors == 0 else "failed",
+           m["roc_auc"], m["pr_auc"], m["capture_top10"], int(ctx.gbt.getNumTrees) - 1, "passed" if errors == 0 else "failed",
            int(errors))
     return small_frame(spark, [row], "version_id string, trained_at timestamp_ntz, as_of date, train_from date, "
                                         "train_to date, valid_month date, test_month date, train_rows bigint, "
@@ -287,10 +320,13 @@ def registry_events(spark: SparkSession, registry: str) -> DataFrame:
 
 
 def load_scorer(spark: SparkSession, registry: str, version: str) -> Scorer:
+    """All parts of a registered version; fails when one is missing."""
     home = f"{registry}/models/{version}"
     saved = json.loads(spark.read.text(f"{home}/scorer.json", wholetext=True).first()[0])
+    uplift = tuple(GBTRegressionModel.load(f"{home}/uplift_{arm}") for arm in ARMS) if saved["uplift"] else None
     return Scorer(version, GBTClassificationModel.load(f"{home}/boosted"), f"{home}/boosted",
-                  ML.FeatureSpec.from_json(saved["features"]), saved["thresholds"])
+                  ML.FeatureSpec.from_json(saved["features"]), saved["thresholds"], uplift,
+                  spark.read.parquet(f"{home}/drift_reference"))
 
 
 def _rank_metrics(scored: DataFrame) -> tuple[float, float]:
@@ -300,23 +336,44 @@ def _rank_metrics(scored: DataFrame) -> tuple[float, float]:
     return M.threshold_metrics(rows, ["g"]).first()["pr_auc"], top["capture"]
 
 
-def register_version(spark: SparkSession, source_dir: str, registry: str) -> str:
-    """Save the trained model in the registry and decide whether it replaces the champion; returns the champion.
+def save_version(ctx: TrainingContext, registry: str, seed: int = UPLIFT_SEED) -> str:
+    """Save a trained model under its version id with band thresholds, uplift model and drift reference; returns the id.
 
-    Both are measured on the same test rows. The decision is appended to the registry's history, which
-    the next run reads; training the standing champion once more changes nothing.
+    The uplift model is fitted on all labelled campaigns but the newest, on which it is evaluated; with fewer than two
+    there is none. The drift reference is the test month. scorer.json comes last, so a version without it is incomplete.
     """
-    ctx = context(spark, source_dir)
-    version, events = version_id(ctx), registry_events(spark, registry)
-    old = R.champion(events)["champion"]
-    if old == version:
-        return old
+    spark, version = ctx.snapshots.sparkSession, version_id(ctx)
     home = f"{registry}/models/{version}"
+    if path_exists(spark, f"{home}/scorer.json"):
+        return version
     ctx.gbt.write().overwrite().save(f"{home}/boosted")
+    DR.reference(_test_rows(ctx).drop("split")).write.mode("overwrite").parquet(f"{home}/drift_reference")
+    campaigns = uplift_rows(ctx.tables)
+    if campaigns:
+        train, test = campaigns
+        spec = _uplift_spec(ctx.spec, train)
+        models = fit_x_learner(train, spec, seed)
+        for arm, model in zip(ARMS, models):
+            model.write().overwrite().save(f"{home}/uplift_{arm}")
+        found = test.select(*CAMPAIGN_KEYS, "t", "y").join(predict_x_learner(models, test, spec), CAMPAIGN_KEYS)
+        uplift_qini(found).write.mode("overwrite").parquet(f"{home}/uplift_metrics")
     with open_text(spark, f"{home}/scorer.json") as write:
-        write(json.dumps({"features": ctx.spec.to_json(), "thresholds": validation_thresholds(ctx)}))
+        write(json.dumps({"features": ctx.spec.to_json(), "thresholds": validation_thresholds(ctx), "uplift": bool(campaigns)}))
+    return version
+
+
+def decide(ctx: TrainingContext, registry: str) -> Decision:
+    """Save the trained model and decide whether it replaces the champion, both measured on the same test rows.
+
+    The decision is appended to the registry's history, which the next run reads; training the standing champion
+    once more changes nothing.
+    """
+    spark, events = ctx.snapshots.sparkSession, registry_events(ctx.snapshots.sparkSession, registry)
+    old, version = R.champion(events)["champion"], save_version(ctx, registry)
     new = _rank_metrics(ML.predict(ctx.gbt, _test_rows(ctx), ctx.spec))
-    accepted, before = True, None
+    if old == version:
+        return Decision(version, new, old, new, True)
+    accepted, before = True, (None, None)
     if old:
         standing = load_scorer(spark, registry, old)
         before = _rank_metrics(ML.predict(standing.model, _test_rows(ctx), standing.spec))
@@ -327,20 +384,24 @@ def register_version(spark: SparkSession, source_dir: str, registry: str) -> str
     if old and accepted:
         rows.append((old, at, R.RETIRED, *before))
     small_frame(spark, rows, R.EVENT_SCHEMA).write.mode("append").parquet(f"{registry}/events")
-    return version if accepted else old
+    return Decision(version, new, old, before, accepted)
+
+
+def register_version(spark: SparkSession, source_dir: str, registry: str) -> str:
+    """Train on this data, let the registry decide about the new version, and return the champion."""
+    return decide(context(spark, source_dir), registry).champion
 
 
 def train_churn_model(spark: SparkSession, source_dir: str, registry_dir: str | None = None) -> DataFrame:
     """The training job: returns the scorer comparison on the test month.
 
-    Writes the model, band thresholds, scorer metrics, the segment review of the test month and the
-    Qini figures of an uplift model on the newest labelled campaign, then registers the version and decides on
-    its promotion (default registry: a folder beside the model).
+    Writes the model, band thresholds, scorer metrics and the segment review of the test month, then registers the
+    version with its uplift model and decides on its promotion (default registry: a folder beside the model).
     """
     from quietude.plans.evaluation import segment_report_from
 
     ctx = context(spark, source_dir)
-    comparison = scorer_comparison(ctx)
+    comparison = scorer_comparison(spark, source_dir)
     comparison.write.mode("overwrite").parquet(f"{ctx.folder}/metrics")
     thresholds = validation_thresholds(ctx)
     small_frame(spark, list(thresholds.items()), "band string, threshold double").write.mode(
@@ -351,11 +412,6 @@ def train_churn_model(spark: SparkSession, source_dir: str, registry_dir: str |
     subs = load_tables(spark, source_dir, ("subscribers",))["subscribers"]
     segment_report_from(test, subs).write.mode("overwrite").parquet(f"{ctx.folder}/segments")
     model_version_record(spark, source_dir).write.mode("append").parquet(f"{ctx.folder}/model_versions")
-    campaigns = uplift_training(spark, source_dir)
-    if campaigns:
-        found = _x_learner(*campaigns, _uplift_spec(ctx.spec, campaigns[0]), UPLIFT_SEED)
-        uplift_qini(campaigns[1].select("campaign_month", "sub_id", "t", "y").join(found, ["campaign_month", "sub_id"])).write.mode(
-            "overwrite").parquet(f"{ctx.folder}/uplift_metrics")
     register_version(spark, source_dir, registry_dir or f"{ctx.folder}/registry")
     return spark.read.parquet(f"{ctx.folder}/metrics")
 
@@ -444,28 +500,21 @@ def family_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- uplift
 
 
-def uplift_training(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame] | None:
+def uplift_rows(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame] | None:
     """Snapshot features at the labellable campaign months joined to their outcomes, for training and for the test.
 
     None when fewer than two campaigns can be labelled.
     """
-    tables = load_tables(spark, source_dir, CANONICAL_TABLES)
     if "campaigns" not in tables or len(labellable_campaign_months(tables["campaigns"], tables["usage_monthly"])) < 2:
         return None
-    roles = choose_campaigns(tables["campaigns"], tables["usage_monthly"])
-    months = [m for m, _ in roles]
+    spark = tables["campaigns"].sparkSession
+    roles = dict(choose_campaigns(tables["campaigns"], tables["usage_monthly"]))
     frame = campaign_frame_from(tables["campaigns"], tables["usage_monthly"], tables["recharges"])
-    folder = work_dir(spark, "uplift")
-    build_snapshots(tables, months, with_label=False).drop("churn").write.mode("overwrite").parquet(f"{folder}/snaps")
-    snaps = spark.read.parquet(f"{folder}/snaps").withColumnRenamed("snapshot_month", "campaign_month")
-    rows = frame.join(snaps, ["campaign_month", "sub_id"], "inner")
-    rows.write.mode("overwrite").parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    test_month = [m for m, r in roles if r == "test"][0]
-    # campaign frames are small (enrolled subscribers of a few months); the many short model fits reuse them
-    train = rows.filter(F.col("campaign_month") != F.lit(test_month)).persist()
-    test = rows.filter(F.col("campaign_month") == F.lit(test_month)).persist()
-    return train, test
+    snaps = build_snapshots(tables, list(roles), with_label=False).drop("churn").withColumnRenamed("snapshot_month", "campaign_month")
+    path = f"{work_dir(spark, 'uplift')}/rows"
+    frame.join(snaps, CAMPAIGN_KEYS).write.parquet(path)
+    rows, newest = spark.read.parquet(path), F.col("campaign_month") == F.lit(max(roles))
+    return rows.where(~newest), rows.where(newest)
 
 
 def _uplift_params(rows: int, seed: int) -> ML.BoostParams:
@@ -475,8 +524,8 @@ def _uplift_params(rows: int, seed: int) -> ML.BoostParams:
 def _arm_models(train: DataFrame, spec: ML.FeatureSpec, seed: int):
     treated, control = train.filter(F.col("t") == 1), train.filter(F.col("t") == 0)
     nt, nc = treated.count(), control.count()
-    m1 = ML.fit_boosted(treated, None, spec, label="y", params=_uplift_params(nt, seed))
-    m0 = ML.fit_boosted(control, None, spec, label="y", params=_uplift_params(nc, seed))
+    m1 = ML.fit_boosted(treated, spec, label="y", params=_uplift_params(nt, seed))
+    m0 = ML.fit_boosted(control, spec, label="y", params=_uplift_params(nc, seed))
     return m0, m1, treated, control
 
 
@@ -486,7 +535,7 @@ def _uplift_spec(spec: ML.FeatureSpec, train: DataFrame) -> ML.FeatureSpec:
 
 
 def _campaigns_and_spec(spark: SparkSession, source_dir: str):
-    found = uplift_training(spark, source_dir)
+    found = uplift_rows(load_tables(spark, source_dir, CANONICAL_TABLES))
     if not found:
         raise ValueError("uplift needs at least two labellable campaigns")
     return *found, _uplift_spec(prepared(spark, source_dir).spec, found[0])
@@ -504,10 +553,10 @@ def t_learner_uplift(spark: SparkSession, source_dir: str, seed: int = UPLIFT_SE
 def fit_x_learner(train: DataFrame, spec: ML.FeatureSpec, seed: int):
     """Stage-one arm classifiers, imputed individual effects, and one effect regressor per arm."""
     m0, m1, treated, control = _arm_models(train, spec, seed)
-    d1 = ML.predict(m0, treated, spec, "_mu0").withColumn("_d", F.col("_mu0") - F.col("y")).persist()
-    d0 = ML.predict(m1, control, spec, "_mu1").withColumn("_d", F.col("y") - F.col("_mu1")).persist()
-    r1 = ML.fit_boosted(d1, None, spec, label="_d", params=_uplift_params(d1.count(), seed), regression=True)
-    r0 = ML.fit_boosted(d0, None, spec, label="_d", params=_uplift_params(d0.count(), seed), regression=True)
+    d1 = ML.predict(m0, treated, spec, "_mu0").withColumn("_d", F.col("_mu0") - F.col("y"))
+    d0 = ML.predict(m1, control, spec, "_mu1").withColumn("_d", F.col("y") - F.col("_mu1"))
+    r1 = ML.fit_boosted(d1, spec, label="_d", params=_uplift_params(d1.count(), seed), regression=True)
+    r0 = ML.fit_boosted(d0, spec, label="_d", params=_uplift_params(d0.count(), seed), regression=True)
     return r1, r0
 
 
@@ -562,44 +611,24 @@ def uplift_qini(frame: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- scoring
 
 
-def _base_uplift(spark: SparkSession, source_dir: str, base: DataFrame, spec: ML.FeatureSpec, seed: int) -> DataFrame | None:
-    """X-learner uplift for the live base, fitted on every labellable campaign; None without two."""
-    campaigns = uplift_training(spark, source_dir)
-    if not campaigns:
-        return None
-    rows = campaigns[0].unionByName(campaigns[1])
-    spec = _uplift_spec(spec, rows)
-    return predict_x_learner(fit_x_learner(rows, spec, seed), base, spec, keys=KEYS)
-
-
-def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | None = None, registry_dir: str | None = None,
-                       with_uplift: bool = True, seed: int = UPLIFT_SEED) -> DataFrame:
-    """The scoring job: every subscriber active in the latest usage month, with profile, risk, rank, reasons,
-    recommended action, value, uplift guard and campaign arm.
+def score_month(scorer: Scorer, base: DataFrame, out: str) -> DataFrame:
+    """Score one month's base with a saved version, fitting nothing; writes scores, campaign file and drift report of the month.
 
-    The registry's champion scores; an empty registry first gets the model trained on this data. Reasons
-    and actions are for the critical band and for positive expected value. Writes the scores by month, keeping
-    earlier months, the campaign file of the targets and the feature drift report; returns the month's scores.
+    Reasons and actions are for the critical band and for positive expected value. Earlier months' scores stay.
     """
     from quietude.plans.campaigns import export_campaign
-    from quietude.plans.monitoring import feature_drift_report
 
-    key = _key(spark, source_dir, output_dir, registry_dir, with_uplift, seed)
-    if key in _SCORED:
-        return _SCORED[key]
-    out, registry = output_dir or work_dir(spark, "scoring"), registry_dir or work_dir(spark, "registry")
-    version = R.champion(registry_events(spark, registry))["champion"] or register_version(spark, source_dir, registry)
-    scorer = load_scorer(spark, registry, version)
-    base = scoring_base(spark, source_dir)
+    spark, version, month = base.sparkSession, scorer.version, base.first()["snapshot_month"]
     rows = ML.predict(scorer.model, base, scorer.spec).select(
         *KEYS, "division", "plan_type", "handset", "tenure_months", F.col("revenue_avg3m").alias("arpu_3m"), F.col("p").cast("float").alias("churn_probability"),
         F.lit(version).alias("model_version"))
-    uplift = _base_uplift(spark, source_dir, base, scorer.spec, seed) if with_uplift else None
     # without an uplift model nobody is a sleeping dog
-    rows = rows.join(uplift, KEYS, "left") if uplift is not None else rows.withColumn("uplift", F.lit(None).cast("double"))
+    rows = rows.join(predict_x_learner(scorer.uplift, base, scorer.spec, KEYS), KEYS, "left") if scorer.uplift else rows.withColumn(
+        "uplift", F.lit(None).cast("double"))
     decided = campaign_targets(rows.withColumn("risk_band", risk_band(F.col("churn_probability"), scorer.thresholds)))
-    decided.write.parquet(f"{out}/decided-{version}")
-    decided = spark.read.parquet(f"{out}/decided-{version}")
+    path = f"{work_dir(spark, 'decided')}/rows"
+    decided.write.parquet(path)
+    decided = spark.read.parquet(path)
 
     # filtered before the Python stage of the attributions
     actioned = decided.where((F.col("risk_band") == "critical") | (F.col("expected_net") > 0)).select(KEYS)
@@ -610,15 +639,39 @@ def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | N
     ranks = risk_rank(decided).select("sub_id", F.col("risk_rank").cast("long").alias("risk_rank"))
     full = decided.join(ranks, "sub_id").join(reasons, KEYS, "left").select(SCORED_COLUMNS)
     write_partitioned(full, f"{out}/scores", by="snapshot_month")
-    month = base.first()["snapshot_month"]
     # the folder may hold earlier months
     result = spark.read.parquet(f"{out}/scores").filter(F.col("snapshot_month") == F.lit(month)).select(SCORED_COLUMNS)
     export_campaign(result.filter(F.col("target")), f"{out}/campaign_{month:%Y-%m}.csv")
-    feature_drift_report(spark, source_dir).write.mode("overwrite").parquet(f"{out}/drift_{month:%Y-%m}")
-    _SCORED[key] = result
+    DR.drift_since(scorer.drift_reference, base).write.mode("overwrite").parquet(f"{out}/drift_{month:%Y-%m}")
     return result
 
 
+def _scored(spark: SparkSession, source_dir: str, output_dir: str | None = None, registry_dir: str | None = None
+            ) -> tuple[DataFrame, Scorer]:
+    """The latest month's scores and the version that made them."""
+    key = _key(spark, source_dir, output_dir, registry_dir)
+    if key not in _SCORED:
+        scorer = champion_scorer(spark, source_dir, registry_dir or work_dir(spark, "registry"))
+        _SCORED[key] = score_month(scorer, scoring_base(spark, source_dir), output_dir or work_dir(spark, "scoring")), scorer
+    return _SCORED[key]
+
+
+def champion_scorer(spark: SparkSession, source_dir: str, registry: str) -> Scorer:
+    """The registry's champion; an empty registry first gets the model trained on this data."""
+    version = R.champion(registry_events(spark, registry))["champion"] or register_version(spark, source_dir, registry)
+    return load_scorer(spark, registry, version)
+
+
+def score_monthly_base(spark: SparkSession, source_dir: str, output_dir: str | None = None, registry_dir: str | None = None) -> DataFrame:
+    """The scoring job: every subscriber active in the latest usage month, with profile, risk, rank, reasons,
+    recommended action, value, uplift guard and campaign arm.
+
+    The registry's champion scores with what was saved with it; an empty registry first gets the model trained
+    on this data. Writes the files of `score_month` and returns the month's scores.
+    """
+    return _scored(spark, source_dir, output_dir, registry_dir)[0]
+
+
 def campaign_by_driver(spark: SparkSession, source_dir: str, econ: Economics = STANDARD, divisions: Sequence[str] = (),
                        drivers: Sequence[str] = ()) -> DataFrame:
     """Size, cost and expected value of the campaign per root-cause driver, under the given economics.
@@ -626,12 +679,12 @@ def campaign_by_driver(spark: SparkSession, source_dir: str, econ: Economics = S
     divisions and drivers limit the campaign; empty means all. Subscribers whom only these economics bring
     in have no stored driver yet and are explained here.
     """
-    scored = score_monthly_base(spark, source_dir)
+    scored, scorer = _scored(spark, source_dir)
     targets = campaign_targets(scored.drop("expected_net", "sleeping_dog", "target", "arm"), econ).where("target")
     if divisions:
         targets = targets.where(F.col("division").isin(*divisions))
     new = scoring_base(spark, source_dir).join(targets.where("primary_driver IS NULL").select(KEYS), KEYS, "left_semi")
-    explained = _live_families(spark, source_dir, new).select(*KEYS, primary_driver().alias("_driver"))
+    explained = ranked_families(spark, scorer.path, scorer.spec, new).select(*KEYS, primary_driver().alias("_driver"))
     driver = F.coalesce("primary_driver", "_driver")
     rows = targets.join(explained, KEYS, "left").withColumns({"primary_driver": driver, "recommended_action": action_of(driver)})
     if drivers:

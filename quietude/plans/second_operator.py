@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quietude.functions.calendar import add_months
 from quietude.operators import metrics as M
 from quietude.operators import modeling as ML
+from quietude.operators.boosting import grow_boosted
 from quietude.operators.snapshot import build_snapshots
 from quietude.plans.quality import gate_tables
 from quietude.session import work_dir
@@ -16,7 +17,6 @@ from quietude.sources.tables import read_table, table_path
 
 LOOKBACK = 2
 STOP_SHARE = 0.2  # of the training subscribers, kept apart to end the growth of trees
-ROWS_PER_PARTITION = 200_000
 # one training month: small leaves and shallow trees
 ONE_MONTH = ML.BoostParams(min_rows_per_leaf=20, max_depth=4)
 KEYS = ["sub_id", "snapshot_month"]
@@ -42,12 +42,6 @@ def next_month_silence(usage: DataFrame) -> DataFrame:
     return active.join(following, KEYS, "left").select(*KEYS, F.coalesce("_stays", F.lit(1)).alias("churn"))
 
 
-def in_fixed_order(rows: DataFrame) -> DataFrame:
-    """The same rows in partitions and in an order that depend on them alone, so that sampling for trees repeats itself."""
-    parts = max(1, -(-rows.count() // ROWS_PER_PARTITION))
-    return rows.repartition(parts, "sub_id").sortWithinPartitions(KEYS)
-
-
 def second_operator_churn(spark: SparkSession, source_dir: str, output_dir: str | None = None, strict: bool = False,
                           params: ML.BoostParams = ONE_MONTH) -> DataFrame:
     """Probability that a subscriber of the second operator is silent in the month after each of the last two months.
@@ -69,7 +63,7 @@ def second_operator_churn(spark: SparkSession, source_dir: str, output_dir: str
     side = ML.entity_side(F.col("sub_id"), STOP_SHARE)
     fit = train.where(side == "fit")
     spec = ML.feature_spec(fit, ML.fit_encoder(fit))
-    model = ML.fit_boosted(in_fixed_order(fit), in_fixed_order(train.where(side == "holdout")), spec, params=params)
+    model = grow_boosted(fit, train.where(side == "holdout"), spec, params=params).model
     model.write().save(f"{out}/boosted")
 
     split = F.when(month == F.lit(test), "test").otherwise("score")

@@ -7,6 +7,7 @@ absent from the returned dict, so jobs can degrade gracefully.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,19 @@ def load_tables(spark: SparkSession, source_dir: str, names=CANONICAL_TABLES) ->
         return {name: df for name, df in zip(names, found) if df is not None}
 
 
+def fingerprint(spark: SparkSession, source_dir: str, names=CANONICAL_TABLES) -> str:
+    """Changes when a file of one of the tables is added, removed or written anew; from the file system alone."""
+    jvm, found = spark.sparkContext._jvm, hashlib.sha1()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            whole = files.getContentSummary(path)
+            newest = max([files.getFileStatus(path).getModificationTime(), *(f.getModificationTime() for f in files.listStatus(path))])
+            found.update(f"{name} {whole.getLength()} {whole.getFileCount()} {newest} ".encode())
+    return found.hexdigest()
+
+
 def require(tables: dict[str, DataFrame], *names: str) -> list[DataFrame]:
     missing = [n for n in names if n not in tables]
     if missing:
