@@ -1,8 +1,8 @@
-"""Boosted trees that grow until the validation loss stops falling, one Spark tree at a time.
+"""Boosted trees that grow until the validation loss stops falling.
 
 Spark's own boosted classifier needs to know the number of trees beforehand and cannot add to a fitted model.
-Here each round fits one of Spark's regression trees to the Newton step of the log-loss at the margins
-reached so far, and the trees together form an ordinary Spark model. No tree is fitted twice.
+Here a few of Spark's regression trees at a time are fitted to the Newton step of the log-loss at the margins
+reached so far, and all trees together form an ordinary Spark model. No tree is fitted twice.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quietude.operators import modeling as ML
 
-STAGE = 10  # rounds between two looks at the validation rows
+TOGETHER = 5  # trees fitted to the same margins, on different rows; one at a time takes four times as long
 LEAST_GAIN = 1e-6  # of the log-loss that counts as an improvement
 LEAST_SLOPE = 1e-6
 ROWS_PER_PARTITION = 100_000
@@ -28,7 +28,7 @@ LEAST_PARTITIONS = 4
 
 @dataclass
 class Growth:
-    """A fitted model cut at its best round, and the validation log-loss after every round."""
+    """A fitted model cut where the loss was lowest, and the validation log-loss after every tree."""
 
     model: GBTClassificationModel
     losses: list[float]
@@ -45,7 +45,7 @@ def in_fixed_order(rows: DataFrame, keys: Sequence[str] = ("sub_id", "snapshot_m
 
 
 def best_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
-    """The number of rounds with the lowest loss so far, and whether `patience` rounds since then brought no gain."""
+    """The number of trees with the lowest loss so far, and whether `patience` trees since then brought no gain."""
     best = 0
     for i, loss in enumerate(losses):
         if loss < losses[best] - LEAST_GAIN:
@@ -75,9 +75,9 @@ def _loss(margin: Column) -> Column:
 
 def grow_boosted(train: DataFrame, valid: DataFrame, spec: ML.FeatureSpec, label: str = "churn",
                  params: ML.BoostParams = ML.BoostParams(), keys: Sequence[str] = ("sub_id", "snapshot_month")) -> Growth:
-    """Add trees until `params.patience` rounds in a row bring no lower log-loss on the validation rows.
+    """Add trees until `params.patience` of them in a row bring no lower log-loss on the validation rows.
 
-    The model keeps the trees up to its best round; there is no other limit. Rows are put into a fixed order first, so
+    The model keeps the trees up to the lowest loss; there is no other limit. Rows are put into a fixed order first, so
     the same rows and seed give the same model.
     """
     def matrix(rows):
@@ -92,24 +92,16 @@ def grow_boosted(train: DataFrame, valid: DataFrame, spec: ML.FeatureSpec, label
     base = DecisionTreeRegressor(labelCol="_base", maxDepth=0).fit(
         points.limit(1).withColumn("_base", F.lit(math.log(share / (1 - share)))))
     learner = RandomForestRegressor(
-        labelCol="_step", weightCol="_slope", numTrees=1, bootstrap=False, subsamplingRate=params.subsample,
+        labelCol="_step", weightCol="_slope", numTrees=TOGETHER, bootstrap=False, subsamplingRate=params.subsample,
         featureSubsetStrategy=str(params.feature_fraction), maxDepth=params.max_depth,
         minInstancesPerNode=params.min_rows_per_leaf, maxBins=params.max_bins)
     trees, weights, losses, done = [base], [1.0], [], False
     while not done:
         reached = [_joined(GBTRegressionModel, trees, weights).setPredictionCol("_margin").transform(rows) for rows in (points, checks)]
-        reached[0].persist()
-        new = []
-        for _ in range(STAGE):
-            rows, margin = reached[0], F.col("_margin")
-            if new:
-                rows = _joined(GBTRegressionModel, new, [params.step_size] * len(new)).setPredictionCol("_more").transform(rows)
-                margin = margin + F.col("_more")
-            p = 1 / (1 + F.exp(-margin))
-            slope = F.greatest(p * (1 - p), F.lit(LEAST_SLOPE))
-            steps = rows.select("features", ((F.col("_label") - p) / slope).alias("_step"), slope.alias("_slope"))
-            new += learner.setSeed(params.seed + len(trees) + len(new)).fit(steps).trees
-        reached[0].unpersist()
+        p = 1 / (1 + F.exp(-F.col("_margin")))
+        slope = F.greatest(p * (1 - p), F.lit(LEAST_SLOPE))
+        new = learner.setSeed(params.seed + len(trees)).fit(
+            reached[0].select("features", ((F.col("_label") - p) / slope).alias("_step"), slope.alias("_slope"))).trees
         after, margin, margins = reached[1], F.col("_margin"), []
         for i, tree in enumerate(new):
             after = tree.setPredictionCol(f"_tree{i}").transform(after)

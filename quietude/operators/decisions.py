@@ -46,7 +46,7 @@ def band_thresholds(scores: DataFrame, shares=BAND_SHARES) -> DataFrame:
     levels = F.array(*[F.lit(q) for _, q in qs])
     return quant.select(F.element_at(names, F.col("q_index") + 1).alias("band"),
                         F.element_at(levels, F.col("q_index") + 1).alias("quantile"),
-                        F.col("quantile").cast("float").cast("double").alias("threshold"))
+                        F.col("quantile").alias("threshold"))
 
 
 def thresholds_dict(thresholds: DataFrame) -> dict[str, float]:

@@ -1,11 +1,13 @@
 """Laws of the trained models: determinism, better-than-chance ranking, exact attributions,
 entity-level holdout, frozen encoder and request scoring."""
 
+import json
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from quietude.operators import boosting as B
 from quietude.operators import metrics as M
 from quietude.operators import modeling as ML
 from quietude.plans import models as P
@@ -16,29 +18,40 @@ def ctx(spark, sf_mid):
     return P.context(spark, sf_mid)
 
 
-def test_boosted_beats_chance_and_the_rule(spark, ctx):
+def test_boosted_beats_chance_and_the_rule(spark, sf_mid, ctx):
     test = ctx.snapshots.filter(F.col("split") == "test")
     p = ML.predict(ctx.gbt, test, ctx.spec).select("sub_id", F.col("churn").alias("y"), "p",
                                                   F.coalesce("days_since_recharge", F.lit(999.0)).alias("rule"))
     long = p.unpivot(["sub_id", "y"], ["p", "rule"], "scorer", "score")
     auc = {r["scorer"]: r["roc_auc"] for r in M.threshold_metrics(long, ["scorer"], "score").collect()}
     assert auc["p"] > 0.5 and auc["p"] > auc["rule"]
-    logit = ML.predict_logistic(ctx.logistic, test, ctx.spec).select(F.col("churn").alias("y"), "p")
+    logit = ML.predict_logistic(P.logistic_baseline(spark, sf_mid), test, ctx.spec).select(F.col("churn").alias("y"), "p")
     assert M.threshold_metrics(logit.withColumn("g", F.lit(1)), ["g"]).first()["roc_auc"] > 0.5
 
 
 def test_growth_ends_after_the_patience():
-    assert ML.best_round([5, 4, 3, 3, 4, 2], 3) == 6
-    assert ML.best_round([5, 4, 3, 3, 4, 4, 2], 3) == 3
-    assert ML.best_round([1], 3) == 1
-
-
-def test_same_seed_same_model(spark, ctx):
-    train = ctx.snapshots.filter(F.col("split") == "train")
-    params = ML.BoostParams(max_iter=5, min_rows_per_leaf=20, seed=3)
-    a = ML.predict(ML.fit_boosted(train, None, ctx.spec, params=params), train, ctx.spec).select("sub_id", "snapshot_month", "p")
-    b = ML.predict(ML.fit_boosted(train, None, ctx.spec, params=params), train, ctx.spec).select("sub_id", "snapshot_month", "p")
-    assert a.exceptAll(b).count() == 0
+    assert B.best_round([5, 4, 3, 3, 4, 2], 3) == (6, False)
+    assert B.best_round([5, 4, 3, 3, 4, 4, 2], 3) == (3, True)
+    assert B.best_round([1], 3) == (1, False)
+
+
+def test_saved_rounds_show_where_the_growth_ended(spark, ctx):
+    saved = json.loads(spark.read.text(f"{ctx.folder}/training.json", wholetext=True).first()[0])
+    losses, best = saved["validation_log_loss"], saved["best_round"]
+    assert ctx.gbt.getNumTrees == best + 1 and len(losses) >= best + ctx.params.patience
+    assert losses[best - 1] <= min(losses) + 1e-4
+    valid = ML.predict(ctx.gbt, ctx.snapshots.filter(F.col("split") == "valid"), ctx.spec)
+    loss = valid.agg(F.avg(-F.log(F.when(F.col("churn") == 1, F.col("p")).otherwise(1 - F.col("p"))))).first()[0]
+    assert loss == pytest.approx(losses[best - 1], rel=1e-6)
+
+
+def test_same_seed_same_model(ctx):
+    parts = [ctx.snapshots.filter(F.col("split") == split) for split in ("train", "valid")]
+    params = ML.BoostParams(patience=5, min_rows_per_leaf=400, max_depth=2, seed=3)
+    a, b = (B.grow_boosted(*(rows.repartition(n) for rows in parts), ctx.spec, params=params) for n in (3, 5))
+    assert a.losses == b.losses
+    scored = [ML.predict(g.model, parts[1], ctx.spec).select("sub_id", "p") for g in (a, b)]
+    assert scored[0].exceptAll(scored[1]).isEmpty()
 
 
 def test_attributions_add_up_to_log_odds(spark, ctx):

@@ -75,7 +75,7 @@ def test_training_job_writes_uplift_figures_and_a_decision(spark, sf_mid, tmp_pa
     scorers = {r["scorer"]: r for r in P.train_churn_model(spark, sf_mid, str(tmp_path)).collect()}
     assert scorers["boosted"]["roc_auc"] > scorers["recency_rule"]["roc_auc"]
     ctx = P.context(spark, sf_mid)
-    figures = spark.read.parquet(f"{ctx.folder}/uplift_metrics").collect()
+    figures = spark.read.parquet(f"{tmp_path}/models/{P.version_id(ctx)}/uplift_metrics").collect()
     assert {r["ranking"] for r in figures} == {"uplift", "sub_id"}
     assert P.registry_events(spark, str(tmp_path)).count() == 1
     assert add_months(ctx.windows["test"], 2) <= ctx.windows["score"]
