@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quietude.operators import modeling as ML
 
 TOGETHER = 5  # trees fitted to the same margins, on different rows; one at a time takes four times as long
-LEAST_GAIN = 1e-6  # of the log-loss that counts as an improvement
+LEAST_GAIN = 0.001  # share of the log-loss that counts as an improvement; less is noise of the row sampling
 LEAST_SLOPE = 1e-6
 ROWS_PER_PARTITION = 100_000
 LEAST_PARTITIONS = 4
@@ -48,7 +48,7 @@ def best_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     """The number of trees with the lowest loss so far, and whether `patience` trees since then brought no gain."""
     best = 0
     for i, loss in enumerate(losses):
-        if loss < losses[best] - LEAST_GAIN:
+        if loss < losses[best] * (1 - LEAST_GAIN):
             best = i
         elif i - best >= patience:
             return best + 1, True
@@ -77,7 +77,8 @@ def grow_boosted(train: DataFrame, valid: DataFrame, spec: ML.FeatureSpec, label
                  params: ML.BoostParams = ML.BoostParams(), keys: Sequence[str] = ("sub_id", "snapshot_month")) -> Growth:
     """Add trees until `params.patience` of them in a row bring no lower log-loss on the validation rows.
 
-    The model keeps the trees up to the lowest loss; there is no other limit. Rows are put into a fixed order first, so
+    It also ends where no tree finds a split, as in tables with too few rows for two leaves. The model keeps the trees up
+    to the lowest loss; there is no limit to their number. Rows are put into a fixed order first, so
     the same rows and seed give the same model.
     """
     def matrix(rows):
@@ -110,6 +111,7 @@ def grow_boosted(train: DataFrame, valid: DataFrame, spec: ML.FeatureSpec, label
         losses += after.agg(*margins).first()
         trees, weights = trees + new, weights + [params.step_size] * len(new)
         best, done = best_round(losses, params.patience)
+        done = done or all(tree.numNodes == 1 for tree in new)
     points.unpersist()
     checks.unpersist()
     # Spark's boosted classifier takes twice its margin as log-odds
