@@ -339,8 +339,8 @@ def _rank_metrics(scored: DataFrame) -> tuple[float, float]:
 def save_version(ctx: TrainingContext, registry: str, seed: int = UPLIFT_SEED) -> str:
     """Save a trained model under its version id with band thresholds, uplift model and drift reference; returns the id.
 
-    The uplift model is fitted on all labelled campaigns but the newest, on which it is evaluated; with fewer than two
-    there is none. The drift reference is the test month. scorer.json comes last, so a version without it is incomplete.
+    The uplift model is evaluated on the newest labelled campaign after a fit on the earlier ones, then fitted on all;
+    with fewer than two campaigns there is none. The drift reference is the test month. scorer.json comes last, so a version without it is incomplete.
     """
     spark, version = ctx.snapshots.sparkSession, version_id(ctx)
     home = f"{registry}/models/{version}"
@@ -353,10 +353,10 @@ def save_version(ctx: TrainingContext, registry: str, seed: int = UPLIFT_SEED) -
         train, test = campaigns
         spec = _uplift_spec(ctx.spec, train)
         models = fit_x_learner(train, spec, seed)
-        for arm, model in zip(ARMS, models):
-            model.write().overwrite().save(f"{home}/uplift_{arm}")
         found = test.select(*CAMPAIGN_KEYS, "t", "y").join(predict_x_learner(models, test, spec), CAMPAIGN_KEYS)
         uplift_qini(found).write.mode("overwrite").parquet(f"{home}/uplift_metrics")
+        for arm, model in zip(ARMS, fit_x_learner(train.unionByName(test), spec, seed)):
+            model.write().overwrite().save(f"{home}/uplift_{arm}")
     with open_text(spark, f"{home}/scorer.json") as write:
         write(json.dumps({"features": ctx.spec.to_json(), "thresholds": validation_thresholds(ctx), "uplift": bool(campaigns)}))
     return version
