@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -75,6 +76,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -84,15 +86,16 @@ def ship_package(spark: SparkSession) -> None:
     the workers must import the package. An installed package needs nothing; otherwise
     a zip of the package is added to the context like a --py-files entry.
     """
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
     import shutil
 
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="quietude-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "quietude"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="quietude")
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    sc = spark.sparkContext
+    key = sc.applicationId
+    with _SHIPPING:  # jobs that run side by side must not add it twice
+        if key in _SHIPPED:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="quietude-pkg-")
+        archive = shutil.make_archive(os.path.join(staging, "quietude"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="quietude")
+        sc.addPyFile(archive)
+        _SHIPPED.add(key)
