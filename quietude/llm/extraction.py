@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html as entities
 import re
+import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -13,18 +15,27 @@ from pyspark.sql import functions as F
 from quietude.llm.shared import lookup, parts, settle
 from quietude.session import ship_package
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Comments, declarations and tags. Quotes count only after an equals sign; a tag with stray quotes ends at its first ">".
+# No part is tried twice and a "<" outside quotes ends every try, so the time is linear in the length of a page.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)(?:
+    ((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>"'])*+)>|([^<>]*+)>)""", re.S | re.X)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+LEADING_ZEROS = re.compile(r"&#0+(?=\d)")
+NO_CHARACTER = re.compile(r"&#\d{8,};?")
 SPACE = re.compile(r"\s+")
 # elements whose content is never shown as text
-RAW = frozenset("script style noscript template iframe svg canvas object math head title textarea".split())
+RAW = frozenset("script style noscript template iframe svg canvas object head title textarea annotation annotation-xml".split())
 # elements that are not part of an article
 APART = frozenset("nav aside footer form menu dialog button select".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-# words of class and id names of such parts
-APART_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs byline-share comment comments
+# class and id names of such parts
+APART_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
 consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice popup promo
 promoted recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split())
+# words that only say where or how such a part stands, as in "site-footer" or "social-links"
+PLACE_NAMES = frozenset("""area articles bar block bottom box button buttons container form global header icons inner inline item
+items left links list main middle nav outer page panel posts primary right row secondary section site slot stories sub thread
+top unit wrap wrapper""".split())
 CONTAINERS = frozenset("html body main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset("""address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
 header hgroup hr li ol p pre summary table tbody tfoot th thead tr ul""".split()) | APART
@@ -32,6 +43,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAME_PART = re.compile(r"[a-z]+")
 PROSE_WORDS = 5  # of a block that is more than a label
+LONGEST_LABEL = 60  # of a tag with its classes; longer ones are named by a checksum
+LONGEST_PATH = 6_000  # containers nested deeper share the path of the one around them
 
 
 @dataclass
@@ -63,19 +76,37 @@ def _is_apart(tag: str, names: dict[str, str], inside_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main", "article"):
         return False
-    words = {w for key in ("class", "id") for part in names.get(key, "").lower().split() for w in
-             (part, *NAME_PART.findall(part))}
-    return bool(words & APART_NAMES)
+    for name in {n for key in ("class", "id") for n in names.get(key, "").lower().split()}:
+        words = set(NAME_PART.findall(name))
+        if words & APART_NAMES and words <= APART_NAMES | PLACE_NAMES:
+            return True
+    return False
+
+
+def _characters(text: str) -> str:
+    """Text with its character references decoded; numbers beyond every character give the replacement character."""
+    if "&#" in text:
+        text = NO_CHARACTER.sub("\ufffd", LEADING_ZEROS.sub("&#", text))
+    return entities.unescape(text)
+
+
+def _label(tag: str, classes: str) -> str:
+    """A tag with its sorted classes, digits left out."""
+    label = ".".join([tag, *sorted({re.sub(r"\d+", "#", c).replace(">", "") for c in classes.lower().split()})])
+    return label if len(label) <= LONGEST_LABEL else f"{tag}.{zlib.crc32(label.encode('utf-8', 'replace')):08x}"
 
 
 def read_page(source: str) -> Page:
     """Split a page into containers and blocks. Side parts (menus, forms, ...) are containers that are marked as such.
 
     Unclosed and misplaced tags are tolerated: a closing tag ends everything opened since its partner,
-    and one without a partner is ignored.
+    and one without a partner is ignored. The time is linear in the length of the page, however broken it is.
     """
     page, at = Page(), 0
     stack: list[tuple[str, int]] = []  # tag, container
+    opened: Counter[str] = Counter()  # tags on the stack
+    endless: set[str] = set()  # tags that are not closed any more
+    paths: dict[tuple[str, str], str] = {}
     container, link, linked = 0, 0, 0
     text: list[str] = []
 
@@ -95,11 +126,17 @@ def read_page(source: str) -> Page:
     def add(part: str):
         nonlocal linked
         if part:
-            part = entities.unescape(part)
+            part = _characters(part)
             text.append(part)
             if link:
                 linked += len(part)
 
+    def leave(place: int):
+        nonlocal container
+        opened.subtract(tag for tag, _ in stack[place:])
+        del stack[place:]
+        container = stack[-1][1] if stack else 0
+
     while match := TOKEN.search(source, at):
         add(source[at:match.start()])
         at = match.end()
@@ -111,14 +148,15 @@ def read_page(source: str) -> Page:
                 link = 0
             if tag in BLOCKS:
                 close_block()
-                place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-                if place is not None:
-                    del stack[place:]
-                    container = stack[-1][1] if stack else 0
+                if opened[tag]:
+                    leave(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
             continue
+        inner = match[3] if match[3] is not None else match[4]
         if tag in RAW:
-            if not match[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
+            if not inner.endswith("/"):
+                end = None if tag in endless else re.compile(rf"</{tag}\b[^<>]*+>", re.I).search(source, at)
+                if not end:
+                    endless.add(tag)
                 at = end.end() if end else len(source) if tag in ("script", "style") else at
             continue
         if tag == "a":
@@ -132,17 +170,17 @@ def read_page(source: str) -> Page:
         if tag in VOID:
             continue
         if tag == "p" and stack and stack[-1][0] == "p" or tag == "li" and stack and stack[-1][0] == "li":
-            stack.pop()
-            container = stack[-1][1] if stack else 0
-        names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(match[3])}
-        apart = _is_apart(tag, names, any(s[0] in ("article", "main") for s in stack))
+            leave(len(stack) - 1)
+        names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(inner)}
+        apart = _is_apart(tag, names, opened["article"] + opened["main"] > 0)
         if tag in CONTAINERS or apart:
-            kinds = sorted({re.sub(r"\d+", "#", c) for c in names.get("class", "").lower().split()})
-            parent = page.containers[container]
-            page.containers.append(Container(f"{parent.path}>{'.'.join([tag, *kinds])}", container, apart=apart,
-                                             article=tag in ("article", "main")))
+            above, label = page.containers[container].path, _label(tag, names.get("class", ""))
+            longer = len(above) + len(label) < LONGEST_PATH
+            path = paths.setdefault((above, label), f"{above}>{label}") if longer else above
+            page.containers.append(Container(path, container, apart=apart, article=tag in ("article", "main")))
             container = len(page.containers) - 1
         stack.append((tag, container))
+        opened[tag] += 1
     add(source[at:])
     close_block()
     return page
@@ -195,8 +233,10 @@ def wider_votes(page: Page) -> dict[str, int]:
     for i in range(len(page.containers) - 1, -1, -1):
         part = page.containers[i]
         known = total.setdefault(part.path, [0, 0])
+        shared = part.parent >= 0 and page.containers[part.parent].path == part.path
         for k in (0, 1):
-            known[k] += text[i][k]
+            if not shared:
+                known[k] += text[i][k]
             if part.parent >= 0:
                 text[part.parent][k] += text[i][k]
     votes = {}

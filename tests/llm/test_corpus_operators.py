@@ -1,6 +1,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -342,3 +343,34 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
             assert got[i]["kept"] == (expected[i] == i)
         assert all(got[1000 + i]["n_links"] == 0 and got[1000 + i]["kept"] for i in range(len(odd)))
     assert vectors.linked_vectors(spark, frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", [
+    "<a ", "<a \" =\"", "<!", "<div>", "<noscript>", "<div></p>", "<script </script ", "<p class='a", "<div class=\"x y\"><b>", "&#1",
+    "<div><article>", "</div", "<p a=\"<p b='"])
+def test_broken_pages_are_read_in_linear_time(piece):
+    # made-up page of 1 MB that never closes what it opens
+    source = "<p>Before it.</p>" + piece * (1_000_000 // len(piece))
+    started = time.process_time()
+    page = extraction.read_page(source)
+    extraction.container_scores(page), extraction.wider_votes(page)
+    assert time.process_time() - started < 8
+    assert page.blocks[0][1] == "Before it."
+
+
+def test_parts_of_an_article_stay_whatever_their_names_resemble(spark):
+    long = "A long paragraph of plain words that stands in the middle of the article. " * 3
+    page = (f"<body><article><p>{long}</p><p class='cookie-recipe'>Mix the butter with sugar.</p><p>So <math><mi>x</mi>"
+            "<annotation encoding=tex>\\x</annotation></math> is two.</p><figure class='social-housing' data-class='ad'><figcaption>"
+            "Homes &#000065; &#99999999999;</figcaption></figure><p title=\"a > b\"><b class=\"x\"\">Stray</b> \"quotes\" end.</p>"
+            "<div class='social-links'>Share this</div><div class='related-posts'>More</div></article>"
+            "<div class='site-footer'>All rights reserved</div></body>")
+    assert texts_of_pages(spark, [page] * 2) == ["\n".join([
+        long.strip(), "Mix the butter with sugar.", "So x is two.", "Homes A �", 'Stray "quotes" end.'])] * 2
+
+
+def test_repeated_pages_stay_repeated_and_no_pages_give_none(spark):
+    page = "<body><article><p>The same page twice in one table.</p></article></body>"
+    assert texts_of_pages(spark, [page, None, page]) == ["The same page twice in one table.", "", "The same page twice in one table."]
+    empty = spark.createDataFrame([], "page_id long, url string, html string, text string")
+    assert extraction.extract_pages(spark, empty).collect() == []
