@@ -19,7 +19,8 @@ from quietude.operators.ordered import ordered_scan
 from quietude.plans.evaluation import labelled_scores
 from quietude.plans.uplift import HORIZON, campaign_frame
 from quietude.session import work_dir
-from quietude.sources.tables import read_table, write_partitioned
+from quietude.sources.months import replace_months
+from quietude.sources.tables import read_table
 
 DEFAULT_BUDGET = 5000.0
 UPLIFT_BUDGET = 200.0  # per scoring run
@@ -200,7 +201,7 @@ def export_campaign_list(spark: SparkSession, source_dir: str, month=None, versi
                          output_dir: str | None = None, econ: Economics = STANDARD) -> DataFrame:
     """The monthly campaign file of a scoring run: targets, most valuable first, rounded figures.
 
-    Writes the run's scores partitioned by snapshot month and the campaign CSV into output_dir
+    Replaces the month in the stored scores and writes the campaign CSV into output_dir
     (default: a fresh folder in the shared checkpoint location) and returns the list.
     """
     scores = _scores(spark, source_dir)
@@ -208,7 +209,7 @@ def export_campaign_list(spark: SparkSession, source_dir: str, month=None, versi
     run = D.run_filter(scores, month, version)
     targets = D.campaign_targets(run, econ).filter(F.col("target"))
     folder = output_dir or work_dir(spark, "campaign")
-    write_partitioned(D.campaign_targets(run, econ), os.path.join(folder, "scores"), by="snapshot_month")
+    replace_months(D.campaign_targets(run, econ), os.path.join(folder, "scores"), by="snapshot_month")
     export_campaign(targets, os.path.join(folder, f"campaign_{month:%Y-%m}.csv"))
     return campaign_rows(targets)
 

@@ -34,7 +34,8 @@ from quietude.operators.snapshot import build_snapshots
 from quietude.operators.uplift import qini_coefficient, qini_curve, with_rankings
 from quietude.plans.uplift import campaign_frame_from, choose_campaigns, labellable_campaign_months
 from quietude.session import work_dir
-from quietude.sources.tables import CANONICAL_TABLES, fingerprint, load_tables, path_exists, write_partitioned
+from quietude.sources.months import read_months, replace_months
+from quietude.sources.tables import CANONICAL_TABLES, fingerprint, load_tables, path_exists
 
 N_TRAIN, HORIZON = 5, 2
 HOLDOUT_SHARE = 0.1
@@ -638,9 +639,9 @@ def score_month(scorer: Scorer, base: DataFrame, out: str) -> DataFrame:
         primary_driver().alias("primary_driver")).withColumn("recommended_action", action_of(F.col("primary_driver")))
     ranks = risk_rank(decided).select("sub_id", F.col("risk_rank").cast("long").alias("risk_rank"))
     full = decided.join(ranks, "sub_id").join(reasons, KEYS, "left").select(SCORED_COLUMNS)
-    write_partitioned(full, f"{out}/scores", by="snapshot_month")
+    replace_months(full, f"{out}/scores", by="snapshot_month")
     # the folder may hold earlier months
-    result = spark.read.parquet(f"{out}/scores").filter(F.col("snapshot_month") == F.lit(month)).select(SCORED_COLUMNS)
+    result = read_months(spark, f"{out}/scores").filter(F.col("snapshot_month") == F.lit(month)).select(SCORED_COLUMNS)
     export_campaign(result.filter(F.col("target")), f"{out}/campaign_{month:%Y-%m}.csv")
     DR.drift_since(scorer.drift_reference, base).write.mode("overwrite").parquet(f"{out}/drift_{month:%Y-%m}")
     return result

@@ -11,6 +11,7 @@ from quietude.operators import drift as DR
 from quietude.plans import cycle as C
 from quietude.plans import models as P
 from quietude.plans.monitoring import drift_reference
+from quietude.sources.months import read_months
 from quietude.sources.tables import CANONICAL_TABLES, fingerprint, load_tables
 
 
@@ -34,7 +35,7 @@ def test_decisions_follow_from_the_figures(spark, sf_small, ran):
         champion = champion if worse else row["challenger"]
         assert row["champion"] == champion
         assert (row["backtest_pr_auc"] is not None) == (row is rows[-1])
-    stored = spark.read.parquet(f"{out}/scores").groupBy("snapshot_month").agg(F.count("*").alias("n")).collect()
+    stored = read_months(spark, f"{out}/scores").groupBy("snapshot_month").agg(F.count("*").alias("n")).collect()
     assert {r["snapshot_month"]: r["n"] for r in stored} == {r["as_of"]: r["scored"] for r in rows}
     assert P.R.champion(P.registry_events(spark, registry))["champion"] == champion
 
