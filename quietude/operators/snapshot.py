@@ -86,7 +86,8 @@ def truncate_after(tables: dict[str, DataFrame], cutoff) -> dict[str, DataFrame]
     return out
 
 
-def _differs(a, b, dtype: str, tol: float):
+def differs(a, b, dtype: str, tol: float):
+    """Whether two columns differ, floating-point values by more than a relative tolerance."""
     if dtype in ("double", "float"):
         close = F.abs(a - b) <= F.lit(tol) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
         return ~(a.eqNullSafe(b) | close)
@@ -109,7 +110,7 @@ def leakage_audit(tables: dict[str, DataFrame], cutoff, lookback: int = 3, tol:
     diff = F.lit(False)
     for c in cols:
         other = F.col(f"b__{c}") if c in cut.columns else F.lit(None)
-        diff = diff | _differs(F.col(f"a__{c}"), other, types[c], tol)
+        diff = diff | differs(F.col(f"a__{c}"), other, types[c], tol)
     both = both.withColumn("_diff", F.col("_a").isNull() | F.col("_b").isNull() | diff)
     bad = both.filter("_diff")
     return (bad.filter(F.col("_a")).select(F.lit("full_only").alias("side"), "sub_id")
