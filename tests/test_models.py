@@ -45,6 +45,16 @@ def test_saved_rounds_show_where_the_growth_ended(spark, ctx):
     assert loss == pytest.approx(losses[best - 1], rel=1e-6)
 
 
+def test_rare_churn_does_not_make_the_loss_explode(spark):
+    """Made-up rows: one subscriber in fifty goes silent, nearly always one with a high x."""
+    rows = spark.range(6000).select(
+        F.col("id").alias("sub_id"), F.lit("2026-01-01").cast("date").alias("snapshot_month"), (F.col("id") % 97).cast("double").alias("x"),
+        ((F.col("id") % 97 >= 95) | (F.col("id") % 1999 == 0)).cast("int").alias("churn"))
+    grown = B.grow_boosted(rows.where("sub_id < 4000"), rows.where("sub_id >= 4000"), ML.FeatureSpec(["x"], []),
+                           params=ML.BoostParams(patience=10, min_rows_per_leaf=40))
+    assert max(grown.losses) <= grown.losses[0] and grown.best > 10
+
+
 def test_same_seed_same_model(ctx):
     parts = [ctx.snapshots.filter(F.col("split") == split) for split in ("train", "valid")]
     params = ML.BoostParams(patience=5, min_rows_per_leaf=400, max_depth=2, seed=3)
