@@ -118,6 +118,23 @@ def test_recharge_features(micro):
     assert r[5]["days_since_recharge"] is None and r[5]["rch_cnt_90d"] is None
 
 
+def test_recharge_windows_by_the_hour_and_by_day(spark):
+    usage = spark.createDataFrame([u(1, CUT)], USAGE)
+    at = [T(2025, 12, 31, 23, 59, 59), T(2026, 1, 1, 0, 30), T(2026, 3, 1, 22, 59, 59), T(2026, 3, 1, 23, 0), T(2026, 3, 1, 23, 0), T(2026, 3, 5, 1, 0)]
+    rows = spark.createDataFrame([(1, t, 10.0 + i, "app", t) for i, t in enumerate(at)], RECH)
+    group = "recharge-windows"
+    spark.sparkContext.setJobGroup(group, "building the features")
+    found = fx.recharge_features(usage, rows.union(rows), [CUT])  # copies count once
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)  # one plan: nothing runs while it is built
+    spark.sparkContext.setJobGroup("", "")
+    r = found.first()
+    assert r["rch_cnt_90d"] == 5 and r["rch_amt_90d"] == 65.0           # the window starts on 31 December's last instant
+    assert r["rch_cnt_30d"] == 3 and r["rch_amt_30d"] == 42.0           # 720 whole hours reach back to 23:00 on 1 March
+    gaps = [59 * 24 + 22, 0, 0, 74]                                     # none from before the window
+    assert r["rch_max_gap_days_90d"] == pytest.approx(max(gaps) / 24)
+    assert r["rch_mean_gap_days_90d"] == pytest.approx(sum(gaps) / len(gaps) / 24)
+
+
 def test_market_and_contacts(micro):
     m = {r["division"]: r for r in fx.market_context(micro["network_market"], [CUT]).collect()}
     assert m["North"]["competitor_promo_m0"] == 1 and m["North"]["div_drop_rate_change"] == pytest.approx(0.0)
