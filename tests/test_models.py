@@ -4,6 +4,7 @@ entity-level holdout, frozen encoder and request scoring."""
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,32 @@ def test_rare_churn_does_not_make_the_loss_explode(spark):
     assert max(grown.losses) <= grown.losses[0] and grown.best > 10
 
 
+def test_trees_take_one_pass_a_level(spark):
+    """Made-up rows, an eleventh with the wrong outcome. Five trees of depth 3 grow in three passes; one more adds them to the rows. The rest is done once."""
+    rows = spark.range(4000).select(
+        F.col("id").alias("sub_id"), F.lit("2026-01-01").cast("date").alias("snapshot_month"), (F.col("id") % 89).cast("double").alias("x"),
+        (F.col("id") % 7).cast("double").alias("z"), (((F.col("id") % 89 > 60) & (F.col("id") % 7 > 2)) != (F.col("id") % 11 == 0)).cast("int").alias("churn"))
+    context = spark.sparkContext
+    context.setJobGroup("grown", "trees")
+    try:
+        grown = B.grow_boosted(rows.where("sub_id < 3000"), rows.where("sub_id >= 3000"), ML.FeatureSpec(["x", "z"], []),
+                               params=ML.BoostParams(patience=10, max_depth=3, min_rows_per_leaf=40))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("grown")) <= 4 * len(grown.losses) / 5 + 10
+    p = ML.predict(grown.model, rows, ML.FeatureSpec(["x", "z"], []))
+    assert p.where("(p > 0.5) != (x > 60 AND z > 2)").isEmpty()
+
+
+def test_borders_leave_room_beside_frequent_values():
+    """Made-up values: most are the mark for a missing number, a third of the rest is zero."""
+    values = np.concatenate([np.full(900, ML.MISSING_SENTINEL), np.zeros(50), np.arange(1, 101)])
+    cuts = B.borders(values, 16)
+    assert len(cuts) >= 12 and (np.diff(cuts) > 0).all()
+    assert ML.MISSING_SENTINEL < cuts[0] < 0 < cuts[1] < 20
+    assert list(B.borders(np.array([3.0, 1.0, 1.0, 2.0]), 16)) == [1.5, 2.5]
+
+
 def test_same_seed_same_model(ctx):
     parts = [ctx.snapshots.filter(F.col("split") == split) for split in ("train", "valid")]
     params = ML.BoostParams(patience=5, min_rows_per_leaf=400, max_depth=2, seed=3)
