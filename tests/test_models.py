@@ -82,6 +82,28 @@ def test_borders_leave_room_beside_frequent_values():
     assert list(B.borders(np.array([3.0, 1.0, 1.0, 2.0]), 16)) == [1.5, 2.5]
 
 
+def test_uplift_is_learned_in_few_passes(spark):
+    """Made-up campaign: the offer keeps subscribers with a high x, who else go silent, and changes nothing for the others."""
+    x, t = F.col("sub_id") % 89, F.col("sub_id") % 2
+    rows = spark.range(4000).select(F.col("id").alias("sub_id")).select(
+        F.lit("2026-01-01").cast("date").alias("campaign_month"), "sub_id", x.cast("double").alias("x"), t.cast("int").alias("t"),
+        ((x > 60) & (t == 0) | (F.col("sub_id") % 17 == 0)).cast("int").alias("y"))
+    spec, context = ML.FeatureSpec(["x"], []), spark.sparkContext
+
+    def jobs_so_far() -> int:
+        spark.range(1).foreach(lambda row: None)
+        return max(context.statusTracker().getJobIdsForGroup(None))
+
+    before = jobs_so_far()
+    models = P.fit_x_learner(rows, spec, 5)
+    assert jobs_so_far() - before <= 4 * 36  # four models of 20 trees: six passes for five trees, and the preparation
+    found = P.predict_x_learner(models, rows, spec).join(rows, P.CAMPAIGN_KEYS).groupBy((F.col("x") > 60).alias("high")).agg(F.avg("uplift"))
+    uplift = dict(found.collect())
+    assert uplift[True] > 0.7 and abs(uplift[False]) < 0.1
+    again = P.predict_x_learner(P.fit_x_learner(rows.repartition(3), spec, 5), rows, spec)
+    assert again.exceptAll(P.predict_x_learner(models, rows, spec)).isEmpty()
+
+
 def test_same_seed_same_model(ctx):
     parts = [ctx.snapshots.filter(F.col("split") == split) for split in ("train", "valid")]
     params = ML.BoostParams(patience=5, min_rows_per_leaf=400, max_depth=2, seed=3)
